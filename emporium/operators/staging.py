@@ -135,3 +135,33 @@ def _staging_ctes() -> str:
 # over the raw tables registered under their own names. Tests compare the
 # staging functions and everything built on them with SQL that starts here.
 STAGING_SQL_CTES = _staging_ctes()
+
+
+def _spark_sql_strict(column: str, data_type: str, label: str) -> str:
+    converted = f"try_cast({column} AS {data_type})"
+    message = f"concat('cannot convert {label} to {data_type}: ''', CAST({column} AS STRING), '''')"
+    return f"CASE WHEN {column} IS NOT NULL AND {converted} IS NULL THEN raise_error({message}) ELSE {converted} END"
+
+
+def _spark_sql_cast(source: str, kind: str, label: str) -> str:
+    column = f"`{source}`"
+    if kind == "integer":
+        return f"CAST(round({_spark_sql_strict(column, 'DECIMAL(38,9)', label)}, 0) AS BIGINT)"
+    if kind == "money":
+        return _spark_sql_strict(column, "DECIMAL(28,9)", label)
+    if kind == "timestamp":
+        return _spark_sql_strict(column, "TIMESTAMP_NTZ", label)
+    if kind == "double":
+        return _spark_sql_strict(column, "DOUBLE", label)
+    return f"CAST({column} AS STRING)"
+
+
+def staging_view_sql(raw_name: str, raw_table: str) -> str:
+    """Spark SQL text of the staging model for ``raw_name`` reading the
+    catalog table ``raw_table``; the same typing rules as ``stage``, kept as
+    SQL so a view re-reads the raw table each time it is queried."""
+    cols = ",\n  ".join(
+        f"{_spark_sql_cast(src, kind, f'{raw_name}.{src}')} AS {out}"
+        for out, src, kind in schemas.STAGING_COLUMNS[raw_name]
+    )
+    return f"SELECT\n  {cols}\nFROM {raw_table}"
