@@ -107,3 +107,8 @@ class HadoopFS:
             return "\n".join(lines)
         finally:
             stream.close()
+
+    def set_modified(self, path: str, millis: int) -> None:
+        """Set a file's modification time (file-stream sources take new
+        files in modification-time order)."""
+        self._fs(path).setTimes(self._path(path), int(millis), -1)

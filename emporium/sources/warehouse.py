@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from emporium.sources.fs import HadoopFS
 
 _VERSION = re.compile(r"^v=(\d+)$")
-_SEGMENT = re.compile(r"^seg-(\d+)$")
+_SEGMENT = re.compile(r"^seg-([A-Za-z0-9_.-]+)$")
+_NUMBERED = re.compile(r"^seg-(\d{5})$")
 
 LOAD_MODES = ("replace", "append", "merge")
 
@@ -149,18 +150,26 @@ class Warehouse:
         writer.parquet(path)
         return path, observation
 
-    def publish(self, layer: str, name: str, pending: str, as_new_version: bool = True) -> str:
+    def segment_exists(self, layer: str, name: str, segment: str) -> bool:
+        version = self.current_version(layer, name)
+        return version is not None and f"seg-{segment}" in self._segments(version)
+
+    def publish(self, layer: str, name: str, pending: str, as_new_version: bool = True,
+                segment: str | None = None) -> str:
         """Make a pending folder visible: as version n+1 (replace) or as a
-        new segment of the current version (append)."""
+        new segment of the current version (append). A named ``segment``
+        makes an append idempotent: publishing the same name twice fails
+        instead of adding the rows again."""
         versions = self._versions(layer, name)
         if as_new_version or not versions:
             number = (versions[-1] + 1) if versions else 1
-            target = f"{self.table_dir(layer, name)}/v={number:08d}/seg-00000"
+            target = f"{self.table_dir(layer, name)}/v={number:08d}/seg-{segment or '00000'}"
         else:
             version = f"{self.table_dir(layer, name)}/v={versions[-1]:08d}"
-            segs = self._segments(version)
-            last = int(_SEGMENT.match(segs[-1]).group(1)) if segs else -1
-            target = f"{version}/seg-{last + 1:05d}"
+            if segment is None:
+                numbered = [int(m.group(1)) for m in map(_NUMBERED.match, self._segments(version)) if m]
+                segment = f"{(max(numbered) + 1) if numbered else 0:05d}"
+            target = f"{version}/seg-{segment}"
         self.fs.rename(pending, target)
         self.register(layer, name)
         return target
@@ -181,6 +190,7 @@ class Warehouse:
         staged: bool = False,
         partition_by: Sequence[str] = (),
         run_id: str | None = None,
+        segment: str | None = None,
     ) -> WriteResult:
         """Load ``df`` into table ``layer.name``.
 
@@ -191,7 +201,9 @@ class Warehouse:
           is rejected before anything is written. Without keys it appends.
 
         With ``staged``, the batch is first written as Parquet below
-        ``staging_dir`` (required) and loaded from there.
+        ``staging_dir`` (required) and loaded from there. An append with a
+        ``segment`` name is applied at most once: if that segment is already
+        in the table, nothing is written and ``rows`` is 0.
         """
         if mode not in LOAD_MODES:
             raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
@@ -204,6 +216,8 @@ class Warehouse:
             df = self.spark.read.parquet(stage_path)
         if mode == "merge" and not keys:
             mode = "append"
+        if mode == "append" and segment and self.segment_exists(layer, name, segment):
+            return WriteResult(layer, name, 0, f"{self.current_version(layer, name)}/seg-{segment}")
         if mode == "merge":
             # One pass gives the batch size and whether any key repeats.
             stats = (
@@ -224,7 +238,10 @@ class Warehouse:
             pending, observation = self.write_pending(layer, name, df, run_id, partition_by)
             rows = int(observation.get["rows"])
         try:
-            path = self.publish(layer, name, pending, as_new_version=(mode != "append"))
+            path = self.publish(
+                layer, name, pending, as_new_version=(mode != "append"),
+                segment=segment if mode == "append" else None,
+            )
         except Exception:
             self.discard(pending)
             raise
