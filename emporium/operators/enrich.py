@@ -2,10 +2,10 @@
 
 Join plan (chosen for scale, same rows as joining everything onto orders):
 
-* Item lookups first, at item grain: products are translated at product
-  grain (75-row lookup), then joined to items on ``product_id`` and sellers
-  on ``seller_id``. Orders without items never reach these joins, so their
-  null keys cannot pile up in one shuffle partition.
+* Item lookups first, at item grain: products on ``product_id``, the
+  category translation on the category name, sellers on ``seller_id``.
+  Orders without items never reach these joins, so their null keys cannot
+  pile up in one shuffle partition.
 * Order grain: orders join customers on ``customer_id`` (both grow with the
   data, so neither is broadcast by hint; AQE broadcasts only what it
   measures as small at runtime).
@@ -18,6 +18,8 @@ Join plan (chosen for scale, same rows as joining everything onto orders):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,26 +57,47 @@ def delivery_days(orders: DataFrame) -> DataFrame:
     return with_delivery_days(orders).select("order_id", "delivery_days")
 
 
-def enriched_items(staged: Staged) -> DataFrame:
-    """Items with their product category, English category name and seller
-    location. Unmatched lookups give nulls; a category with n translations
-    gives n rows."""
+CUSTOMER_COLUMNS = ("customer_state", "customer_city")
+SELLER_COLUMNS = ("seller_state", "seller_city")
+
+
+def enriched_items(staged: Staged, with_sellers: bool = True) -> DataFrame:
+    """Items with their product category, English category name and (unless
+    ``with_sellers`` is false) seller location. Each lookup joins the item
+    rows directly, so the planner sizes every lookup on its own: the
+    75-row translation table is always broadcast, the others when their
+    measured size allows. Unmatched lookups give nulls; a category with n
+    translations gives n rows."""
     categories = staged.categories.select("product_category_name", "product_category_name_english")
-    products = staged.products.select("product_id", "product_category_name").join(
-        categories, "product_category_name", "left"
-    )
-    sellers = staged.sellers.select("seller_id", "seller_state", "seller_city")
+    products = staged.products.select("product_id", "product_category_name")
     items = staged.items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
-    return items.join(products, "product_id", "left").join(sellers, "seller_id", "left")
-
-
-def order_lines(staged: Staged, keep_orders_without_items: bool = True) -> DataFrame:
+    out = items.join(products, "product_id", "left").join(categories, "product_category_name", "left")
+    if with_sellers:
+        sellers = staged.sellers.select("seller_id", "seller_state", "seller_city")
+        out = out.join(sellers, "seller_id", "left")
+    return out
+
+
+def order_lines(
+    staged: Staged,
+    keep_orders_without_items: bool = True,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """One line per item row of each order, plus one line with null item
     columns for an order without items (unless ``keep_orders_without_items``
     is false). Items of unknown orders are dropped. Payment totals and the
-    review score repeat on every line of their order."""
+    review score repeat on every line of their order.
+
+    ``columns`` narrows the output to what a caller reads. Customers and
+    sellers are keyed by unique ids (declared, and checked by the quality
+    gate), so their joins never change the number of lines and are left out
+    when none of their columns is wanted. Product and translation lookups
+    always run: a category with several translations multiplies lines."""
+    wanted = list(schemas.ORDER_LINE_COLUMNS if columns is None else columns)
+    need_customers = any(c in wanted for c in CUSTOMER_COLUMNS)
+    need_sellers = any(c in wanted for c in SELLER_COLUMNS)
     orders = with_delivery_days(staged.orders).select(
         "order_id",
         "customer_id",
@@ -83,12 +106,13 @@ def order_lines(staged: Staged, keep_orders_without_items: bool = True) -> DataF
         "order_delivered_customer_date",
         "delivery_days",
     )
-    customers = staged.customers.select("customer_id", "customer_state", "customer_city")
-    order_level = orders.join(customers, "customer_id", "left")
+    if need_customers:
+        customers = staged.customers.select("customer_id", *CUSTOMER_COLUMNS)
+        orders = orders.join(customers, "customer_id", "left")
     how = "left" if keep_orders_without_items else "inner"
     lines = (
-        order_level.join(enriched_items(staged), "order_id", how)
+        orders.join(enriched_items(staged, with_sellers=need_sellers), "order_id", how)
         .join(order_payment_totals(staged.payments), "order_id", "left")
         .join(order_review_scores(staged.reviews), "order_id", "left")
     )
-    return lines.select(*schemas.ORDER_LINE_COLUMNS)
+    return lines.select(*[c for c in schemas.ORDER_LINE_COLUMNS if c in wanted])

@@ -63,3 +63,41 @@ def state_sales(lines: DataFrame) -> DataFrame:
             F.avg("delivery_days").alias("avg_delivery_days"),
         )
     )
+
+
+# Line columns each mart reads; pass them to ``enrich.order_lines`` so only
+# the lookups a mart needs are joined.
+DAILY_SALES_INPUTS = (
+    "order_id", "order_purchase_timestamp", "price", "freight_value", "avg_review_score", "delivery_days",
+)
+SELLER_METRIC_INPUTS = ("order_id", "seller_id", "price", "freight_value", "avg_review_score", "delivery_days")
+STATE_SALES_INPUTS = ("order_id", "customer_state", "price", "freight_value", "avg_review_score", "delivery_days")
+
+
+def seller_performance_from(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The seller mart from lines that carry ``seller_id`` but no seller
+    location: metrics are aggregated per seller first (a seller holding a
+    third of all lines is reduced map-side), then the one-row-per-seller
+    result picks up ``seller_state``. Same rows as grouping by (seller_id,
+    seller_state) on fully joined lines, since seller ids are unique."""
+    metrics = (
+        lines.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.sum("price").alias("total_item_revenue"),
+            F.sum("freight_value").alias("total_freight_value"),
+            F.avg("avg_review_score").alias("avg_review_score"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+        )
+    )
+    located = metrics.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return located.select(
+        "seller_id",
+        "seller_state",
+        "total_orders",
+        "total_item_revenue",
+        "total_freight_value",
+        "avg_review_score",
+        "avg_delivery_days",
+    )

@@ -86,16 +86,29 @@ def order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Marts
 
 
+def _daily(models: Staged) -> DataFrame:
+    return marts.daily_sales(enrich.order_lines(models, columns=marts.DAILY_SALES_INPUTS))
+
+
+def _sellers(models: Staged) -> DataFrame:
+    lines = enrich.order_lines(models, columns=marts.SELLER_METRIC_INPUTS)
+    return marts.seller_performance_from(lines, models.sellers)
+
+
+def _states(models: Staged) -> DataFrame:
+    return marts.state_sales(enrich.order_lines(models, columns=marts.STATE_SALES_INPUTS))
+
+
 def daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return marts.daily_sales(order_lines(spark, raw_dir))
+    return _daily(staged(spark, raw_dir))
 
 
 def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return marts.seller_performance(order_lines(spark, raw_dir))
+    return _sellers(staged(spark, raw_dir))
 
 
 def state_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return marts.state_sales(order_lines(spark, raw_dir))
+    return _states(staged(spark, raw_dir))
 
 
 # Data quality
@@ -117,12 +130,7 @@ def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The sixteen-rule report over staging and the three marts. Use
     ``quality.enforce`` on it to fail a run on any failure."""
     models = staged(spark, raw_dir)
-    lines = enrich.order_lines(models)
-    built = {
-        "daily_sales": marts.daily_sales(lines),
-        "state_sales": marts.state_sales(lines),
-        "seller_performance": marts.seller_performance(lines),
-    }
+    built = {"daily_sales": _daily(models), "state_sales": _states(models), "seller_performance": _sellers(models)}
     return quality.quality_report(models.by_model_name(), built)
 
 
@@ -191,11 +199,13 @@ def seller_rank_in_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def seller_state_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.seller_state_summary(order_lines(spark, raw_dir))
+    columns = ("order_id", "seller_id", "seller_state", "price", "avg_review_score", "delivery_days")
+    return reports.seller_state_summary(enrich.order_lines(staged(spark, raw_dir), columns=columns))
 
 
 def category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lines = enrich.order_lines(staged(spark, raw_dir), keep_orders_without_items=False)
+    columns = ("order_id", "product_category_name_english", "price", "freight_value")
+    lines = enrich.order_lines(staged(spark, raw_dir), keep_orders_without_items=False, columns=columns)
     return reports.category_sales(lines)
 
 
