@@ -84,3 +84,32 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     num = numerator.cast("double")
     den = denominator.cast("double")
     return F.when(den != 0, num / den)
+
+
+# The same rules as SQL text, for views and for building projections in one
+# call (a SQL expression is parsed in the JVM instead of being assembled
+# from many Python-side Column calls).
+
+
+def _sql_strict(column: str, data_type: str, label: str) -> str:
+    converted = f"try_cast({column} AS {data_type})"
+    quote = "'"
+    message = (
+        f"concat('cannot convert {label} to {data_type.lower()}: {quote}{quote}', "
+        f"CAST({column} AS STRING), '{quote}{quote}')"
+    )
+    return f"CASE WHEN {column} IS NOT NULL AND {converted} IS NULL THEN raise_error({message}) ELSE {converted} END"
+
+
+def sql_cast(kind: str, column: str, label: str) -> str:
+    """SQL text typing ``column`` (already quoted) as ``kind``, with the
+    rules of the Column functions above."""
+    if kind == "integer":
+        return f"CAST(round({_sql_strict(column, 'DECIMAL(38,9)', label)}, 0) AS BIGINT)"
+    if kind == "money":
+        return _sql_strict(column, "DECIMAL(28,9)", label)
+    if kind == "timestamp":
+        return _sql_strict(column, "TIMESTAMP_NTZ", label)
+    if kind == "double":
+        return _sql_strict(column, "DOUBLE", label)
+    return f"CAST({column} AS STRING)"

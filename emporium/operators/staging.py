@@ -10,21 +10,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emporium import schemas
-from emporium.functions.casts import CASTS
+from emporium.functions.casts import sql_cast
 from emporium.sources.tables import TableSource
 
 
+def staging_expressions(raw_name: str) -> list[str]:
+    """SQL expressions typing each staging column of ``raw_name``."""
+    return [
+        f"{sql_cast(kind, f'`{source}`', f'{raw_name}.{source}')} AS {out}"
+        for out, source, kind in schemas.STAGING_COLUMNS[raw_name]
+    ]
+
+
 def stage(raw_name: str, raw: DataFrame) -> DataFrame:
     """Type the raw table ``raw_name``. Extra raw columns are ignored; a
-    missing one is an analysis error."""
-    columns = []
-    for out_name, source_name, kind in schemas.STAGING_COLUMNS[raw_name]:
-        label = f"{raw_name}.{source_name}"
-        columns.append(CASTS[kind](F.col(f"`{source_name}`"), label).alias(out_name))
-    return raw.select(*columns)
+    missing one is an analysis error. The typing rules are those of
+    ``emporium.functions.casts``, written as SQL so the same text also
+    defines the catalog views."""
+    return raw.selectExpr(*staging_expressions(raw_name))
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
@@ -137,31 +142,9 @@ def _staging_ctes() -> str:
 STAGING_SQL_CTES = _staging_ctes()
 
 
-def _spark_sql_strict(column: str, data_type: str, label: str) -> str:
-    converted = f"try_cast({column} AS {data_type})"
-    message = f"concat('cannot convert {label} to {data_type}: ''', CAST({column} AS STRING), '''')"
-    return f"CASE WHEN {column} IS NOT NULL AND {converted} IS NULL THEN raise_error({message}) ELSE {converted} END"
-
-
-def _spark_sql_cast(source: str, kind: str, label: str) -> str:
-    column = f"`{source}`"
-    if kind == "integer":
-        return f"CAST(round({_spark_sql_strict(column, 'DECIMAL(38,9)', label)}, 0) AS BIGINT)"
-    if kind == "money":
-        return _spark_sql_strict(column, "DECIMAL(28,9)", label)
-    if kind == "timestamp":
-        return _spark_sql_strict(column, "TIMESTAMP_NTZ", label)
-    if kind == "double":
-        return _spark_sql_strict(column, "DOUBLE", label)
-    return f"CAST({column} AS STRING)"
-
-
 def staging_view_sql(raw_name: str, raw_table: str) -> str:
     """Spark SQL text of the staging model for ``raw_name`` reading the
     catalog table ``raw_table``; the same typing rules as ``stage``, kept as
     SQL so a view re-reads the raw table each time it is queried."""
-    cols = ",\n  ".join(
-        f"{_spark_sql_cast(src, kind, f'{raw_name}.{src}')} AS {out}"
-        for out, src, kind in schemas.STAGING_COLUMNS[raw_name]
-    )
+    cols = ",\n  ".join(staging_expressions(raw_name))
     return f"SELECT\n  {cols}\nFROM {raw_table}"

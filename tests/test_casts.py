@@ -60,3 +60,19 @@ def test_elapsed_days_ignore_session_zone(spark, zone):
         assert got[0].day == dt.date(2021, 3, 13)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sql_text_and_column_casts_agree(spark):
+    rows = [("40.0", "58.9", "2021-01-01 10:00:00"), ("-2.5", "0.105", None), (None, None, "2020-02-29 23:59:59")]
+    df = spark.createDataFrame(rows, "i string, m string, t string")
+    by_column = df.select(
+        casts.to_integer(F.col("i")).alias("i"), casts.to_money(F.col("m")).alias("m"),
+        casts.to_timestamp(F.col("t")).alias("t"),
+    )
+    by_sql = df.selectExpr(
+        f"{casts.sql_cast('integer', '`i`', 'x.i')} AS i",
+        f"{casts.sql_cast('money', '`m`', 'x.m')} AS m",
+        f"{casts.sql_cast('timestamp', '`t`', 'x.t')} AS t",
+    )
+    assert by_column.schema == by_sql.schema
+    assert by_column.collect() == by_sql.collect()

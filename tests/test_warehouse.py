@@ -63,7 +63,7 @@ def test_staged_load_needs_a_location(spark, scratch, batch):
     direct = Warehouse(spark, f"{scratch}/direct")
     direct.write("raw", "orders", batch)
     assert _rows(wh.read("raw", "orders")) == _rows(direct.read("raw", "orders"))
-    assert spark.read.parquet(f"{scratch}/staging").count() == 3
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/staging").count() == 3
 
 
 def test_catalog_view_sees_new_rows(spark, scratch, batch):
