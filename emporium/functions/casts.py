@@ -69,8 +69,13 @@ CASTS = {
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward
     zero (23:00 to 01:00 the next day is 0; 36 hours back is -1). Null when
-    either side is null. Not the number of midnights crossed."""
-    return F.timestamp_diff("DAY", start, end)
+    either side is null. Not the number of midnights crossed.
+
+    Subtracting two wall-clock timestamps gives a day-time interval by pure
+    arithmetic, whose day field is exactly this count. (``timestamp_diff``
+    would first convert both to instants in the session time zone, where a
+    wall-clock time inside a daylight-saving gap moves by an hour.)"""
+    return F.extract(F.lit("DAY"), end - start).cast("long")
 
 
 def line_value(price: Column, freight: Column) -> Column:

@@ -39,7 +39,7 @@ def test_bad_integer_fails_the_job(spark):
         df.select(casts.to_integer(F.col("v"), "t.v")).collect()
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Kolkata"])
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Kolkata", "America/New_York"])
 def test_elapsed_days_ignore_session_zone(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
@@ -49,6 +49,8 @@ def test_elapsed_days_ignore_session_zone(spark, zone):
             ("2021-01-01 00:00:00", "2021-01-03 00:00:00", 2),
             ("2021-01-02 12:00:00", "2021-01-01 00:00:00", -1),
             ("2021-01-01 00:00:00", None, None),
+            # 23.5 wall-clock hours across a daylight-saving gap in New York
+            ("2021-03-13 03:00:00", "2021-03-14 02:30:00", 0),
         ]
         df = spark.createDataFrame(rows, "a string, b string, want int")
         got = df.select(
