@@ -29,6 +29,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporium import schemas
 from emporium.operators import enrich, marts
@@ -108,6 +109,7 @@ class MonthlyModels:
             "seller": f"{self.root}/models/seller_months",
             "state": f"{self.root}/models/state_months",
         }
+        self._schemas: dict = {}
 
     # Reading
 
@@ -116,9 +118,12 @@ class MonthlyModels:
 
     def _schema(self, key: str):
         """Stored schema of a derived table, from the plan over the raw
-        tables (analysis only; nothing runs)."""
-        lines = with_purchase_month(enrich.order_lines(self.staged()))
-        return self._derived(lines)[key].schema
+        tables (analysis only; nothing runs), worked out once."""
+        if key not in self._schemas:
+            lines = with_purchase_month(enrich.order_lines(self.staged()))
+            for name, frame in self._derived(lines).items():
+                self._schemas[name] = frame.schema
+        return self._schemas[key]
 
     def _read(self, key: str) -> DataFrame:
         """A month-partitioned table, read with its known schema, so an
@@ -168,23 +173,41 @@ class MonthlyModels:
         }
 
     def _write(self, month_lines: DataFrame, months: Sequence | None) -> None:
-        """Write the derived tables of ``month_lines``: every partition when
-        ``months`` is None, else only ``months`` (emptied ones included)."""
-        present = [r[0] for r in month_lines.select(MONTH).distinct().collect()]
-        for key, frame in self._derived(month_lines).items():
-            writer = frame.write.partitionBy(MONTH).mode("overwrite")
-            if months is not None:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            else:
-                writer = writer.option("partitionOverwriteMode", "static")
-            writer.parquet(self.paths[key])
-            if months is not None:
-                for month in set(months) - set(present):
-                    self._empty_partition(key, frame, month)
+        """Write ``month_lines`` and the tables derived from it: every
+        partition when ``months`` is None, else only ``months`` (emptied ones
+        included). Lines are written first and the marts derived from the
+        written lines, so the join runs once."""
+        dynamic = months is not None
+        self._write_partitions("lines", month_lines, dynamic)
+        written = self._read("lines")
+        if dynamic:
+            written = written.where(_in_months(months))
+            present = {r[0] for r in written.select(MONTH).distinct().collect()}
+            for month in set(months) - present:
+                self._empty_partition("lines", month)
+        for key, frame in self._derived(written).items():
+            if key == "lines":
+                continue
+            self._write_partitions(key, frame, dynamic)
+            if dynamic:
+                for month in set(months) - present:
+                    self._empty_partition(key, month)
+
+    def _write_partitions(self, key: str, frame: DataFrame, dynamic: bool) -> None:
+        """Write by month. The rebalance hint groups rows of a month into
+        few files, while AQE splits a month larger than the advisory
+        partition size over several tasks and merges small ones."""
+        mode = "dynamic" if dynamic else "static"
+        laid_out = frame.hint("rebalance", MONTH)
+        laid_out.write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", mode).parquet(
+            self.paths[key]
+        )
 
-    def _empty_partition(self, key: str, frame: DataFrame, month) -> None:
+    def _empty_partition(self, key: str, month) -> None:
+        """Replace one month partition by an empty one."""
         value = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
-        empty = frame.drop(MONTH).limit(0)
+        fields = [f for f in self._schema(key).fields if f.name != MONTH]
+        empty = self.spark.createDataFrame([], T.StructType(fields))
         empty.write.mode("overwrite").parquet(f"{self.paths[key]}/{MONTH}={value}")
 
     def full_build(self, frames: Mapping[str, DataFrame]) -> None:

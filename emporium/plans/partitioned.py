@@ -1,11 +1,11 @@
 """Order lines stored partitioned by purchase month.
 
 Readers that filter on ``purchase_month`` (or a refresh that rebuilds some
-months) then touch only those folders. Before writing, lines are
-range-partitioned on (purchase_month, order_id): each task holds a
-contiguous slice of months, so it writes one file per month it covers
-instead of every task opening a file in every month, and a large month is
-still spread over many tasks.
+months) then touch only those folders. Before writing, lines are rebalanced
+by month: rows of a month are gathered into few files instead of every task
+opening a file in every month, and AQE splits a month larger than the
+advisory partition size over several tasks, so a peak month never lands in
+one task.
 """
 
 from __future__ import annotations
@@ -34,9 +34,7 @@ def with_purchase_month(lines: DataFrame) -> DataFrame:
 def write_lines_by_month(warehouse: Warehouse, lines: DataFrame, layer: str = "intermediate") -> str:
     """Replace the partitioned table with ``lines`` (a full build replaces
     every partition). Returns the published folder."""
-    spark = lines.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = with_purchase_month(lines).repartitionByRange(parts, "purchase_month", "order_id")
+    laid_out = with_purchase_month(lines).hint("rebalance", "purchase_month")
     result = warehouse.write(layer, PARTITIONED_LINES, laid_out, partition_by=["purchase_month"])
     return result.path
 

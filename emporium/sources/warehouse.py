@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.sources.fs import HadoopFS
+from emporium.sources.tables import read_parquet
 
 _VERSION = re.compile(r"^v=(\d+)$")
 _SEGMENT = re.compile(r"^seg-([A-Za-z0-9_.-]+)$")
@@ -121,7 +122,7 @@ class Warehouse:
             raise FileNotFoundError(f"table {layer}.{name} does not exist in {self.root}")
         segments = self._segments(version)
         if len(segments) == 1:
-            return self.spark.read.parquet(f"{version}/{segments[0]}")
+            return read_parquet(self.spark, f"{version}/{segments[0]}")
         return self.spark.read.option("recursiveFileLookup", "true").parquet(version)
 
     def source(self, layer: str) -> "LayerSource":
@@ -260,14 +261,25 @@ class Warehouse:
         self.register_location(layer, name, location, recursive=len(segments) != 1)
 
     def register_location(self, layer: str, name: str, location: str, recursive: bool = False) -> None:
+        """Point catalog table ``layer.name`` at ``location``. The table is
+        declared with the data's schema (read through the schema cache), so
+        registering never runs an inference job; a changed schema re-creates
+        the table entry (the data is external and stays)."""
         db = self.database(layer)
         table = self.qualified_name(layer, name)
+        if recursive:
+            schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
+        else:
+            schema = read_parquet(self.spark, location).schema
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        else:
-            options = " OPTIONS (recursiveFileLookup 'true')" if recursive else ""
-            self.spark.sql(f"CREATE TABLE {table} USING parquet{options} LOCATION '{location}'")
+            if self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        options = " OPTIONS (recursiveFileLookup 'true')" if recursive else ""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{options} LOCATION '{location}'")
 
     def attach(self, layers: Sequence[str] = ("raw", "intermediate", "marts")) -> None:
         """Register every table found on disk, e.g. in a new session."""
