@@ -320,3 +320,61 @@ def seller_state_summary(lines: DataFrame) -> DataFrame:
             F.avg("delivery_days").alias("avg_delivery_days"),
         )
     )
+
+
+# Further analyses over the staged tables
+
+
+def late_delivery_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state and purchase month: delivered orders (with both a
+    delivery and an estimated date) and how many arrived on a later calendar
+    day than estimated. Status is not used, as for delivery days. The
+    customer lookup is by unique id, so each order counts once."""
+    delivered = orders.where(
+        F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
+    ).select(
+        "customer_id",
+        F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month"),
+        (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"),
+    )
+    located = delivered.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    return (
+        located.groupBy("customer_state", "purchase_month")
+        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders"))
+        .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+    )
+
+
+def repeat_customer_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: persons (``customer_unique_id``) who placed an
+    order there, and how many placed more than one distinct order. Orders are
+    first reduced to one row per (state, person), so a state holding most
+    customers is aggregated map-side."""
+    placed = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "inner"
+    )
+    per_person = placed.where(F.col("customer_unique_id").isNotNull()).groupBy(
+        "customer_state", "customer_unique_id"
+    ).agg(F.count_distinct("order_id").alias("orders"))
+    return (
+        per_person.groupBy("customer_state")
+        .agg(F.count(F.lit(1)).alias("persons"), F.count_if(F.col("orders") > 1).alias("repeat_persons"))
+        .withColumn("repeat_rate", F.col("repeat_persons") / F.col("persons"))
+    )
+
+
+def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: orders paying that way, the
+    value paid, and its share of the month's payment value. Payments of
+    unknown orders are left out. The share window runs over one row per
+    (month, type), a few rows per month."""
+    dated = orders.select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month")
+    )
+    mix = (
+        payments.join(dated, "order_id", "inner")
+        .groupBy("purchase_month", "payment_type")
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("payment_value"))
+    )
+    month_total = F.sum("payment_value").over(Window.partitionBy("purchase_month"))
+    return mix.withColumn("value_share", safe_ratio(F.col("payment_value"), month_total))

@@ -235,3 +235,18 @@ def dedupe_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def zip_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
     return geo.zip_centroids(stage_geolocation(spark, raw_dir))
+
+
+# Further analyses
+
+
+def late_delivery_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.late_delivery_share(stage_orders(spark, raw_dir), stage_customers(spark, raw_dir))
+
+
+def repeat_customer_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.repeat_customer_rate(stage_orders(spark, raw_dir), stage_customers(spark, raw_dir))
+
+
+def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.payment_mix_monthly(stage_order_payments(spark, raw_dir), stage_orders(spark, raw_dir))

@@ -295,3 +295,41 @@ FROM stg_orders o JOIN stg_customers cu ON cu.customer_id = o.customer_id
 WHERE cu.customer_state IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_purchase_timestamp IS NOT NULL
 """
+
+LATE_DELIVERY_SHARE_SQL = f"""{_WITH}
+SELECT cu.customer_state, date_trunc('month', o.order_purchase_timestamp)::DATE AS purchase_month,
+       CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                                   > CAST(o.order_estimated_delivery_date AS DATE)) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                                   > CAST(o.order_estimated_delivery_date AS DATE)) AS DOUBLE) / count(*) AS late_share
+FROM stg_orders o LEFT JOIN stg_customers cu ON cu.customer_id = o.customer_id
+WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REPEAT_CUSTOMER_RATE_SQL = f"""{_WITH},
+per_person AS (
+  SELECT cu.customer_state, cu.customer_unique_id, count(DISTINCT o.order_id) AS orders
+  FROM stg_orders o JOIN stg_customers cu ON cu.customer_id = o.customer_id
+  WHERE cu.customer_unique_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS persons,
+       CAST(count(*) FILTER (WHERE orders > 1) AS BIGINT) AS repeat_persons,
+       CAST(count(*) FILTER (WHERE orders > 1) AS DOUBLE) / count(*) AS repeat_rate
+FROM per_person GROUP BY 1
+"""
+
+PAYMENT_MIX_MONTHLY_SQL = f"""{_WITH},
+mix AS (
+  SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS purchase_month, p.payment_type,
+         CAST(count(DISTINCT p.order_id) AS BIGINT) AS orders, sum(p.payment_value) AS payment_value
+  FROM stg_order_payments p JOIN stg_orders o ON o.order_id = p.order_id
+  GROUP BY 1, 2
+)
+SELECT *, CASE WHEN sum(payment_value) OVER (PARTITION BY purchase_month) <> 0
+               THEN CAST(payment_value AS DOUBLE) / CAST(sum(payment_value) OVER (PARTITION BY purchase_month) AS DOUBLE)
+          END AS value_share
+FROM mix
+"""

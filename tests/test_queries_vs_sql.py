@@ -46,6 +46,9 @@ CASES = {
     "seller_state_summary": queries_sql.SELLER_STATE_SUMMARY_SQL,
     "dedupe_geolocation": queries_sql.DEDUPE_GEOLOCATION_SQL,
     "zip_centroids": queries_sql.ZIP_CENTROIDS_SQL,
+    "late_delivery_share": queries_sql.LATE_DELIVERY_SHARE_SQL,
+    "repeat_customer_rate": queries_sql.REPEAT_CUSTOMER_RATE_SQL,
+    "payment_mix_monthly": queries_sql.PAYMENT_MIX_MONTHLY_SQL,
 }
 
 
