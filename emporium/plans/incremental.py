@@ -10,7 +10,8 @@ counts combine into exact means.
 
 Applying a batch:
 
-1. Raw tables take the batch: orders are upserted by ``order_id``; items,
+1. Raw tables take the batch: orders (stored by purchase month) are upserted
+   by ``order_id``, rewriting only the months those orders live in; items,
    payments and reviews are appended as a segment named after the batch, so
    applying the same batch again adds nothing.
 2. Changed orders are those named by any batch row; affected months are
@@ -37,6 +38,7 @@ from emporium.operators.staging import Staged
 from emporium.plans.partitioned import purchase_month, with_purchase_month
 from emporium.plans.refresh import RAW, load_frames
 from emporium.sources.fs import HadoopFS
+from emporium.sources.monthly import MonthPartitionedTable
 from emporium.sources.warehouse import Warehouse
 
 MONTH = "purchase_month"
@@ -102,6 +104,9 @@ class MonthlyModels:
         self.spark = spark
         self.root = root.rstrip("/")
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
+        self.orders = MonthPartitionedTable(
+            spark, f"{self.root}/raw/{schemas.RAW_ORDERS}", ["order_id"], "order_purchase_timestamp"
+        )
         self.fs = HadoopFS(spark)
         self.paths = {
             "lines": f"{self.root}/models/order_lines",
@@ -113,8 +118,14 @@ class MonthlyModels:
 
     # Reading
 
+    def read(self, name: str) -> DataFrame:
+        """Current raw table ``name``."""
+        if name == schemas.RAW_ORDERS:
+            return self.orders.read()
+        return self.warehouse.read(RAW, name)
+
     def staged(self) -> Staged:
-        return Staged.from_source(self.warehouse.source(RAW))
+        return Staged.from_source(self)
 
     def _schema(self, key: str):
         """Stored schema of a derived table, from the plan over the raw
@@ -213,7 +224,9 @@ class MonthlyModels:
     def full_build(self, frames: Mapping[str, DataFrame]) -> None:
         """Load ``frames`` as the raw tables (replacing them) and build every
         month."""
-        load_frames(self.warehouse, frames, mode="replace")
+        others = {name: frame for name, frame in frames.items() if name != schemas.RAW_ORDERS}
+        load_frames(self.warehouse, others, mode="replace")
+        self.orders.replace(frames[schemas.RAW_ORDERS])
         lines = with_purchase_month(enrich.order_lines(self.staged()))
         self._write(lines, None)
 
@@ -234,7 +247,7 @@ class MonthlyModels:
 
         for name, frame in frames.items():
             if name == schemas.RAW_ORDERS:
-                self.warehouse.write(RAW, name, frame, mode="merge", keys=["order_id"])
+                self.orders.upsert(frame)
             else:
                 self.warehouse.write(RAW, name, frame, mode="append", segment=f"batch-{batch_id}")
 

@@ -6,8 +6,9 @@ sinks rather than from hoping a batch never repeats:
 
 * appends go to Spark's file sink, whose commit log makes each micro-batch
   visible exactly once;
-* upserts replace rows by key, so replaying a micro-batch after a crash
-  gives the same table;
+* upserts replace rows by key in a month-partitioned table, so replaying a
+  micro-batch after a crash gives the same table and a batch rewrites only
+  the months its keys live in;
 * the streaming daily mart applies each micro-batch as a named batch of the
   month-partitioned models (appends named after the batch id, months
   rebuilt from stored data), so a replay changes nothing.
@@ -29,9 +30,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emporium import schemas
 from emporium.plans.incremental import MonthlyModels
-from emporium.plans.refresh import RAW
 from emporium.sources.exports import NULL_TOKENS
-from emporium.sources.warehouse import Warehouse
+from emporium.sources.monthly import MonthPartitionedTable
 
 
 def run(writer: DataStreamWriter, checkpoint: str, continuous: bool = False, interval: str = "1 minute"):
@@ -66,17 +66,17 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def upsert_stream(
     source: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    keys: Sequence[str],
+    table: MonthPartitionedTable,
     checkpoint: str,
     continuous: bool = False,
 ):
-    """Upsert each micro-batch of ``source`` into raw table ``table`` by
-    ``keys``; within a micro-batch the later row for a key wins."""
+    """Upsert each micro-batch of ``source`` into ``table`` by its keys;
+    within a micro-batch the later row for a key wins. Only the months the
+    batch's keys live in are rewritten, and replaying a micro-batch after a
+    crash gives the same table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.write(RAW, table, latest_per_key(batch, keys), mode="merge", keys=list(keys))
+        table.upsert(latest_per_key(batch, table.keys), check_keys=False)
 
     return run(source.writeStream.foreachBatch(apply), checkpoint, continuous)
 
@@ -177,7 +177,7 @@ def stream_daily_sales(
     are counted as late in a small progress table (one row per batch id).
     """
     progress = models.warehouse
-    if not models.warehouse.exists(RAW, schemas.RAW_ORDERS):
+    if not models.orders.exists():
         frames = dict(static_tables())
         frames[schemas.RAW_ORDERS] = spark.createDataFrame([], orders.schema)
         models.full_build(frames)

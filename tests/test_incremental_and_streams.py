@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emporium import schemas
 from emporium.plans import queries
 from emporium.plans.incremental import MonthlyModels
-from emporium.sources.warehouse import Warehouse
+from emporium.sources.monthly import MonthPartitionedTable
 from emporium.streaming import jobs as streams
 
 
@@ -78,10 +78,32 @@ def test_append_stream_is_exactly_once(spark, scratch, small):
 def test_upsert_stream_keeps_latest_row(spark, scratch, small):
     orders = _raw(spark, small, schemas.RAW_ORDERS)
     _land(spark, orders, f"{scratch}/landing", 3)
-    warehouse = Warehouse(spark, f"{scratch}/wh")
+    table = MonthPartitionedTable(spark, f"{scratch}/orders", ["order_id"], "order_purchase_timestamp")
     source = streams.parquet_stream(spark, f"{scratch}/landing/*", orders.schema, files_per_batch=1)
-    streams.upsert_stream(source, warehouse, schemas.RAW_ORDERS, ["order_id"], f"{scratch}/cp")
-    assert _same(warehouse.read("raw", schemas.RAW_ORDERS), orders)
+    streams.upsert_stream(source, table, f"{scratch}/cp")
+    assert _same(table.read(), orders)
+
+
+def test_month_table_upsert_rewrites_only_touched_months(spark, scratch):
+    table = MonthPartitionedTable(spark, f"{scratch}/t", ["order_id"], "ts")
+    first = spark.createDataFrame(
+        [("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "b"), ("o3", None, "c")],
+        "order_id string, ts string, status string",
+    )
+    table.upsert(first)
+    # o2 moves from February to March, o4 is new; January is untouched.
+    batch = spark.createDataFrame(
+        [("o2", "2021-03-02 00:00:00", "moved"), ("o4", "2021-03-09 00:00:00", "d")],
+        "order_id string, ts string, status string",
+    )
+    months = table.upsert(batch)
+    assert sorted(months) == ["2021-02", "2021-03"]
+    assert sorted(tuple(r) for r in table.read().collect()) == [
+        ("o1", "2021-01-05 10:00:00", "a"),
+        ("o2", "2021-03-02 00:00:00", "moved"),
+        ("o3", None, "c"),
+        ("o4", "2021-03-09 00:00:00", "d"),
+    ]
 
 
 def test_latest_per_key_within_batch(spark):
