@@ -25,6 +25,7 @@ from emporium.operators.quality import QualityGateError
 from emporium.operators.staging import Staged, staging_view_sql
 from emporium.session import new_run_folder
 from emporium.sources import exports
+from emporium.sources.tables import read_parquet
 from emporium.sources.warehouse import Warehouse
 
 RAW = "raw"
@@ -214,7 +215,7 @@ def build_models(
         statuses["order_lines"] = "pass"
         on_step("order_lines")
 
-        written_lines = spark.read.parquet(path)
+        written_lines = read_parquet(spark, path)
         built = {
             "daily_sales": marts.daily_sales(written_lines),
             "seller_performance": marts.seller_performance(written_lines),
@@ -225,7 +226,7 @@ def build_models(
             path, counter = warehouse.write_pending(MARTS, name, frame, run_id)
             pending[(MARTS, name)] = path
             counters[name] = counter
-            mart_frames[name] = spark.read.parquet(path)
+            mart_frames[name] = read_parquet(spark, path)
             statuses[name] = "pass"
         on_step("marts")
 

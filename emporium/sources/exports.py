@@ -13,6 +13,8 @@ the splittable Parquet.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
@@ -131,9 +133,30 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
     )
 
 
+def _header_from_first_line(spark: SparkSession, path: str) -> list[str] | None:
+    """Header names parsed from the file's first line on the driver (a few
+    bytes of metadata, no Spark job); None when the first line is not a
+    complete header (e.g. a quoted name spanning lines)."""
+    line = HadoopFS(spark).read_first_line(path)
+    if line is None or line.count('"') % 2:
+        return None
+    names = next(csv.reader(io.StringIO(line)))
+    return names or None
+
+
 def export_headers(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
     """The header names of one export, as written."""
-    return _csv_reader(spark, multi_line).csv(path).columns
+    names = _header_from_first_line(spark, path)
+    return names if names is not None else _csv_reader(spark, multi_line).csv(path).columns
+
+
+def _raw_export(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    names = _header_from_first_line(spark, path)
+    reader = _csv_reader(spark, multi_line)
+    if names is None or len(set(names)) != len(names):
+        return reader.csv(path)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return reader.schema(schema).option("enforceSchema", True).csv(path)
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -141,17 +164,21 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     tokens read as null, every other value exactly as written (a CRLF inside
     a field may come back as LF). A row whose field count differs from the
     header's fails the read."""
-    raw = _csv_reader(spark, multi_line).csv(path)
+    raw = _raw_export(spark, path, multi_line)
     names = [normalize_header(c) for c in raw.columns]
-    tokens = list(NULL_TOKENS)
-    return raw.select(
-        *[
-            F.when(F.col(f"`{src}`").isin(tokens), F.lit(None).cast("string"))
-            .otherwise(F.col(f"`{src}`"))
-            .alias(dst)
-            for src, dst in zip(raw.columns, names)
-        ]
-    )
+    return raw.selectExpr(*[f"{null_tokens_sql(_quoted(src))} AS {_quoted(dst)}" for src, dst in zip(raw.columns, names)])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKEN_LIST = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in NULL_TOKENS)
+
+
+def null_tokens_sql(column: str) -> str:
+    """SQL text reading ``column`` (quoted) with the null tokens as null."""
+    return f"CASE WHEN {column} IN ({_TOKEN_LIST}) THEN CAST(NULL AS STRING) ELSE {column} END"
 
 
 # Candidate types for inference, narrowest first.

@@ -112,3 +112,15 @@ class HadoopFS:
         """Set a file's modification time (file-stream sources take new
         files in modification-time order)."""
         self._fs(path).setTimes(self._path(path), int(millis), -1)
+
+    def read_first_line(self, path: str) -> str | None:
+        """The first line of a text file (UTF-8), without its line break;
+        None for an empty file."""
+        fs = self._fs(path)
+        stream = fs.open(self._path(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            line = reader.readLine()
+            return None if line is None else str(line)
+        finally:
+            stream.close()

@@ -12,7 +12,7 @@ import threading
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from emporium.sources.fs import HadoopFS
 
@@ -21,6 +21,11 @@ class TableSource(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+def _nullable(schema: StructType) -> StructType:
+    """The schema as Parquet reports it back: every column nullable."""
+    return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
 class _SchemaCache:
     """Schemas of Parquet datasets already read by this process, keyed by
     path and the dataset's size and modification time. Inferring a schema
@@ -47,6 +52,13 @@ class _SchemaCache:
                 self._schemas[key] = df.schema
         return df
 
+    def remember(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        """Record the schema of a dataset this process has just written."""
+        key = self._fingerprint(spark, path)
+        if key:
+            with self._lock:
+                self._schemas[key] = _nullable(schema)
+
     @staticmethod
     def _fingerprint(spark: SparkSession, path: str) -> tuple | None:
         try:

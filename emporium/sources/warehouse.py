@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.sources.fs import HadoopFS
-from emporium.sources.tables import read_parquet
+from emporium.sources.tables import PARQUET_SCHEMAS, read_parquet
 
 _VERSION = re.compile(r"^v=(\d+)$")
 _SEGMENT = re.compile(r"^seg-([A-Za-z0-9_.-]+)$")
@@ -149,6 +149,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        PARQUET_SCHEMAS.remember(self.spark, path, df.schema)
         return path, observation
 
     def segment_exists(self, layer: str, name: str, segment: str) -> bool:
@@ -171,7 +172,9 @@ class Warehouse:
                 numbered = [int(m.group(1)) for m in map(_NUMBERED.match, self._segments(version)) if m]
                 segment = f"{(max(numbered) + 1) if numbered else 0:05d}"
             target = f"{version}/seg-{segment}"
+        schema = read_parquet(self.spark, pending).schema
         self.fs.rename(pending, target)
+        PARQUET_SCHEMAS.remember(self.spark, target, schema)
         self.register(layer, name)
         return target
 
