@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,34 +68,47 @@ def ingest_exports(
     expected: Sequence[str] = schemas.EXPECTED_EXPORTS,
     infer_types: bool = False,
     multi_line: bool = True,
+    parallelism: int = 8,
 ) -> LoadReport:
     """Load each chosen export file into the raw table named after it.
 
     Values are read as text (or typed by inference over the whole file when
     ``infer_types``); ``mode`` and per-table merge ``keys`` are as in
-    ``Warehouse.write``. Row counts come from the writes themselves."""
+    ``Warehouse.write``. Row counts come from the writes themselves. Up to
+    ``parallelism`` files load at once; each table's load is independent."""
     selection = exports.select_source_files(spark, export_folder, expected)
     if staged and not staging_dir:
         raise ValueError("a staged load needs a staging location")
-    rows = []
-    for name, path in selection.paths():
+
+    def load(name: str, path: str) -> tuple[str, int]:
         if infer_types:
             table = exports.read_export_typed(spark, path, multi_line)
         else:
             table = exports.read_export_csv(spark, path, multi_line)
         result = warehouse.write(
-            RAW,
-            name,
-            table,
-            mode=mode,
-            keys=(keys or {}).get(name),
-            staged=staged,
-            staging_dir=staging_dir,
+            RAW, name, table, mode=mode, keys=(keys or {}).get(name), staged=staged, staging_dir=staging_dir
         )
-        rows.append((name, result.rows))
+        return name, result.rows
+
+    warehouse.ensure_database(RAW)
+    rows = run_concurrently([lambda n=name, p=path: load(n, p) for name, path in selection.paths()], parallelism)
     return LoadReport(rows, selection.missing)
 
 
+def run_concurrently(tasks: Sequence[Callable[[], object]], parallelism: int) -> list:
+    """Run independent Spark actions from a thread pool and return their
+    results in order. Each export file is parsed by a single task (a
+    multi-line CSV file cannot be split), so loading files one after another
+    would leave all but one executor core idle; concurrent jobs fill the
+    cluster. The first failure is raised once every task has finished."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        wait(futures)
+        return [future.result() for future in futures]
+
+
 # Staging views
 
 
@@ -222,8 +236,11 @@ def build_models(
             "state_sales": marts.state_sales(written_lines),
         }
         mart_frames = {}
-        for name, frame in built.items():
-            path, counter = warehouse.write_pending(MARTS, name, frame, run_id)
+        written = run_concurrently(
+            [lambda f=frame, n=name: warehouse.write_pending(MARTS, n, f, run_id) for name, frame in built.items()],
+            len(built),
+        )
+        for name, (path, counter) in zip(built, written):
             pending[(MARTS, name)] = path
             counters[name] = counter
             mart_frames[name] = read_parquet(spark, path)

@@ -263,6 +263,9 @@ class Warehouse:
         location = f"{version}/{segments[0]}" if len(segments) == 1 else version
         self.register_location(layer, name, location, recursive=len(segments) != 1)
 
+    def ensure_database(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+
     def register_location(self, layer: str, name: str, location: str, recursive: bool = False) -> None:
         """Point catalog table ``layer.name`` at ``location``. The table is
         declared with the data's schema (read through the schema cache), so
