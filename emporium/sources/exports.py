@@ -16,6 +16,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
@@ -266,13 +267,22 @@ def header_report(spark: SparkSession, selection: SourceSelection, multi_line: b
     return spark.createDataFrame(rows, "table_name string, position int, column_name string")
 
 
-def inferred_types_report(spark: SparkSession, selection: SourceSelection, multi_line: bool = True) -> DataFrame:
+def inferred_types_report(spark: SparkSession, selection: SourceSelection, multi_line: bool = True,
+                          parallelism: int = 8) -> DataFrame:
     """(table_name, position, column_name, data_type) inferred for each
-    column of the chosen exports from their whole contents."""
-    rows = []
-    for name, path in selection.paths():
+    column of the chosen exports from their whole contents; files are
+    scanned concurrently (each is one task)."""
+
+    def infer(name: str, path: str) -> list[tuple]:
         table = read_export_csv(spark, path, multi_line)
         types = infer_column_types(table)
-        for position, column in enumerate(table.columns, start=1):
-            rows.append((name, position, column, types[column].simpleString()))
+        return [(name, i, c, types[c].simpleString()) for i, c in enumerate(table.columns, start=1)]
+
+    tasks = [lambda n=name, p=path: infer(n, p) for name, path in selection.paths()]
+    if parallelism > 1 and len(tasks) > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(lambda task: task(), tasks))
+    else:
+        results = [task() for task in tasks]
+    rows = [row for result in results for row in result]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
