@@ -230,9 +230,11 @@ class MonthlyModels:
         lines = with_purchase_month(enrich.order_lines(self.staged()))
         self._write(lines, None)
 
-    def apply_batch(self, batch_id: str, frames: Mapping[str, DataFrame]) -> list:
+    def apply_batch(self, batch_id: str, frames: Mapping[str, DataFrame], orders_unique: bool = False) -> list:
         """Apply one batch of order-keyed rows and rebuild the months it
-        touches. Returns the affected months (None for the null month)."""
+        touches. Returns the affected months (None for the null month).
+        ``orders_unique`` skips the repeated-key check on the batch's orders
+        when the caller already keeps one row per order."""
         unknown = set(frames) - set(ORDER_KEYED)
         if unknown:
             raise ValueError(f"batches carry only order-keyed tables, not {sorted(unknown)}")
@@ -247,7 +249,7 @@ class MonthlyModels:
 
         for name, frame in frames.items():
             if name == schemas.RAW_ORDERS:
-                self.orders.upsert(frame)
+                self.orders.upsert(frame, check_keys=not orders_unique)
             else:
                 self.warehouse.write(RAW, name, frame, mode="append", segment=f"batch-{batch_id}")
 

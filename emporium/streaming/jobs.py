@@ -199,7 +199,7 @@ def stream_daily_sales(
             else F.lit(0).cast("long").alias("late_rows"),
             F.max("order_purchase_timestamp").alias("max_purchase"),
         ).first()
-        models.apply_batch(segment, {schemas.RAW_ORDERS: latest})
+        models.apply_batch(segment, {schemas.RAW_ORDERS: latest}, orders_unique=True)
         row = [(batch_id, stats["rows"], stats["late_rows"], stats["max_purchase"])]
         progress.write(
             "progress", "late_rows", spark.createDataFrame(row, LATE_SCHEMA), mode="append", segment=segment
