@@ -57,6 +57,20 @@ def delivery_days(orders: DataFrame) -> DataFrame:
     return with_delivery_days(orders).select("order_id", "delivery_days")
 
 
+# A lookup is broadcast only after a bounded count shows it has at most this
+# many rows (two short text columns: a few MB at most).
+LOOKUP_BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it provably holds at most
+    ``max_rows`` rows (the check reads at most ``max_rows + 1`` rows);
+    otherwise unchanged, and the planner picks a shuffle join."""
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
+
+
 CUSTOMER_COLUMNS = ("customer_state", "customer_city")
 SELLER_COLUMNS = ("seller_state", "seller_city")
 
@@ -64,11 +78,15 @@ SELLER_COLUMNS = ("seller_state", "seller_city")
 def enriched_items(staged: Staged, with_sellers: bool = True) -> DataFrame:
     """Items with their product category, English category name and (unless
     ``with_sellers`` is false) seller location. Each lookup joins the item
-    rows directly, so the planner sizes every lookup on its own: the
-    75-row translation table is always broadcast, the others when their
-    measured size allows. Unmatched lookups give nulls; a category with n
-    translations gives n rows."""
-    categories = staged.categories.select("product_category_name", "product_category_name_english")
+    rows directly, so every lookup is sized on its own. The translation
+    table is keyed by a few dozen category names: shuffling item rows by
+    that key would put a popular category in one task, so it is broadcast
+    once a bounded count proves it small. Products and sellers grow with the
+    data and are left to the planner and AQE. Unmatched lookups give nulls;
+    a category with n translations gives n rows."""
+    categories = broadcast_if_small(
+        staged.categories.select("product_category_name", "product_category_name_english")
+    )
     products = staged.products.select("product_id", "product_category_name")
     items = staged.items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
