@@ -130,3 +130,12 @@ def test_transform_build_skips_after_staging_failure(spark, scratch):
                  "not_null:daily_sales.order_date", "not_null:state_sales.customer_state",
                  "not_null:seller_performance.seller_id"):
         assert statuses[name] == "skipped"
+
+
+def test_bad_export_fails_the_load(spark, scratch):
+    folder = write_golden_exports(f"{scratch}/exports")
+    with open(f"{folder}/sellers.csv", "a", encoding="utf-8") as f:
+        f.write("s7,1234\n")  # a made-up short row: fewer fields than the header
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    with pytest.raises(Exception):
+        jobs.ingest_exports(spark, folder, warehouse)

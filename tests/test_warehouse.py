@@ -73,3 +73,19 @@ def test_catalog_view_sees_new_rows(spark, scratch, batch):
     assert spark.table(f"default.orders_view_{wh.prefix}").count() == 3
     wh.write("raw", "orders", batch.limit(1))
     assert spark.table(f"default.orders_view_{wh.prefix}").count() == 1
+
+
+def test_broadcast_only_when_provably_small(spark):
+    from emporium.operators.enrich import broadcast_if_small
+
+    lookup = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    assert "broadcast" in broadcast_if_small(lookup, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in broadcast_if_small(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_attach_registers_tables_found_on_disk(spark, scratch, batch):
+    Warehouse(spark, scratch, database_prefix="first_view").write("raw", "orders", batch)
+    again = Warehouse(spark, scratch, database_prefix="second_view")
+    again.attach(["raw"])
+    assert spark.table(again.qualified_name("raw", "orders")).count() == 3
