@@ -57,15 +57,6 @@ def to_double(column: Column, label: str = "value") -> Column:
     return strict_cast(column, "double", label)
 
 
-CASTS = {
-    "text": to_text,
-    "integer": to_integer,
-    "money": to_money,
-    "timestamp": to_timestamp,
-    "double": to_double,
-}
-
-
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward
     zero (23:00 to 01:00 the next day is 0; 36 hours back is -1). Null when

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from emporium import schemas
 
-REPORT_COLUMNS = ("table_name", "column_name", "rule", "failures")
-
-
 class QualityGateError(RuntimeError):
     """Raised when a declared rule has failures; carries the report rows."""
 
@@ -116,11 +113,6 @@ def quality_report(staging: Mapping[str, DataFrame], marts: Mapping[str, DataFra
     )
 
 
-def failed_rules(report: DataFrame) -> list[Row]:
-    """Collect the (small) report and keep the rules with failures."""
-    return [row for row in report.collect() if row.failures and row.failures > 0]
-
-
 def enforce(report: DataFrame) -> list[Row]:
     """Raise QualityGateError when any rule in ``report`` has failures;
     otherwise return the report rows."""

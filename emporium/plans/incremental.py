@@ -43,7 +43,6 @@ from emporium.sources.warehouse import Warehouse
 
 MONTH = "purchase_month"
 ORDER_KEYED = (schemas.RAW_ORDERS, schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)
-APPENDED = (schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)
 
 
 def _semi(df: DataFrame, ids: DataFrame) -> DataFrame:
