@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium import schemas
 
+
 class QualityGateError(RuntimeError):
     """Raised when a declared rule has failures; carries the report rows."""
 
