@@ -5,7 +5,8 @@ are stored by a month taken from one of their own text timestamps
 (``YYYY-MM``, no parsing, so odd values cannot fail the load), and an
 upsert rewrites only the months that hold a batch key before or after the
 batch. Finding the months a key used to be in needs only the key and
-partition columns, so the rest of the table is neither read nor written.
+partition columns, so the rest of the table is neither read nor written
+(and when a key's month can never change, not even that is read).
 New data mostly lands in recent months, so a stream of new orders touches
 one or two months per micro-batch whatever the table's size.
 """
@@ -25,11 +26,17 @@ PART = "load_month"
 
 
 class MonthPartitionedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], month_source: str):
+    """``stable_months`` declares that a key's month never changes (an
+    order's purchase time is fixed once placed); upserts then rewrite the
+    batch's own months without scanning stored keys at all."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], month_source: str,
+                 stable_months: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.month_source = month_source
+        self.stable_months = stable_months
         self.fs = HadoopFS(spark)
         self._schema_file = f"{self.path}/_schema.json"
 
@@ -94,8 +101,12 @@ class MonthPartitionedTable:
             return [r[0] for r in incoming.select(PART).distinct().collect()]
         stored = self._read_stored()
         keys = incoming.select(*self.keys)
-        before = stored.select(*self.keys, PART).join(keys, self.keys, "left_semi").select(PART)
-        months = [r[0] for r in before.unionByName(incoming.select(PART)).distinct().collect()]
+        touched = incoming.select(PART)
+        if not self.stable_months:
+            touched = touched.unionByName(
+                stored.select(*self.keys, PART).join(keys, self.keys, "left_semi").select(PART)
+            )
+        months = [r[0] for r in touched.distinct().collect()]
         kept = stored.where(self._in_months(months)).join(keys, self.keys, "left_anti")
         rows = kept.unionByName(incoming.select(*stored.columns)).checkpoint()
         self._write(rows, dynamic=True)

@@ -110,3 +110,14 @@ def test_latest_per_key_within_batch(spark):
     batch = spark.createDataFrame([("o1", "first"), ("o2", "x"), ("o1", "second")], "order_id string, status string")
     got = dict(tuple(r) for r in streams.latest_per_key(batch.coalesce(1), ["order_id"]).collect())
     assert got == {"o1": "second", "o2": "x"}
+
+
+def test_stable_months_skip_the_key_scan(spark, scratch):
+    table = MonthPartitionedTable(spark, f"{scratch}/t", ["order_id"], "ts", stable_months=True)
+    table.upsert(spark.createDataFrame([("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "b")],
+                                       "order_id string, ts string, status string"))
+    months = table.upsert(spark.createDataFrame([("o2", "2021-02-01 00:00:00", "paid")],
+                                                "order_id string, ts string, status string"))
+    assert months == ["2021-02"]
+    assert sorted(tuple(r) for r in table.read().collect()) == [
+        ("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "paid")]
