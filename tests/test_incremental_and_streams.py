@@ -121,3 +121,16 @@ def test_stable_months_skip_the_key_scan(spark, scratch):
     assert months == ["2021-02"]
     assert sorted(tuple(r) for r in table.read().collect()) == [
         ("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "paid")]
+
+
+def test_continuous_append_stream(spark, scratch, small):
+    items = _raw(spark, small, schemas.RAW_ITEMS)
+    _land(spark, items, f"{scratch}/landing-c", 2)
+    target = f"{scratch}/items-c"
+    source = streams.parquet_stream(spark, f"{scratch}/landing-c/*", items.schema)
+    query = streams.append_stream(source, target, f"{scratch}/cp-c", continuous=True)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _same(spark.read.parquet(target), items)
