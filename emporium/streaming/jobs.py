@@ -69,6 +69,7 @@ def upsert_stream(
     table: MonthPartitionedTable,
     checkpoint: str,
     continuous: bool = False,
+    interval: str = "1 minute",
 ):
     """Upsert each micro-batch of ``source`` into ``table`` by its keys;
     within a micro-batch the later row for a key wins. Only the months the
@@ -78,15 +79,16 @@ def upsert_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(latest_per_key(batch, table.keys), check_keys=False)
 
-    return run(source.writeStream.foreachBatch(apply), checkpoint, continuous)
+    return run(source.writeStream.foreachBatch(apply), checkpoint, continuous, interval)
 
 
-def append_stream(source: DataFrame, target: str, checkpoint: str, continuous: bool = False):
+def append_stream(source: DataFrame, target: str, checkpoint: str, continuous: bool = False,
+                  interval: str = "1 minute"):
     """Append each micro-batch of ``source`` unchanged to the Parquet table
     at ``target``. The file sink's commit log makes every input row land
     exactly once across stops and restarts; read ``target`` with
     ``spark.read.parquet`` to see only committed batches."""
-    return run(source.writeStream.format("parquet").option("path", target), checkpoint, continuous)
+    return run(source.writeStream.format("parquet").option("path", target), checkpoint, continuous, interval)
 
 
 # Watched export folders

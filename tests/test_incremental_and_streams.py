@@ -128,7 +128,7 @@ def test_continuous_append_stream(spark, scratch, small):
     _land(spark, items, f"{scratch}/landing-c", 2)
     target = f"{scratch}/items-c"
     source = streams.parquet_stream(spark, f"{scratch}/landing-c/*", items.schema)
-    query = streams.append_stream(source, target, f"{scratch}/cp-c", continuous=True)
+    query = streams.append_stream(source, target, f"{scratch}/cp-c", continuous=True, interval="1 second")
     try:
         query.processAllAvailable()
     finally:
