@@ -222,6 +222,11 @@ class Warehouse:
             mode = "append"
         if mode == "append" and segment and self.segment_exists(layer, name, segment):
             return WriteResult(layer, name, 0, f"{self.current_version(layer, name)}/seg-{segment}")
+        if mode in ("append", "merge") and self.exists(layer, name):
+            current = [(f.name, f.dataType.simpleString()) for f in self.read(layer, name).schema.fields]
+            incoming = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+            if current != incoming:
+                raise ValueError(f"batch columns {incoming} do not match table {layer}.{name} {current}")
         if mode == "merge":
             # One pass gives the batch size and whether any key repeats.
             stats = (

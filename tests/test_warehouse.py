@@ -89,3 +89,12 @@ def test_attach_registers_tables_found_on_disk(spark, scratch, batch):
     again = Warehouse(spark, scratch, database_prefix="second_view")
     again.attach(["raw"])
     assert spark.table(again.qualified_name("raw", "orders")).count() == 3
+
+
+def test_append_with_other_columns_is_rejected(spark, scratch, batch):
+    wh = Warehouse(spark, scratch)
+    wh.write("raw", "orders", batch, mode="append")
+    other = spark.createDataFrame([("o9", 1)], "order_id string, status int")
+    with pytest.raises(ValueError):
+        wh.write("raw", "orders", other, mode="append")
+    assert wh.read("raw", "orders").count() == 3
