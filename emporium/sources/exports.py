@@ -193,7 +193,7 @@ _INFERABLE: tuple[tuple[str, T.DataType], ...] = (
 def infer_column_types(table: DataFrame) -> dict[str, T.DataType]:
     """For each text column, the narrowest of bigint, double and boolean
     that every non-null value converts to, else string. One aggregate pass
-    over the whole table; only the verdict counts reach the driver."""
+    over the whole table; only the counts counts reach the driver."""
     checks = []
     for c in table.columns:
         col = F.col(f"`{c}`")
@@ -204,13 +204,13 @@ def infer_column_types(table: DataFrame) -> dict[str, T.DataType]:
                 ok = col.try_cast(type_name).isNotNull()
             checks.append(F.count_if(col.isNotNull() & ~ok).alias(f"{c}\u0001{type_name}"))
         checks.append(F.count(col).alias(f"{c}\u0001present"))
-    verdict = table.agg(*checks).first().asDict()
+    counts = table.agg(*checks).first().asDict()
     out: dict[str, T.DataType] = {}
     for c in table.columns:
         chosen: T.DataType = T.StringType()
-        if verdict[f"{c}\u0001present"] > 0:
+        if counts[f"{c}\u0001present"] > 0:
             for type_name, data_type in _INFERABLE:
-                if verdict[f"{c}\u0001{type_name}"] == 0:
+                if counts[f"{c}\u0001{type_name}"] == 0:
                     chosen = data_type
                     break
         out[c] = chosen

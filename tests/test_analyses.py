@@ -1,4 +1,4 @@
-"""Analyses without an exact reference: anomaly flags on a made-up daily
+"""Analyses whose result SQL cannot pin down exactly: anomaly flags on a made-up daily
 series, and sketch answers within their stated error bounds."""
 
 from __future__ import annotations
