@@ -188,20 +188,22 @@ class MonthlyModels:
         included). Lines are written first and the marts derived from the
         written lines, so the join runs once."""
         dynamic = months is not None
+        emptied: set = set()
+        if dynamic:
+            present = {r[0] for r in month_lines.select(MONTH).distinct().collect()}
+            emptied = set(months) - present
         self._write_partitions("lines", month_lines, dynamic)
+        for month in emptied:
+            self._empty_partition("lines", month)
         written = self._read("lines")
         if dynamic:
             written = written.where(_in_months(months))
-            present = {r[0] for r in written.select(MONTH).distinct().collect()}
-            for month in set(months) - present:
-                self._empty_partition("lines", month)
         for key, frame in self._derived(written).items():
             if key == "lines":
                 continue
             self._write_partitions(key, frame, dynamic)
-            if dynamic:
-                for month in set(months) - present:
-                    self._empty_partition(key, month)
+            for month in emptied:
+                self._empty_partition(key, month)
 
     def _write_partitions(self, key: str, frame: DataFrame, dynamic: bool) -> None:
         """Write by month. The rebalance hint groups rows of a month into

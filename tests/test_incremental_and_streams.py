@@ -134,3 +134,26 @@ def test_continuous_append_stream(spark, scratch, small):
     finally:
         query.stop()
     assert _same(spark.read.parquet(target), items)
+
+
+def test_batch_that_empties_a_month(spark, scratch):
+    from emporium.operators import enrich, marts
+    from emporium.operators.staging import Staged
+    from emporium.sources.tables import DataFrames
+    from tests.golden import raw_frames
+
+    first = raw_frames(spark)
+    models = MonthlyModels(spark, scratch)
+    models.full_build(first)
+    # Every order of January 2018 is restated into February.
+    moved = first[schemas.RAW_ORDERS].withColumn(
+        "order_purchase_timestamp", F.regexp_replace("order_purchase_timestamp", "^2018-01", "2018-02")
+    )
+    months = models.apply_batch("move", {schemas.RAW_ORDERS: moved})
+    assert sorted(str(m) for m in months) == ["2018-01-01", "2018-02-01"]
+    final = dict(first)
+    final[schemas.RAW_ORDERS] = moved
+    expected = Staged.from_source(DataFrames(final))
+    assert _same(models.order_lines(), enrich.order_lines(expected))
+    assert _same(models.daily_sales(), marts.daily_sales(enrich.order_lines(expected)))
+    assert all(r.order_date.month == 2 for r in models.daily_sales().collect())
