@@ -293,12 +293,14 @@ def refresh(
     staged: bool = False,
     staging_dir: str | None = None,
     on_step: StepHook = _noop,
+    infer_types: bool = False,
 ) -> RefreshResult:
-    """Load the exports, then build, check and publish the models. Raises
+    """Load the exports (as text, or typed by whole-file inference with
+    ``infer_types``), then build, check and publish the models. Raises
     QualityGateError (carrying the failed rules) when any of the sixteen
     checks fails; previously published tables then stay as they were."""
     run_id = uuid.uuid4().hex[:12]
-    load = ingest_exports(spark, export_folder, warehouse, mode, keys, staged, staging_dir)
+    load = ingest_exports(spark, export_folder, warehouse, mode, keys, staged, staging_dir, infer_types=infer_types)
     on_step("load")
     build = build_models(spark, warehouse, run_id, on_step)
     if not build.ok:

@@ -139,3 +139,15 @@ def test_bad_export_fails_the_load(spark, scratch):
     warehouse = Warehouse(spark, f"{scratch}/warehouse")
     with pytest.raises(Exception):
         jobs.ingest_exports(spark, folder, warehouse)
+
+
+def test_refresh_with_inferred_types_builds_the_same_marts(spark, scratch):
+    folder = write_golden_exports(f"{scratch}/exports")
+    text = Warehouse(spark, f"{scratch}/text")
+    typed = Warehouse(spark, f"{scratch}/typed")
+    jobs.refresh(spark, folder, text)
+    jobs.refresh(spark, folder, typed, infer_types=True)
+    assert dict(typed.read("raw", "order_items").dtypes)["price"] == "double"
+    for layer, name in jobs.PUBLISHED_MODELS:
+        a, b = text.read(layer, name), typed.read(layer, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
