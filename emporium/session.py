@@ -8,6 +8,7 @@ folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,17 +59,23 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediates.
 
     Read from the session: ``spark.checkpoint.dir`` or the directory set with
-    ``SparkContext.setCheckpointDir``. Fails when neither is set, rather than
-    falling back to a folder only one machine can see.
+    ``SparkContext.setCheckpointDir``. When neither is set, a session running
+    in local mode (driver and executors in one process, so one machine's disk
+    is shared by all of them) gets a fresh temporary folder as its checkpoint
+    directory; on a cluster this fails instead of using a folder only one
+    machine can see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (HDFS, object store or shared mount)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach (HDFS, object store or shared mount)"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emporium-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
