@@ -1,8 +1,10 @@
 """Spark session settings and the shared working folder.
 
-The library never creates machine-local scratch space: anything it writes
-for itself (checkpoints, staged loads, run folders) goes below the shared
-folder the cluster names in ``spark.checkpoint.dir``.
+Anything the library writes for itself (checkpoints, staged loads, run
+folders) goes below the shared folder the cluster names in
+``spark.checkpoint.dir``. It never falls back to one machine's disk on a
+cluster; only a local-mode session, whose executors all share the driver's
+disk, gets a temporary folder when none is named.
 """
 
 from __future__ import annotations
