@@ -123,7 +123,10 @@ class Warehouse:
         segments = self._segments(version)
         if len(segments) == 1:
             return read_parquet(self.spark, f"{version}/{segments[0]}")
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(version)
+        # Appends are checked to match the table's columns, so every segment
+        # has the first one's schema.
+        schema = read_parquet(self.spark, f"{version}/{segments[0]}").schema
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(version)
 
     def source(self, layer: str) -> "LayerSource":
         return LayerSource(self, layer)
@@ -279,7 +282,8 @@ class Warehouse:
         db = self.database(layer)
         table = self.qualified_name(layer, name)
         if recursive:
-            schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
+            first = self._segments(location)[0]
+            schema = read_parquet(self.spark, f"{location}/{first}").schema
         else:
             schema = read_parquet(self.spark, location).schema
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
