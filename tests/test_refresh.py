@@ -151,3 +151,16 @@ def test_refresh_with_inferred_types_builds_the_same_marts(spark, scratch):
     for layer, name in jobs.PUBLISHED_MODELS:
         a, b = text.read(layer, name), typed.read(layer, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_validate_outputs_reports_missing_and_empty_tables(spark, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    folder = write_golden_exports(f"{scratch}/exports")
+    jobs.ingest_exports(spark, folder, warehouse)
+    empty = spark.createDataFrame([], "order_date date")
+    warehouse.write("marts", "daily_sales", empty)
+    rows = {r.table_name: (r.present, r.row_count, r.ok) for r in jobs.validate_outputs(spark, warehouse).collect()}
+    assert rows["geolocation"] == (True, 0, True)
+    assert rows["daily_sales"] == (True, 0, False)
+    assert rows["order_lines"] == (False, None, False)
+    assert rows["shop_orders"] == (True, 5, True)
