@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from emporium import schemas
 from emporium.functions.casts import elapsed_days
+from emporium.sources.fs import HadoopFS
 from emporium.operators.staging import Staged
 
 
@@ -62,13 +63,36 @@ def delivery_days(orders: DataFrame) -> DataFrame:
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 
 
+_SMALL_LOOKUPS: dict[tuple, bool] = {}
+
+
+def _lookup_key(lookup: DataFrame, max_rows: int) -> tuple | None:
+    """The lookup's plan and the size and age of every file it reads; None
+    when it reads no files (then it is always counted)."""
+    files = lookup.inputFiles()
+    if not files:
+        return None
+    fs = HadoopFS(lookup.sparkSession)
+    stamps = []
+    for path in sorted(files):
+        infos = fs.list_files(path, recursive=False)
+        stamps.append((path, tuple((i.size, i.modified) for i in infos)))
+    plan = lookup._jdf.queryExecution().analyzed().semanticHash()
+    return (plan, max_rows, tuple(stamps))
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
     """``lookup`` marked for broadcast when it provably holds at most
     ``max_rows`` rows (the check reads at most ``max_rows + 1`` rows);
-    otherwise unchanged, and the planner picks a shuffle join."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+    otherwise unchanged, and the planner picks a shuffle join. The verdict
+    is remembered for the same plan over unchanged files."""
+    key = _lookup_key(lookup, max_rows)
+    small = _SMALL_LOOKUPS.get(key) if key else None
+    if small is None:
+        small = lookup.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _SMALL_LOOKUPS[key] = small
+    return F.broadcast(lookup) if small else lookup
 
 
 CUSTOMER_COLUMNS = ("customer_state", "customer_city")
