@@ -23,7 +23,7 @@ PATTERNS = {
     "ip": r"(?<![\w.-])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w-]|\.\d)",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,12}(?:[ .-]\d{2,8}){0,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\w-])",
-    "name": rf"\b{_TITLE}\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
+    "name": rf"(?=[MDPHFSг])\b{_TITLE}\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
 }
 #: All kinds in one pattern without groups.
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
@@ -139,7 +139,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     with personal data are shuffled.
     """
     docs = docs.drop("n_replaced")
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    # Most texts have neither a digit nor an at sign; they skip most patterns.
+    has = (F.col("text").rlike(r"[\d@]") & F.col("text").rlike(ANY)) | F.col("text").rlike(PATTERNS["name"])
+    has = F.coalesce(has, F.lit(False))
     clean = docs.where(~has).withColumn("n_replaced", F.lit(0).cast("long"))
     found = docs.where(has).select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), "text")
     found = found.select("row", F.sha2(F.col("text").cast("binary"), 256).alias("text_key"), _pieces(F.col("text")).alias("pieces")).checkpoint()
