@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.session import shared_root
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a, b: long).
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are safe: a node's neighbours are never gathered, only their minimum is.
     Rounds are checkpointed in ``spark.checkpoint.dir``.
     """
+    shared_root(edges.sparkSession)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None

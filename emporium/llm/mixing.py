@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm import words
+from emporium.session import shared_root
 
 WEIGHTS = (3, 1, 2)
 BLOCK_WORDS = 32
@@ -75,6 +76,7 @@ def mix_sources(
     Repeated rows are documents of their own. The same input gives the same
     mix. With ``keep_rows``, a struct ``row`` carries the columns of ``docs``.
     """
+    shared_root(docs.sparkSession)
     kept = [F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")] if keep_rows else []
     sizes = docs.select("doc_id", "source", words.word_count(F.col("text")).alias("size"), *kept)
     counts = sizes.drop("row").checkpoint()

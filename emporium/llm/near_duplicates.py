@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm import words
 from emporium.llm.components import connected_components
+from emporium.session import shared_root
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -305,6 +306,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     repeated rows in one component. A null doc_id never names a component
     unless all its documents have none. An empty table gives an empty result.
     """
+    shared_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = docs.mapInArrow(_sizes, "doc_id long, n_shingles long, set_key long").checkpoint()
     components = connected_components(_links(docs, percent))
@@ -313,3 +315,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
     named = first.join(smallest, "component").select("set_key", "component_id")
     return sets.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates, with all columns.
+
+    Of each group the document with the smallest doc_id stays. Rows with the
+    same doc_id are one document, of which one row stays; rows without doc_id
+    stay all.
+    """
+    groups = near_duplicate_groups(docs)
+    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id").checkpoint()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm import words
+from emporium.session import shared_root
 
 FEATURES = 192
 WIDTH = 2.5
@@ -191,6 +192,30 @@ def fit(labelled: DataFrame) -> QualityModel | None:
     return model
 
 
+def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
+    label = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").cast("double").alias("label"))
+    return described.join(label, "doc_id").select("statistics", "label")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all columns.
+
+    Learns from every label. Texts count as in ``quality_scores``; they are
+    read twice and never shuffled.
+    """
+    shared_root(docs.sparkSession)
+    model = fit(_labelled(describe(docs).checkpoint(), labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if model is None:
+                yield batch
+            elif batch.num_rows:
+                yield batch.filter(pa.array(model.score(text_statistics(batch["text"])) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int] = (4, 2)) -> DataFrame:
     """(doc_id, held_out, score) for each row of ``docs``.
 
@@ -201,10 +226,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int]
     document with several labels counts with their mean; null labels and ids
     are not used. Without any usable label every score is 0.5.
     """
+    shared_root(docs.sparkSession)
     parts, rest = held_out
     described = describe(docs).withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == rest, F.lit(False))).checkpoint()
-    label = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").cast("double").alias("label"))
-    model = fit(described.where("not held_out").join(label, "doc_id").select("statistics", "label"))
+    model = fit(_labelled(described.where("not held_out"), labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.words import WORD
+from emporium.session import shared_root
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -108,6 +109,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     repeated windows; such documents, empty and null texts among them, are not
     kept. ``failed_rules`` names the adaptive rules that a document breaks.
     """
+    shared_root(docs.sparkSession)
     measures = text_measures(docs).checkpoint()
     same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     judged = measures.join(_thresholds(measures), same_group, "left")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.session import shared_root
+
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Don|Doña|Signor|Signora|господин|госпожа)"
 
 #: Kind: pattern. The first kind that matches counts.
@@ -138,6 +140,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     it decides the surrogates, and another key gives others. Only documents
     with personal data are shuffled.
     """
+    shared_root(docs.sparkSession)
     docs = docs.drop("n_replaced")
     # Most texts have neither a digit nor an at sign; they skip most patterns.
     has = (F.col("text").rlike(r"[\d@]") & F.col("text").rlike(ANY)) | F.col("text").rlike(PATTERNS["name"])

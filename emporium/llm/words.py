@@ -23,8 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -78,7 +78,7 @@ class Texts:
         else:
             up, down = _powers_up, _powers_down
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[_LOWER[self.data]] * up[:size], out=sums[1:])
+        np.cumsum(_BYTE_VALUE[LOWER[self.data]] * up[:size], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
 
 
