@@ -2,19 +2,27 @@
 
 ``Window.partitionBy(group).orderBy(value)`` sends every row of a group to
 one task; when one group holds a third of all rows that task sorts a third
-of the table. Here rows are first counted per distinct (group, value), then
-range-partitioned on (group, value), so a large group is split across many
-tasks at value boundaries. Equal keys always land in the same partition, so
-ties never straddle a boundary. Each partition computes running counts for
-its own slice; the totals of earlier slices of the same group come from a
-small table with one row per (group, partition).
+of the table. Here rows are first counted per distinct (group, value), and
+each group is cut into slices of neighbouring values. A slice follows from the
+value alone, so it is the same wherever the plan computes it, and ties share
+one. Running counts stay within a slice; the totals of higher slices of the
+same group come from a small table with one row per (group, slice).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Slices for each doubling of the value.
+SLICES = 64
+
+
+def _slice(value: Column) -> Column:
+    """A number that never falls as ``value`` grows; null comes lowest."""
+    size = value.cast("double")
+    return F.coalesce(F.floor(SLICES * F.signum(size) * F.log2(F.abs(size) + 1)), F.lit(-(2**40)))
+
 
 def rank_within_groups(
     df: DataFrame,
@@ -22,20 +30,15 @@ def rank_within_groups(
     value_col: str,
     rank_name: str = "rank",
     size_name: str = "group_size",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``rank_name`` (int): 1 + the number of rows in the same group with
-    a strictly higher ``value_col``, null values ranking after every value
+    a strictly higher ``value_col`` (a number), null values ranking after every value
     and sharing one rank; and ``size_name`` (bigint): rows in the group.
     A null group is a group of its own."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g, v = F.col(group_col), F.col(value_col)
 
     counts = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    sliced = counts.repartitionByRange(
-        n_parts, g.asc_nulls_first(), v.desc_nulls_last()
-    ).withColumn("_slice", F.spark_partition_id())
+    sliced = counts.withColumn("_slice", _slice(v))
 
     in_slice = Window.partitionBy(group_col, "_slice")
     ordered = in_slice.orderBy(v.desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +51,7 @@ def rank_within_groups(
     )
 
     slices = local.select(group_col, "_slice", "_slice_rows").distinct()
-    earlier = Window.partitionBy(group_col).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group_col).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
         F.col(group_col).alias("_g"),
         F.col("_slice").alias("_s"),

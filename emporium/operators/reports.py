@@ -199,7 +199,7 @@ def daily_sales_anomalies(daily: DataFrame, baseline_days: int = 28, threshold:
     the previous ``baseline_days`` calendar days that have a mart row (the
     day itself excluded); a metric is flagged when its z-score exceeds
     ``threshold`` in either direction and the baseline has at least
-    ``min_history`` days. Every mart date gets a row; ``is_anomaly`` tells
+    ``min_history`` days; after a constant baseline any change is flagged. Every mart date gets a row; ``is_anomaly`` tells
     whether any metric is flagged."""
     metrics = list(ANOMALY_METRICS)
     history = _trailing_contributions(
@@ -219,9 +219,10 @@ def daily_sales_anomalies(daily: DataFrame, baseline_days: int = 28, threshold:
     flags = []
     for m in metrics:
         sd = F.col(f"{m}_sd")
-        usable = (F.col(f"{m}_n") >= min_history) & sd.isNotNull() & (sd > 0)
-        z = F.when(usable, (F.col(m).cast("double") - F.col(f"{m}_mean")) / sd)
-        flag = F.coalesce(F.abs(z) > threshold, F.lit(False))
+        usable = (F.col(f"{m}_n") >= min_history) & sd.isNotNull()
+        change = F.col(m).cast("double") - F.col(f"{m}_mean")
+        z = F.when(usable & (sd > 0), change / sd)
+        flag = F.coalesce(F.when(usable & (sd == 0), change != 0).otherwise(F.abs(z) > threshold), F.lit(False))
         out += [F.col(f"{m}_mean").alias(f"{m}_baseline"), z.alias(f"{m}_zscore"), flag.alias(f"{m}_flag")]
         flags.append(flag)
     is_anomaly = flags[0]

@@ -69,12 +69,14 @@ def ingest_exports(
     infer_types: bool = False,
     multi_line: bool = True,
     parallelism: int = 8,
+    load_id: str | None = None,
 ) -> LoadReport:
     """Load each chosen export file into the raw table named after it.
 
     Values are read as text (or typed by inference over the whole file when
     ``infer_types``); ``mode`` and per-table merge ``keys`` are as in
-    ``Warehouse.write``. Row counts come from the writes themselves. Up to
+    ``Warehouse.write``. An append with a ``load_id`` adds each table once,
+    however often the load is restarted. Row counts come from the writes themselves. Up to
     ``parallelism`` files load at once; each table's load is independent."""
     selection = exports.select_source_files(spark, export_folder, expected)
     if staged and not staging_dir:
@@ -86,7 +88,7 @@ def ingest_exports(
         else:
             table = exports.read_export_csv(spark, path, multi_line)
         result = warehouse.write(
-            RAW, name, table, mode=mode, keys=(keys or {}).get(name), staged=staged, staging_dir=staging_dir
+            RAW, name, table, mode=mode, keys=(keys or {}).get(name), staged=staged, staging_dir=staging_dir, segment=load_id
         )
         return name, result.rows
 
@@ -294,13 +296,15 @@ def refresh(
     staging_dir: str | None = None,
     on_step: StepHook = _noop,
     infer_types: bool = False,
+    load_id: str | None = None,
 ) -> RefreshResult:
     """Load the exports (as text, or typed by whole-file inference with
     ``infer_types``), then build, check and publish the models. Raises
     QualityGateError (carrying the failed rules) when any of the sixteen
-    checks fails; previously published tables then stay as they were."""
+    checks fails; previously published tables then stay as they were. Give
+    each export a ``load_id`` to restart an append safely."""
     run_id = uuid.uuid4().hex[:12]
-    load = ingest_exports(spark, export_folder, warehouse, mode, keys, staged, staging_dir, infer_types=infer_types)
+    load = ingest_exports(spark, export_folder, warehouse, mode, keys, staged, staging_dir, infer_types=infer_types, load_id=load_id)
     on_step("load")
     build = build_models(spark, warehouse, run_id, on_step)
     if not build.ok:

@@ -141,7 +141,7 @@ def _header_from_first_line(spark: SparkSession, path: str) -> list[str] | None:
     line = HadoopFS(spark).read_first_line(path)
     if line is None or line.count('"') % 2:
         return None
-    names = next(csv.reader(io.StringIO(line)))
+    names = next(csv.reader(io.StringIO(line.removeprefix(_BYTE_ORDER_MARK))))
     return names or None
 
 
@@ -182,6 +182,8 @@ def null_tokens_sql(column: str) -> str:
     return f"CASE WHEN {column} IN ({_TOKEN_LIST}) THEN CAST(NULL AS STRING) ELSE {column} END"
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # Candidate types for inference, narrowest first.
 _INFERABLE: tuple[tuple[str, T.DataType], ...] = (
     ("bigint", T.LongType()),
@@ -200,6 +202,9 @@ def infer_column_types(table: DataFrame) -> dict[str, T.DataType]:
         for type_name, _ in _INFERABLE:
             if type_name == "boolean":
                 ok = F.lower(F.trim(col)).isin("true", "false")
+            elif type_name == "double":
+                # A cast alone would read 10D and 20F as numbers.
+                ok = col.rlike(_NUMBER) & col.try_cast(type_name).isNotNull()
             else:
                 ok = col.try_cast(type_name).isNotNull()
             checks.append(F.count_if(col.isNotNull() & ~ok).alias(f"{c}\u0001{type_name}"))

@@ -277,8 +277,8 @@ class Warehouse:
     def register_location(self, layer: str, name: str, location: str, recursive: bool = False) -> None:
         """Point catalog table ``layer.name`` at ``location``. The table is
         declared with the data's schema (read through the schema cache), so
-        registering never runs an inference job; a changed schema re-creates
-        the table entry (the data is external and stays)."""
+        registering never runs an inference job; a changed schema, or a second
+        segment, which needs a recursive listing, re-creates the table entry (the data is external and stays)."""
         db = self.database(layer)
         table = self.qualified_name(layer, name)
         if recursive:
@@ -288,8 +288,10 @@ class Warehouse:
             schema = read_parquet(self.spark, location).schema
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         if self.spark.catalog.tableExists(table):
-            if self.spark.table(table).schema == schema:
+            entry = self.spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+            if self.spark.table(table).schema == schema and ("recursiveFileLookup" in entry) == recursive:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(table)
                 return
             self.spark.sql(f"DROP TABLE {table}")
         options = " OPTIONS (recursiveFileLookup 'true')" if recursive else ""

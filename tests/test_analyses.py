@@ -30,6 +30,16 @@ def test_anomaly_flags_a_spike(spark):
     assert reports.daily_sales_anomalies(daily).count() == 60
 
 
+def test_anomaly_flags_a_jump_after_a_constant_baseline(spark):
+    start = dt.date(2021, 1, 1)
+    rows = [(start + dt.timedelta(days=i), 500 if i == 40 else 10, Decimal(100), 4.0) for i in range(41)]
+    daily = spark.createDataFrame(
+        rows, "order_date date, total_orders bigint, gross_merchandise_value decimal(38,9), avg_review_score double"
+    )
+    flagged = reports.daily_sales_anomalies(daily).where("is_anomaly").collect()
+    assert [r.order_date for r in flagged] == [start + dt.timedelta(days=40)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_approx_daily_orders_within_bounds(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
