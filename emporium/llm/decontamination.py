@@ -90,43 +90,49 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], ["item_id", "words"])
 
 
-def _vectors(lists: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of word lists, times ``basis``."""
-    out = np.zeros((len(lists), basis.shape[1]))
-    for row, own in enumerate(lists):
-        slots, often = np.unique(_slots(own), return_counts=True)
-        value = often * weights[slots]
-        if (norm := np.sqrt((value**2).sum())) > 0:
-            out[row] = (value / norm) @ basis[slots]
-    return out
+def _weighted(own: np.ndarray, weights: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows of the basis, unit TF-IDF weights) of a passage's words."""
+    slots, often = np.unique(_slots(own), return_counts=True)
+    value = often * weights[slots]
+    there = place[slots] >= 0
+    return place[slots][there], value[there] / max(np.sqrt((value**2).sum()), 1e-9)
 
 
 def _word_lists(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.array(own, np.int64).view(np.uint64) for own in batch["words"].to_pylist()]
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """Right singular vectors of the passages' TF-IDF matrix: (SLOTS, DIMENSIONS)."""
+def latent_space(passages: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Right singular vectors of the passages' TF-IDF matrix.
+
+    Returns (place, basis): the row of the basis for each hashed word, -1 for
+    words that no passage has or that weigh nothing, and its rows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((np.bincount(_slots(own), minlength=SLOTS) for batch in batches for own in _word_lists(batch)), np.zeros(SLOTS))
+
+    used = np.flatnonzero((_summed(passages, count, SLOTS) > 0) & (weights > 0))
+    place = np.full(SLOTS, -1, np.int32)
+    place[used] = np.arange(len(used))
 
     def times(basis: np.ndarray):
         """The matrix, transposed, times itself and ``basis``, summed by task."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros((SLOTS, DIMENSIONS))
+            total = np.zeros(basis.shape)
             for batch in batches:
-                lists = _word_lists(batch)
-                for own, image in zip(lists, _vectors(lists, weights, basis)):
-                    slots, often = np.unique(_slots(own), return_counts=True)
-                    value = often * weights[slots]
-                    total[slots] += np.outer(value / max(np.sqrt((value**2).sum()), 1e-9), image)
+                for own in _word_lists(batch):
+                    rows, value = _weighted(own, weights, place)
+                    total[rows] += np.outer(value, value @ basis[rows])
             return total
 
         return run
 
-    basis = np.random.default_rng(3).normal(size=(SLOTS, DIMENSIONS))
-    for _ in range(2):
-        basis = np.linalg.qr(_summed(passages, times(basis), SLOTS * DIMENSIONS).reshape(SLOTS, DIMENSIONS))[0]
-    return basis.astype(np.float32)
+    basis = np.random.default_rng(3).normal(size=(len(used), min(DIMENSIONS, len(used)))).astype(np.float32)
+    for _ in range(2 if len(used) else 0):
+        basis = np.linalg.qr(_summed(passages, times(basis), basis.size).reshape(basis.shape))[0].astype(np.float32)
+    return place, basis
 
 
 def common_subsequence(first: list[int], second: list[int]) -> int:
@@ -146,14 +152,15 @@ def common_subsequence(first: list[int], second: list[int]) -> int:
 class PassageSearch:
     """Finds some passages in texts."""
 
-    def __init__(self, ids: list[int], lists: list[np.ndarray], weights: np.ndarray, basis: np.ndarray):
-        self.ids, self.weights = ids, weights
-        used = np.unique(np.concatenate([_slots(own) for own in lists]))
-        used = used[weights[used] > 0]
-        self.row = np.full(SLOTS, -1, np.int32)
-        self.row[used] = np.arange(len(used))
-        self.basis = basis[used] * weights[used, None]
-        images = _vectors(lists, weights, basis)
+    def __init__(self, ids: list[int], lists: list[np.ndarray], weights: np.ndarray, place: np.ndarray, basis: np.ndarray):
+        self.ids, self.weights, self.row = ids, weights, place
+        own_weights = np.zeros(len(basis), np.float32)
+        own_weights[place[place >= 0]] = weights[place >= 0]
+        self.basis = basis * own_weights[:, None]
+        images = np.zeros((len(lists), basis.shape[1]))
+        for image, own in zip(images, lists):
+            rows, value = _weighted(own, weights, place)
+            image[:] = value @ basis[rows]
         # A passage that the space holds in part is compared with that part.
         self.images = (images / np.maximum((images**2).sum(1), 1e-9)[:, None]).astype(np.float32).T
         self.images[:, (images**2).sum(1) < 1e-3] = 0
@@ -226,12 +233,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not turns:
         return docs.withColumn("matches", F.array().cast(schema["matches"].dataType))
     weights = word_weights(docs)
-    basis = latent_space(passages, weights)
+    place, basis = latent_space(passages, weights)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("common", pa.float64())]))
 
     def search(found_in: DataFrame, turn: int) -> DataFrame:
         own = passages.where(F.col("turn") == turn).orderBy("item_id", "words").toArrow()
-        finder = spark.sparkContext.broadcast(PassageSearch(own["item_id"].to_pylist(), _word_lists(own), weights, basis))
+        finder = spark.sparkContext.broadcast(PassageSearch(own["item_id"].to_pylist(), _word_lists(own), weights, place, basis))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
