@@ -1,8 +1,8 @@
 """Incremental refresh: rebuild only the purchase months a batch touches.
 
-Order lines and the daily mart are stored partitioned by purchase month.
-All-time seller and state marts are kept as per-month partial aggregates
-(distinct orders, sums and counts), also partitioned by month, and
+Orders, their items, payments and reviews, the order lines and the daily mart
+are stored by purchase month. All-time seller and state marts are kept as
+per-month partial aggregates (distinct orders, sums and counts) and
 re-aggregated on read. Because every line of an order carries the order's
 purchase time, an order lives in exactly one month, so summing per-month
 distinct order counts gives the exact all-time distinct count, and sums and
@@ -10,51 +10,43 @@ counts combine into exact means.
 
 Applying a batch:
 
-1. Raw tables take the batch: orders (stored by purchase month) are upserted
-   by ``order_id``, rewriting only the months those orders live in; items,
-   payments and reviews are appended as a segment named after the batch, so
-   applying the same batch again adds nothing.
-2. Changed orders are those named by any batch row; affected months are
-   their purchase months, before and after the batch (a late review
-   restates its order's month). Only this month list reaches the driver.
+1. Changed orders are those named by any batch row, and those whose customer,
+   product or seller comes with the batch. Their months, before and after the
+   batch, are the only ones rebuilt (a late review restates its order's month).
+   Only this month list reaches the driver.
+2. Items, payments and reviews go to the month of their order. Rows that arrive
+   before their order wait in a part of their own, which every batch reads.
 3. Only changed orders go through the join; lines of unchanged orders in the
-   affected months are carried over. The result is checkpointed (lineage
-   cut, since it is read from the table it replaces) and written with
-   dynamic partition overwrite, so untouched months are never rewritten.
-   A month the batch empties is overwritten with an empty partition.
+   affected months are carried over.
+4. One commit shows all changed tables at once and records the batch id. A job
+   stopped earlier has changed nothing, and runs again from the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emporium import schemas
+from emporium.functions.casts import to_timestamp
 from emporium.operators import enrich, marts
 from emporium.operators.staging import Staged
-from emporium.plans.partitioned import purchase_month, with_purchase_month
-from emporium.plans.refresh import RAW, load_frames
-from emporium.sources.fs import HadoopFS
-from emporium.sources.monthly import MonthPartitionedTable
-from emporium.sources.warehouse import Warehouse
+from emporium.session import shared_root
+from emporium.sources.monthly import MONTH, NO_MONTH, MonthTables, month_of, require_unique
 
-MONTH = "purchase_month"
-ORDER_KEYED = (schemas.RAW_ORDERS, schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)
-
-
-def _semi(df: DataFrame, ids: DataFrame) -> DataFrame:
-    return df.join(ids, "order_id", "left_semi")
-
-
-def _in_months(months: Sequence) -> F.Column:
-    values = [m for m in months if m is not None]
-    cond = F.col(MONTH).isin(values) if values else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(MONTH).isNull()
-    return cond
+DETAILS = (schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)
+ORDER_KEYED = (schemas.RAW_ORDERS, *DETAILS)
+LOOKUP_KEYS = {
+    schemas.RAW_CUSTOMERS: "customer_id",
+    schemas.RAW_PRODUCTS: "product_id",
+    schemas.RAW_SELLERS: "seller_id",
+}
+# The month of rows whose order has not arrived.
+UNPLACED = "unplaced"
 
 
 def seller_month_partials(lines: DataFrame) -> DataFrame:
@@ -95,60 +87,67 @@ def _mean(total: str, count: str) -> F.Column:
     return F.when(n > 0, F.sum(total).cast("double") / n)
 
 
+class _Rows:
+    """Current raw tables as a table source: all rows, or those of ``changed``
+    orders, read from ``months`` only."""
+
+    def __init__(self, tables: MonthTables, changed: DataFrame | None = None, months: Collection[str] | None = None):
+        self.tables = tables
+        self.changed = changed
+        self.months = months
+
+    def read(self, name: str) -> DataFrame:
+        if self.changed is None or name not in ORDER_KEYED:
+            return self.tables.read(name).drop(MONTH)
+        return self.tables.read(name, self.months).drop(MONTH).join(self.changed, "order_id", "left_semi")
+
+
+def _order_month(orders: DataFrame) -> DataFrame:
+    return orders.withColumn(MONTH, month_of(to_timestamp(F.col("order_purchase_timestamp"))))
+
+
+def _placed(rows: DataFrame, order_months: DataFrame, otherwise: Column) -> DataFrame:
+    """``rows`` with the month of their order, or ``otherwise`` for an order
+    that is not in ``order_months``."""
+    month = F.coalesce(F.col("_order_month"), otherwise).alias(MONTH)
+    columns = [c for c in rows.columns if c != MONTH]
+    return rows.join(order_months.withColumnRenamed(MONTH, "_order_month"), "order_id", "left").select(*columns, month)
+
+
+def _lines(source: _Rows) -> DataFrame:
+    lines = enrich.order_lines(Staged.from_source(source))
+    return lines.withColumn(MONTH, month_of(F.col("order_purchase_timestamp")))
+
+
 class MonthlyModels:
-    """Raw tables plus month-partitioned order lines and marts below
-    ``root``."""
+    """Raw tables, order lines and marts below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
-        self.orders = MonthPartitionedTable(
-            spark, f"{self.root}/raw/{schemas.RAW_ORDERS}", ["order_id"], "order_purchase_timestamp"
-        )
-        self.fs = HadoopFS(spark)
-        self.paths = {
-            "lines": f"{self.root}/models/order_lines",
-            "daily": f"{self.root}/models/daily_sales",
-            "seller": f"{self.root}/models/seller_months",
-            "state": f"{self.root}/models/state_months",
-        }
-        self._schemas: dict = {}
+        shared_root(spark)  # checkpoints need the shared folder
 
     # Reading
 
+    def _tables(self) -> MonthTables:
+        return MonthTables(self.spark, self.root)
+
+    def exists(self) -> bool:
+        return bool(self._tables().tables)
+
     def read(self, name: str) -> DataFrame:
         """Current raw table ``name``."""
-        if name == schemas.RAW_ORDERS:
-            return self.orders.read()
-        return self.warehouse.read(RAW, name)
-
-    def staged(self) -> Staged:
-        return Staged.from_source(self)
-
-    def _schema(self, key: str):
-        """Stored schema of a derived table, from the plan over the raw
-        tables (analysis only; nothing runs), worked out once."""
-        if key not in self._schemas:
-            lines = with_purchase_month(enrich.order_lines(self.staged()))
-            for name, frame in self._derived(lines).items():
-                self._schemas[name] = frame.schema
-        return self._schemas[key]
-
-    def _read(self, key: str) -> DataFrame:
-        """A month-partitioned table, read with its known schema, so an
-        empty table (no data files yet) reads as empty."""
-        return self.spark.read.schema(self._schema(key)).parquet(self.paths[key])
+        return self._tables().read(name).drop(MONTH)
 
     def order_lines(self) -> DataFrame:
-        return self._read("lines").select(*schemas.ORDER_LINE_COLUMNS)
+        return self.read("order_lines").select(*schemas.ORDER_LINE_COLUMNS)
 
     def daily_sales(self) -> DataFrame:
-        return self._read("daily").select(*schemas.DAILY_SALES_COLUMNS)
+        return self.read("daily_sales").select(*schemas.DAILY_SALES_COLUMNS)
 
     def seller_performance(self) -> DataFrame:
         return (
-            self._read("seller")
+            self.read("seller_months")
             .groupBy("seller_id", "seller_state")
             .agg(
                 F.sum("orders").alias("total_orders"),
@@ -161,7 +160,7 @@ class MonthlyModels:
 
     def state_sales(self) -> DataFrame:
         return (
-            self._read("state")
+            self.read("state_months")
             .groupBy("customer_state")
             .agg(
                 F.sum("orders").alias("total_orders"),
@@ -173,107 +172,111 @@ class MonthlyModels:
 
     # Writing
 
-    def _derived(self, month_lines: DataFrame) -> dict[str, DataFrame]:
-        daily = marts.daily_sales(month_lines).withColumn(MONTH, purchase_month(F.col("order_date")))
-        return {
-            "lines": month_lines,
-            "daily": daily,
-            "seller": seller_month_partials(month_lines),
-            "state": state_month_partials(month_lines),
-        }
-
-    def _write(self, month_lines: DataFrame, months: Sequence | None) -> None:
-        """Write ``month_lines`` and the tables derived from it: every
-        partition when ``months`` is None, else only ``months`` (emptied ones
-        included). Lines are written first and the marts derived from the
-        written lines, so the join runs once."""
-        dynamic = months is not None
-        emptied: set = set()
-        if dynamic:
-            present = {r[0] for r in month_lines.select(MONTH).distinct().collect()}
-            emptied = set(months) - present
-        self._write_partitions("lines", month_lines, dynamic)
-        for month in emptied:
-            self._empty_partition("lines", month)
-        written = self._read("lines")
-        if dynamic:
-            written = written.where(_in_months(months))
-        for key, frame in self._derived(written).items():
-            if key == "lines":
-                continue
-            self._write_partitions(key, frame, dynamic)
-            for month in emptied:
-                self._empty_partition(key, month)
-
-    def _write_partitions(self, key: str, frame: DataFrame, dynamic: bool) -> None:
-        """Write by month. The rebalance hint groups rows of a month into
-        few files, while AQE splits a month larger than the advisory
-        partition size over several tasks and merges small ones."""
-        mode = "dynamic" if dynamic else "static"
-        laid_out = frame.hint("rebalance", MONTH)
-        laid_out.write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", mode).parquet(
-            self.paths[key]
-        )
-
-    def _empty_partition(self, key: str, month) -> None:
-        """Replace one month partition by an empty one."""
-        value = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
-        fields = [f for f in self._schema(key).fields if f.name != MONTH]
-        empty = self.spark.createDataFrame([], T.StructType(fields))
-        empty.write.mode("overwrite").parquet(f"{self.paths[key]}/{MONTH}={value}")
+    @staticmethod
+    def _write_models(tables: MonthTables, lines: DataFrame, months: Collection[str] | None) -> None:
+        """Write ``lines`` as all lines of ``months`` (None: of every month)
+        and the marts from the written lines, so the join runs once."""
+        tables.write("order_lines", lines, replaces=months)
+        written = tables.read("order_lines", months)
+        daily = marts.daily_sales(written)
+        tables.write("daily_sales", daily.withColumn(MONTH, month_of(F.col("order_date"))), replaces=months)
+        tables.write("seller_months", seller_month_partials(written), replaces=months)
+        tables.write("state_months", state_month_partials(written), replaces=months)
 
     def full_build(self, frames: Mapping[str, DataFrame]) -> None:
         """Load ``frames`` as the raw tables (replacing them) and build every
         month."""
-        others = {name: frame for name, frame in frames.items() if name != schemas.RAW_ORDERS}
-        load_frames(self.warehouse, others, mode="replace")
-        self.orders.replace(frames[schemas.RAW_ORDERS])
-        lines = with_purchase_month(enrich.order_lines(self.staged()))
-        self._write(lines, None)
-
-    def apply_batch(self, batch_id: str, frames: Mapping[str, DataFrame], orders_unique: bool = False) -> list:
-        """Apply one batch of order-keyed rows and rebuild the months it
-        touches. Returns the affected months (None for the null month).
-        ``orders_unique`` skips the repeated-key check on the batch's orders
-        when the caller already keeps one row per order."""
-        unknown = set(frames) - set(ORDER_KEYED)
-        if unknown:
-            raise ValueError(f"batches carry only order-keyed tables, not {sorted(unknown)}")
-        ids = None
-        for name, frame in frames.items():
-            part = frame.select(F.col("order_id").cast("string").alias("order_id"))
-            ids = part if ids is None else ids.unionByName(part)
-        changed = ids.distinct()
-
-        lines_exist = self.fs.exists(self.paths["lines"])
-        before = self._read("lines").join(changed, "order_id", "left_semi").select(MONTH) if lines_exist else None
-
+        tables = self._tables()
+        tables.write(schemas.RAW_ORDERS, _order_month(frames[schemas.RAW_ORDERS]), replaces=None)
+        order_months = tables.read(schemas.RAW_ORDERS).groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
         for name, frame in frames.items():
-            if name == schemas.RAW_ORDERS:
-                self.orders.upsert(frame, check_keys=not orders_unique)
-            else:
-                self.warehouse.write(RAW, name, frame, mode="append", segment=f"batch-{batch_id}")
-
-        staged = self.staged()
-        after = _semi(staged.orders, changed).select(purchase_month(F.col("order_purchase_timestamp")).alias(MONTH))
-        touched = after if before is None else after.unionByName(before)
-        months = [r[0] for r in touched.distinct().collect()]
-
-        restricted = Staged(
-            orders=_semi(staged.orders, changed),
-            items=_semi(staged.items, changed),
-            payments=_semi(staged.payments, changed),
-            reviews=_semi(staged.reviews, changed),
-            customers=staged.customers,
-            products=staged.products,
-            sellers=staged.sellers,
-            categories=staged.categories,
-        )
-        fresh = with_purchase_month(enrich.order_lines(restricted))
-        if lines_exist:
-            kept = self._read("lines").where(_in_months(months)).join(changed, "order_id", "left_anti")
-            month_lines = kept.select(*fresh.columns).unionByName(fresh)
+            if name in DETAILS:
+                tables.write(name, _placed(frame, order_months, F.lit(UNPLACED)), replaces=None)
+            elif name != schemas.RAW_ORDERS:
+                tables.write(name, frame.withColumn(MONTH, F.lit(NO_MONTH)), replaces=None)
+        self._write_models(tables, _lines(_Rows(tables)), None)
+        tables.batches.clear()
+        tables.commit()
+
+    @staticmethod
+    def _add_lookup(tables: MonthTables, name: str, frame: DataFrame, key: str) -> None:
+        """New keys are added as they are; the table is rewritten only when
+        the batch restates a stored key, or to merge many small writes."""
+        require_unique(frame, [key])
+        stored = tables.read(name)
+        rows = frame.withColumn(MONTH, F.lit(NO_MONTH)).select(*stored.columns)
+        restated = not stored.join(frame.select(key), key, "left_semi").isEmpty()
+        if restated or tables.crowded(name):
+            kept = stored.join(frame.select(key), key, "left_anti").select(*stored.columns)
+            tables.write(name, kept.unionByName(rows), replaces=None)
         else:
-            month_lines = fresh
-        self._write(month_lines.checkpoint(), months)
-        return months
+            tables.write(name, rows)
+
+    @staticmethod
+    def _add_details(tables: MonthTables, name: str, frame: DataFrame | None, order_months: DataFrame,
+                     rewritten: set[str]) -> None:
+        """Add a batch's rows to the months of their orders. Stored rows of
+        the months in ``rewritten`` are written again, each to the month that
+        its order has now."""
+        if frame is not None:
+            rewritten = rewritten | tables.crowded(name)
+        stored = tables.read(name, rewritten)
+        rows = _placed(stored, order_months, F.col(MONTH)) if rewritten else None
+        if frame is not None:
+            added = _placed(frame, order_months, F.lit(UNPLACED)).select(*stored.columns)
+            rows = added if rows is None else rows.unionByName(added)
+        if rows is not None:
+            tables.write(name, rows, replaces=rewritten)
+
+    def apply_batch(self, batch_id: str | None, frames: Mapping[str, DataFrame], orders_unique: bool = False) -> list:
+        """Apply one batch of raw rows and rebuild the months it touches.
+        Orders, customers, products and sellers replace stored rows with their
+        id; items, payments and reviews are added. A batch id that has been
+        applied before changes nothing, even after later batches. ``None``
+        skips that check and is for batches that add no items, payments or
+        reviews, which may be repeated safely.
+
+        Returns the first days of the months rebuilt (None for orders without
+        a purchase time). ``orders_unique`` skips the repeated-key check on
+        the batch's orders when the caller already keeps one row per order."""
+        unknown = set(frames) - set(ORDER_KEYED) - set(LOOKUP_KEYS)
+        if unknown:
+            raise ValueError(f"batches cannot carry {sorted(unknown)}")
+        if batch_id is None and set(frames) & set(DETAILS):
+            raise ValueError("a batch with items, payments or reviews needs an id")
+        tables = self._tables()
+        if batch_id is not None and batch_id in tables.batches:
+            return []
+
+        named = [f.select(F.col("order_id").cast("string")) for name, f in frames.items() if name in ORDER_KEYED]
+        for name, key in LOOKUP_KEYS.items():
+            if name in frames:
+                users = schemas.RAW_ORDERS if name == schemas.RAW_CUSTOMERS else schemas.RAW_ITEMS
+                named.append(tables.read(users).join(frames[name].select(key), key, "left_semi").select("order_id"))
+                self._add_lookup(tables, name, frames[name], key)
+        changed = reduce(DataFrame.unionByName, named).distinct().checkpoint()
+
+        before = tables.read(schemas.RAW_ORDERS).join(changed, "order_id", "left_semi").select("order_id", MONTH)
+        before = before.checkpoint()
+        months = {r[0] for r in before.select(MONTH).distinct().collect()}
+        after, left = before, set()
+        if schemas.RAW_ORDERS in frames:
+            orders = _order_month(frames[schemas.RAW_ORDERS])
+            if not orders_unique:
+                require_unique(orders, ["order_id"])
+            incoming = orders.select("order_id", MONTH)
+            moved = before.join(incoming.withColumnRenamed(MONTH, "_to"), "order_id").where(F.col(MONTH) != F.col("_to"))
+            left = {r[0] for r in moved.select(MONTH).distinct().collect()}
+            after = before.join(incoming, "order_id", "left_anti").unionByName(incoming)
+            months |= set(tables.upsert(schemas.RAW_ORDERS, orders, ["order_id"], former=months))
+        order_months = after.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
+        for name in DETAILS:
+            if name in frames or left:
+                self._add_details(tables, name, frames.get(name), order_months, left)
+
+        fresh = _lines(_Rows(tables, changed, months | {UNPLACED}))
+        stored = tables.read("order_lines", months)
+        kept = stored.join(changed, "order_id", "left_anti").select(*stored.columns)
+        self._write_models(tables, kept.unionByName(fresh.select(*stored.columns)), months)
+        tables.commit(batch_id)
+        return [None if m == NO_MONTH else date.fromisoformat(f"{m}-01") for m in sorted(months)]

@@ -1,116 +1,167 @@
-"""A raw table partitioned by month and upserted by key.
-
-Upserting into a plain table rewrites all of it for every batch. Here rows
-are stored by a month taken from one of their own text timestamps
-(``YYYY-MM``, no parsing, so odd values cannot fail the load), and an
-upsert rewrites only the months that hold a batch key before or after the
-batch. Finding the months a key used to be in needs only the key and
-partition columns, so the rest of the table is neither read nor written
-(and when a key's month can never change, not even that is read).
-New data mostly lands in recent months, so a stream of new orders touches
-one or two months per micro-batch whatever the table's size.
+"""Tables stored by month and changed all at once.
+
+Upserting into a plain table rewrites all of it for every batch. Here rows are
+stored by a month, so a batch rewrites only the months it touches, whatever the
+table's size. Nothing is overwritten in place: new contents go to new folders,
+and one small commit file, put in place by an atomic rename, says which folders
+make up every table. A job stopped at any point therefore leaves the last
+committed state of all tables, and readers never see half a batch. Replaced
+folders stay on disk.
+
+    <root>/data/<table>/<write>/in_month=2021-01/part-*.parquet
+    <root>/commits/000000000007.json
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.sources.fs import HadoopFS
 
-PART = "load_month"
+MONTH = "load_month"
+NO_MONTH = "none"
+_FOLDER = "in_month"
+
+
+def month_of(timestamp: Column) -> Column:
+    """``YYYY-MM`` from the start of a timestamp or its text. No parsing, so an
+    odd value cannot fail a load; rows without a value share ``NO_MONTH``."""
+    text = F.substring(timestamp.cast("string"), 1, 7)
+    return F.when(F.length(text) > 0, text).otherwise(F.lit(NO_MONTH))
+
+
+def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
+    most = batch.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if most is not None and most > 1:
+        raise ValueError(f"upsert batch repeats a key of {list(keys)}")
+
+
+class MonthTables:
+    """The tables below ``root`` as last committed, plus what this object has
+    written since. Others see its writes, all together, after ``commit``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fs = HadoopFS(spark)
+        numbers = [int(name[:-5]) for name, _ in self.fs.list_dir(f"{self.root}/commits") if name.endswith(".json")]
+        self.number = max(numbers, default=0)
+        saved = json.loads(self.fs.read_text(self._commit_file(self.number))) if numbers else {}
+        self.tables: dict[str, dict] = saved.get("tables", {})
+        self.batches: list[str] = saved.get("batches", [])
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/commits/{number:012d}.json"
+
+    def months(self, name: str) -> list[str]:
+        return list(self.tables[name]["months"])
+
+    def crowded(self, name: str, most_folders: int = 16) -> set[str]:
+        """Months made up of so many small writes that they are worth merging."""
+        return {month for month, folders in self.tables[name]["months"].items() if len(folders) >= most_folders}
+
+    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
+        """Rows of ``months`` (default all) with their ``MONTH``. Only the
+        folders of those months are listed and read."""
+        table = self.tables[name]
+        schema = T.StructType.fromJson(table["schema"])
+        folders = [
+            f"{self.root}/data/{folder}"
+            for month, written in table["months"].items()
+            if months is None or month in months
+            for folder in written
+        ]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def write(self, name: str, rows: DataFrame, replaces: Collection[str] | None = ()) -> None:
+        """Add ``rows``, each to its ``MONTH``, after dropping all earlier rows
+        of the months in ``replaces`` (None: of the whole table). The rebalance
+        gathers a month into few files and splits one that is too large for a
+        task."""
+        target = f"{name}/{uuid.uuid4().hex}"
+        laid_out = rows.withColumn(_FOLDER, F.col(MONTH)).hint("rebalance", _FOLDER)
+        laid_out.write.partitionBy(_FOLDER).parquet(f"{self.root}/data/{target}")
+        months: dict[str, list[str]] = {}
+        if replaces is not None and name in self.tables:
+            months = {m: list(f) for m, f in self.tables[name]["months"].items() if m not in replaces}
+        for entry, is_folder in self.fs.list_dir(f"{self.root}/data/{target}"):
+            if is_folder and entry.startswith(f"{_FOLDER}="):
+                months.setdefault(unquote(entry.partition("=")[2]), []).append(f"{target}/{entry}")
+        self.tables[name] = {"schema": json.loads(rows.schema.json()), "months": months}
+
+    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], former: Collection[str] | None = None) -> list[str]:
+        """Replace the rows whose key is in ``batch`` (which has a ``MONTH``)
+        and add the rest. ``former`` names the months that hold these keys
+        now, where the caller knows; otherwise the stored keys are scanned.
+        Returns the months rewritten."""
+        if name not in self.tables:
+            self.write(name, batch)
+            return self.months(name)
+        wanted = batch.select(*keys)
+        touched = batch.select(MONTH)
+        if former is None:
+            touched = touched.unionByName(self.read(name).join(wanted, list(keys), "left_semi").select(MONTH))
+        months = sorted({r[0] for r in touched.distinct().collect()} | set(former or ()))
+        stored = self.read(name, months)
+        kept = stored.join(wanted, list(keys), "left_anti").select(*stored.columns)
+        self.write(name, kept.unionByName(batch.select(*stored.columns)), replaces=months)
+        return months
+
+    def commit(self, batch_id: str | None = None) -> None:
+        """Make everything written so far the current state. Fails, changing
+        nothing, if another job has committed since this object was made."""
+        if batch_id is not None:
+            self.batches.append(batch_id)
+        pending = f"{self.root}/commits/{uuid.uuid4().hex}.pending"
+        self.fs.write_text(pending, json.dumps({"tables": self.tables, "batches": self.batches}))
+        self.fs.rename(pending, self._commit_file(self.number + 1))
+        self.number += 1
 
 
 class MonthPartitionedTable:
-    """``stable_months`` declares that a key's month never changes (an
-    order's purchase time is fixed once placed); upserts then rewrite the
-    batch's own months without scanning stored keys at all."""
+    """One table upserted by key. ``stable_months`` declares that a key's
+    month never changes (an order's purchase time is fixed once placed);
+    upserts then rewrite the batch's own months without scanning stored
+    keys."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], month_source: str,
                  stable_months: bool = False):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self.keys = list(keys)
         self.month_source = month_source
         self.stable_months = stable_months
-        self.fs = HadoopFS(spark)
-        self._schema_file = f"{self.path}/_schema.json"
 
-    def _month(self) -> F.Column:
-        return F.substring(F.col(self.month_source), 1, 7)
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, month_of(F.col(self.month_source)))
 
     def exists(self) -> bool:
-        return self.fs.exists(self._schema_file)
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.fs.read_text(self._schema_file)))
-
-    def _read_stored(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return "rows" in MonthTables(self.spark, self.path).tables
 
     def read(self) -> DataFrame:
-        """The table's rows, without the partition column."""
-        return self._read_stored().drop(PART)
-
-    def _in_months(self, months: Sequence) -> F.Column:
-        values = [m for m in months if m is not None]
-        cond = F.col(PART).isin(values) if values else F.lit(False)
-        if any(m is None for m in months):
-            cond = cond | F.col(PART).isNull()
-        return cond
-
-    def _write(self, rows: DataFrame, dynamic: bool) -> None:
-        mode = "dynamic" if dynamic else "static"
-        (
-            rows.hint("rebalance", PART)
-            .write.partitionBy(PART)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", mode)
-            .parquet(self.path)
-        )
-
-    def _empty_month(self, month) -> None:
-        value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
-        fields = [f for f in self._stored_schema().fields if f.name != PART]
-        self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(
-            f"{self.path}/{PART}={value}"
-        )
+        return MonthTables(self.spark, self.path).read("rows").drop(MONTH)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        incoming = rows.withColumn(PART, self._month())
-        self._write(incoming, dynamic=False)
-        self.fs.write_text(self._schema_file, incoming.schema.json())
+        tables = MonthTables(self.spark, self.path)
+        tables.write("rows", self._with_month(rows), replaces=None)
+        tables.commit()
 
-    def upsert(self, batch: DataFrame, check_keys: bool = True) -> list:
+    def upsert(self, batch: DataFrame, check_keys: bool = True) -> list[str]:
         """Replace rows whose key is in ``batch`` by the batch rows and add
         the rest. A batch holding a key twice is rejected before anything is
         written (skip the check with ``check_keys`` when the caller already
         keeps one row per key). Returns the months rewritten."""
         if check_keys:
-            most = batch.groupBy(*self.keys).count().agg(F.max("count")).first()[0]
-            if most is not None and most > 1:
-                raise ValueError(f"upsert batch repeats a key of {self.keys}")
-        incoming = batch.withColumn(PART, self._month())
-        if not self.exists():
-            self.replace(batch)
-            return [r[0] for r in incoming.select(PART).distinct().collect()]
-        stored = self._read_stored()
-        keys = incoming.select(*self.keys)
-        touched = incoming.select(PART)
-        if not self.stable_months:
-            touched = touched.unionByName(
-                stored.select(*self.keys, PART).join(keys, self.keys, "left_semi").select(PART)
-            )
-        months = [r[0] for r in touched.distinct().collect()]
-        kept = stored.where(self._in_months(months)).join(keys, self.keys, "left_anti")
-        rows = kept.unionByName(incoming.select(*stored.columns)).checkpoint()
-        self._write(rows, dynamic=True)
-        present = {r[0] for r in rows.select(PART).distinct().collect()}
-        for month in set(months) - present:
-            self._empty_month(month)
+            require_unique(batch, self.keys)
+        tables = MonthTables(self.spark, self.path)
+        months = tables.upsert("rows", self._with_month(batch), self.keys, () if self.stable_months else None)
+        tables.commit()
         return months

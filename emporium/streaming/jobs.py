@@ -6,12 +6,11 @@ sinks rather than from hoping a batch never repeats:
 
 * appends go to Spark's file sink, whose commit log makes each micro-batch
   visible exactly once;
-* upserts replace rows by key in a month-partitioned table, so replaying a
-  micro-batch after a crash gives the same table and a batch rewrites only
-  the months its keys live in;
-* the streaming daily mart applies each micro-batch as a named batch of the
-  month-partitioned models (appends named after the batch id, months
-  rebuilt from stored data), so a replay changes nothing.
+* upserts replace rows by key in a table stored by month and show each
+  micro-batch by one commit, so a stop never leaves half of it and replaying
+  it gives the same table; only the months its keys live in are rewritten;
+* the streaming daily mart applies each micro-batch to the monthly models in
+  the same way.
 
 ``run`` drives a stream with ``availableNow``: it processes everything that
 has arrived, in bounded micro-batches, and stops; scheduling it again picks
@@ -23,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,6 +31,7 @@ from emporium import schemas
 from emporium.plans.incremental import MonthlyModels
 from emporium.sources.exports import NULL_TOKENS
 from emporium.sources.monthly import MonthPartitionedTable
+from emporium.sources.warehouse import Warehouse
 
 
 def run(writer: DataStreamWriter, checkpoint: str, continuous: bool = False, interval: str = "1 minute"):
@@ -45,23 +45,27 @@ def run(writer: DataStreamWriter, checkpoint: str, continuous: bool = False, int
     return query
 
 
+# Where a streamed row stood in its input: later files, then later rows, count
+# as newer.
+ARRIVAL = "_arrival"
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """New Parquet files landing in ``folder``, oldest first."""
+    """New Parquet files landing in ``folder``, oldest first, with the
+    ``ARRIVAL`` of each row."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return reader.parquet(folder).select("*", place.alias(ARRIVAL))
 
 
 def latest_per_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: the one arriving last within the micro-batch. An
-    aggregate (``max_by``), so a hot key is reduced map-side."""
-    cols = [c for c in batch.columns]
-    ranked = batch.withColumn("_arrival", F.monotonically_increasing_id())
-    latest = ranked.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_arrival")).alias("_row")
-    )
-    return latest.select("_row.*")
+    """One row per key: the one with the greatest ``ARRIVAL``, which is left
+    out of the result. An aggregate (``max_by``), so a hot key is reduced
+    map-side."""
+    row = F.struct(*[F.col(c) for c in batch.columns if c != ARRIVAL])
+    return batch.groupBy(*keys).agg(F.max_by(row, F.col(ARRIVAL)).alias("_row")).select("_row.*")
 
 
 def upsert_stream(
@@ -71,8 +75,8 @@ def upsert_stream(
     continuous: bool = False,
     interval: str = "1 minute",
 ):
-    """Upsert each micro-batch of ``source`` into ``table`` by its keys;
-    within a micro-batch the later row for a key wins. Only the months the
+    """Upsert each micro-batch of ``source`` (rows with their ``ARRIVAL``)
+    into ``table`` by its keys; the row that arrived last for a key wins. Only the months the
     batch's keys live in are rewritten, and replaying a micro-batch after a
     crash gives the same table."""
 
@@ -88,7 +92,8 @@ def append_stream(source: DataFrame, target: str, checkpoint: str, continuous: b
     at ``target``. The file sink's commit log makes every input row land
     exactly once across stops and restarts; read ``target`` with
     ``spark.read.parquet`` to see only committed batches."""
-    return run(source.writeStream.format("parquet").option("path", target), checkpoint, continuous, interval)
+    rows = source.drop(ARRIVAL)
+    return run(rows.writeStream.format("parquet").option("path", target), checkpoint, continuous, interval)
 
 
 # Watched export folders
@@ -102,10 +107,11 @@ def _export_schema(table: str) -> T.StructType:
 def export_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """CSV exports of ``table`` landing in ``folder`` (files named
     ``<table>*.csv``), parsed with the export conventions into text columns;
-    null tokens read as null."""
+    null tokens read as null. A file whose header has other names, or the same
+    names in another order, stops the stream."""
     reader = (
         spark.readStream.schema(_export_schema(table))
-        .options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST")
+        .options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST", enforceSchema=False)
         .option("pathGlobFilter", f"{table}*.csv")
     )
     if files_per_batch:
@@ -124,6 +130,7 @@ def watch_exports(
     checkpoint_root: str,
     tables: Sequence[str],
     continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> dict[str, str]:
     """Load each export file landing in ``folder`` into the raw table its
     name starts with, exactly once; files seen by an earlier run are
@@ -132,7 +139,7 @@ def watch_exports(
     for table in tables:
         target = f"{target_root.rstrip('/')}/{table}"
         append_stream(
-            export_stream(spark, folder, table, files_per_batch=1),
+            export_stream(spark, folder, table, files_per_batch),
             target,
             f"{checkpoint_root.rstrip('/')}/{table}",
             continuous,
@@ -158,9 +165,6 @@ def table_row_counts(spark: SparkSession, targets: Mapping[str, str]) -> DataFra
 # The streaming daily mart
 
 
-LATE_SCHEMA = "batch_id bigint, rows bigint, late_rows bigint, max_purchase string"
-
-
 def stream_daily_sales(
     spark: SparkSession,
     orders: DataFrame,
@@ -175,37 +179,48 @@ def stream_daily_sales(
 
     Each micro-batch upserts its orders and rebuilds the purchase months they
     touch, so a row arriving weeks late updates its own date instead of being
-    dropped. Rows older than the newest purchase time seen in earlier batches
-    are counted as late in a small progress table (one row per batch id).
+    dropped. Rows older than the newest purchase time of earlier files are
+    counted as late (``late_row_counts``).
     """
-    progress = models.warehouse
-    if not models.orders.exists():
+    progress = _progress(models)
+    if not models.exists():
         frames = dict(static_tables())
-        frames[schemas.RAW_ORDERS] = spark.createDataFrame([], orders.schema)
+        frames[schemas.RAW_ORDERS] = spark.createDataFrame([], orders.drop(ARRIVAL).schema)
         models.full_build(frames)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        segment = f"batch-{batch_id}"
-        if progress.segment_exists("progress", "late_rows", segment):
+        newest = None
+        if progress.exists("progress", "late_rows"):
             seen = progress.read("progress", "late_rows").where(F.col("batch_id") < batch_id)
-        elif progress.exists("progress", "late_rows"):
-            seen = progress.read("progress", "late_rows")
-        else:
-            seen = None
-        newest = seen.agg(F.max("max_purchase")).first()[0] if seen is not None else None
-        latest = latest_per_key(batch, ["order_id"]).cache()
-        stats = latest.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("order_purchase_timestamp") < F.lit(newest)).alias("late_rows")
-            if newest
-            else F.lit(0).cast("long").alias("late_rows"),
-            F.max("order_purchase_timestamp").alias("max_purchase"),
-        ).first()
-        models.apply_batch(segment, {schemas.RAW_ORDERS: latest}, orders_unique=True)
-        row = [(batch_id, stats["rows"], stats["late_rows"], stats["max_purchase"])]
-        progress.write(
-            "progress", "late_rows", spark.createDataFrame(row, LATE_SCHEMA), mode="append", segment=segment
-        )
-        latest.unpersist()
+            newest = seen.agg(F.max("max_purchase")).first()[0]
+        row = count_late_rows(batch, newest).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+        models.apply_batch(None, {schemas.RAW_ORDERS: latest_per_key(batch, ["order_id"])}, orders_unique=True)
+        progress.write("progress", "late_rows", row, mode="append", segment=f"batch-{batch_id}")
 
     return run(orders.writeStream.foreachBatch(apply), checkpoint, continuous)
+
+
+def _progress(models: MonthlyModels) -> Warehouse:
+    return Warehouse(models.spark, f"{models.root}/progress")
+
+
+def late_row_counts(models: MonthlyModels) -> DataFrame:
+    """(batch_id, rows, late_rows, max_purchase) of each micro-batch applied."""
+    return _progress(models).read("progress", "late_rows")
+
+
+def count_late_rows(batch: DataFrame, newest: str | None) -> DataFrame:
+    """One row: the rows of a micro-batch, how many were bought before the
+    newest purchase of earlier files or before ``newest``, and the newest
+    purchase. The running maximum is taken over one row per file."""
+    file = F.struct(f"{ARRIVAL}.file_modification_time", f"{ARRIVAL}.file_path").alias("file")
+    rows = batch.select(file, F.col("order_purchase_timestamp").alias("bought"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.max("bought").alias("last")).select(
+        "file", F.greatest(F.max("last").over(earlier), F.lit(newest).cast("string")).alias("newest_before")
+    )
+    return rows.join(files, "file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("bought") < F.col("newest_before")).alias("late_rows"),
+        F.max("bought").alias("max_purchase"),
+    )

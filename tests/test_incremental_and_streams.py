@@ -4,13 +4,19 @@ once across stops and restarts."""
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from emporium import schemas
+from emporium.operators import enrich, marts
+from emporium.operators.staging import Staged
 from emporium.plans import queries
 from emporium.plans.incremental import MonthlyModels
-from emporium.sources.monthly import MonthPartitionedTable
+from emporium.sources.fs import HadoopFS
+from emporium.sources.monthly import MonthPartitionedTable, MonthTables
+from emporium.sources.tables import DataFrames
 from emporium.streaming import jobs as streams
+from tests.golden import raw_columns, raw_frames
 
 
 def _same(a, b):
@@ -107,11 +113,60 @@ def test_month_table_upsert_rewrites_only_touched_months(spark, scratch):
 
 
 def test_latest_per_key_within_batch(spark):
-    batch = spark.createDataFrame([("o1", "first"), ("o2", "x"), ("o1", "second")], "order_id string, status string")
-    got = dict(tuple(r) for r in streams.latest_per_key(batch.coalesce(1), ["order_id"]).collect())
+    batch = spark.createDataFrame(
+        [("o1", "second", 2), ("o2", "x", 3), ("o1", "first", 1)], f"order_id string, status string, {streams.ARRIVAL} int"
+    )
+    got = dict(tuple(r) for r in streams.latest_per_key(batch, ["order_id"]).collect())
     assert got == {"o1": "second", "o2": "x"}
 
 
+ORDER_ROW = "order_id string, order_purchase_timestamp string, status string"
+
+
+def _land_file(spark, folder, name, rows, minute):
+    """One Parquet file of ``rows``, landed ``minute`` minutes after a fixed time."""
+    fs = HadoopFS(spark)
+    spark.createDataFrame(rows, ORDER_ROW).coalesce(1).write.parquet(f"{folder}/parts/{name}")
+    part = next(f.path for f in fs.list_files(f"{folder}/parts/{name}") if f.path.endswith(".parquet"))
+    fs.rename(part, f"{folder}/in/{name}.parquet")
+    fs.set_modified(f"{folder}/in/{name}.parquet", 1_600_000_000_000 + minute * 60_000)
+
+
+def test_later_file_wins_within_one_micro_batch(spark, scratch):
+    # The earlier file is the larger one and sorts last by name.
+    early = [(f"o{i}", "2021-01-05 10:00:00", "old") for i in range(500)]
+    _land_file(spark, scratch, "z", early, 0)
+    _land_file(spark, scratch, "a", [("o7", "2021-01-05 10:00:00", "new"), ("o7", "2021-01-05 10:00:00", "newest")], 1)
+    table = MonthPartitionedTable(spark, f"{scratch}/orders", ["order_id"], "order_purchase_timestamp")
+    source = streams.parquet_stream(spark, f"{scratch}/in", spark.createDataFrame([], ORDER_ROW).schema)
+    streams.upsert_stream(source, table, f"{scratch}/cp")
+    assert table.read().count() == 500
+    assert [r.order_id for r in table.read().where("status <> 'old'").collect()] == ["o7"]
+    assert table.read().where("order_id = 'o7'").first().status == "newest"
+
+
+def test_late_rows_are_counted_against_earlier_files_and_batches(spark):
+    def row(file, bought):
+        return ((file, f"f{file}", 0), bought)
+
+    schema = (
+        f"{streams.ARRIVAL} struct<file_modification_time: int, file_path: string, row_index: int>,"
+        " order_purchase_timestamp string"
+    )
+    batch = spark.createDataFrame([row(1, "2021-03-05"), row(1, "2021-03-01"), row(2, "2021-03-04"), row(2, None)], schema)
+    assert tuple(streams.count_late_rows(batch, None).first()) == (4, 1, "2021-03-05")
+    assert tuple(streams.count_late_rows(batch, "2021-03-02").first()) == (4, 2, "2021-03-05")
+
+
+def test_export_with_reordered_columns_stops_the_watch(spark, scratch):
+    fs = HadoopFS(spark)
+    header = ["seller_state", "seller_zip_code_prefix", "seller_city", "seller_id"]
+    fs.write_text(f"{scratch}/in/sellers-1.csv", ",".join(header) + "\nSP,01000,sao paulo,s1\n")
+    with pytest.raises(StreamingQueryException):
+        streams.watch_exports(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/cp", [schemas.RAW_SELLERS])
+    assert not [f for f in fs.list_files(f"{scratch}/raw") if f.path.endswith(".parquet")]
+
+
 def test_stable_months_skip_the_key_scan(spark, scratch):
     table = MonthPartitionedTable(spark, f"{scratch}/t", ["order_id"], "ts", stable_months=True)
     table.upsert(spark.createDataFrame([("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "b")],
@@ -137,11 +192,6 @@ def test_continuous_append_stream(spark, scratch, small):
 
 
 def test_batch_that_empties_a_month(spark, scratch):
-    from emporium.operators import enrich, marts
-    from emporium.operators.staging import Staged
-    from emporium.sources.tables import DataFrames
-    from tests.golden import raw_frames
-
     first = raw_frames(spark)
     models = MonthlyModels(spark, scratch)
     models.full_build(first)
@@ -157,3 +207,127 @@ def test_batch_that_empties_a_month(spark, scratch):
     assert _same(models.order_lines(), enrich.order_lines(expected))
     assert _same(models.daily_sales(), marts.daily_sales(enrich.order_lines(expected)))
     assert all(r.order_date.month == 2 for r in models.daily_sales().collect())
+
+
+def _rows(spark, table, *rows):
+    """All-text rows of a raw table; columns not given are null."""
+    columns = raw_columns(table)
+    return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], ", ".join(f"`{c}` string" for c in columns))
+
+
+def _batches(spark):
+    """A batch that moves an order to another month, brings a new order with
+    its customer, product and seller, and the late customer of an old order;
+    and a later batch that changes the same orders."""
+    first = {
+        schemas.RAW_ORDERS: _rows(
+            spark, schemas.RAW_ORDERS,
+            {"order_id": "o1", "customer_id": "c1", "order_purchase_timestamp": "2018-02-03 10:00:00"},
+            {"order_id": "o9", "customer_id": "c10", "order_purchase_timestamp": "2018-03-01 10:00:00"},
+        ),
+        schemas.RAW_ITEMS: _rows(
+            spark, schemas.RAW_ITEMS,
+            {"order_id": "o9", "order_item_id": "2", "product_id": "p10", "seller_id": "s10", "price": "3.00", "freight_value": "1.00"},
+        ),
+        schemas.RAW_CUSTOMERS: _rows(
+            spark, schemas.RAW_CUSTOMERS,
+            {"customer_id": "c10", "customer_state": "BA"}, {"customer_id": "c9", "customer_state": "CE"},
+        ),
+        schemas.RAW_PRODUCTS: _rows(spark, schemas.RAW_PRODUCTS, {"product_id": "p10", "product_category_name": "livros"}),
+        schemas.RAW_SELLERS: _rows(spark, schemas.RAW_SELLERS, {"seller_id": "s10", "seller_state": "BA"}),
+    }
+    second = {
+        schemas.RAW_ORDERS: _rows(
+            spark, schemas.RAW_ORDERS,
+            {"order_id": "o1", "customer_id": "c2", "order_purchase_timestamp": "2018-04-03 10:00:00"},
+        ),
+        schemas.RAW_REVIEWS: _rows(spark, schemas.RAW_REVIEWS, {"review_id": "r9", "order_id": "o2", "review_score": "5"}),
+    }
+    return first, second
+
+
+KEYS = {schemas.RAW_ORDERS: "order_id", schemas.RAW_CUSTOMERS: "customer_id", schemas.RAW_PRODUCTS: "product_id",
+        schemas.RAW_SELLERS: "seller_id"}
+
+
+def _after(frames, *batches):
+    """The raw tables after ``batches``, as plain joins and unions."""
+    out = dict(frames)
+    for batch in batches:
+        for name, rows in batch.items():
+            kept = out[name].join(rows, KEYS[name], "left_anti") if name in KEYS else out[name]
+            out[name] = kept.select(*rows.columns).union(rows)
+    return enrich.order_lines(Staged.from_source(DataFrames(out)))
+
+
+def _assert_current(models, lines):
+    assert sorted(map(str, models.order_lines().collect())) == sorted(map(str, lines.collect()))
+    assert _same(models.daily_sales(), marts.daily_sales(lines))
+    assert _same(models.seller_performance(), marts.seller_performance(lines))
+    assert _same(models.state_sales(), marts.state_sales(lines))
+
+
+def test_batches_with_new_lookups_equal_a_full_rebuild(spark, scratch):
+    start = raw_frames(spark)
+    first, second = _batches(spark)
+    models = MonthlyModels(spark, scratch)
+    models.full_build(start)
+    models.apply_batch("b1", first)
+    _assert_current(models, _after(start, first))
+    models.apply_batch("b2", second)
+    _assert_current(models, _after(start, first, second))
+    assert models.apply_batch("b1", first) == []
+    _assert_current(models, _after(start, first, second))
+
+
+def test_batch_stopped_at_any_write_changes_nothing_and_can_rerun(spark, scratch, monkeypatch):
+    start = raw_frames(spark)
+    first, _ = _batches(spark)
+    models = MonthlyModels(spark, scratch)
+    models.full_build(start)
+    before = sorted(map(str, models.order_lines().collect()))
+    write, commit = MonthTables.write, MonthTables.commit
+    done = []
+
+    def counted(self, *args, **kwargs):
+        if len(done) == stop_after:
+            raise KeyboardInterrupt
+        write(self, *args, **kwargs)
+        done.append(args[0])
+
+    def stopped(self, batch_id=None):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(MonthTables, "write", counted)
+    monkeypatch.setattr(MonthTables, "commit", stopped)
+    for stop_after in (4, 8, 99):
+        done.clear()
+        with pytest.raises(KeyboardInterrupt):
+            models.apply_batch("b1", first)
+        assert sorted(map(str, models.order_lines().collect())) == before
+    assert len(done) > 10
+    monkeypatch.setattr(MonthTables, "write", write)
+    monkeypatch.setattr(MonthTables, "commit", commit)
+    models.apply_batch("b1", first)
+    _assert_current(models, _after(start, first))
+
+
+def test_batch_reads_only_touched_months_of_details(spark, scratch, monkeypatch):
+    start = raw_frames(spark)
+    old = {"order_id": "o0", "customer_id": "c1", "order_purchase_timestamp": "2017-05-01 00:00:00"}
+    start[schemas.RAW_ORDERS] = start[schemas.RAW_ORDERS].union(_rows(spark, schemas.RAW_ORDERS, old))
+    start[schemas.RAW_ITEMS] = start[schemas.RAW_ITEMS].union(_rows(spark, schemas.RAW_ITEMS, {"order_id": "o0", "price": "1"}))
+    models = MonthlyModels(spark, scratch)
+    models.full_build(start)
+    seen = []
+    read = MonthTables.read
+
+    def noted(self, name, months=None):
+        seen.append((name, months))
+        return read(self, name, months)
+
+    monkeypatch.setattr(MonthTables, "read", noted)
+    _, batch = _batches(spark)
+    models.apply_batch("b", batch)
+    details = [months for name, months in seen if name in (schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)]
+    assert details and all(months is not None and "2017-05" not in months for months in details)
