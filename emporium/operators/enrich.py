@@ -18,7 +18,7 @@ Join plan (chosen for scale, same rows as joining everything onto orders):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +63,11 @@ def delivery_days(orders: DataFrame) -> DataFrame:
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 
 
-_SMALL_LOOKUPS: dict[tuple, bool] = {}
+# Verdicts of the checks below, by check, plan and unchanged files.
+_LOOKUP_CHECKS: dict[tuple, bool] = {}
 
 
-def _lookup_key(lookup: DataFrame, max_rows: int) -> tuple | None:
+def _lookup_key(lookup: DataFrame, check: object) -> tuple | None:
     """The lookup's plan and the size and age of every file it reads; None
     when it reads no files (then it is always counted)."""
     files = lookup.inputFiles()
@@ -78,7 +79,27 @@ def _lookup_key(lookup: DataFrame, max_rows: int) -> tuple | None:
         infos = fs.list_files(path, recursive=False)
         stamps.append((path, tuple((i.size, i.modified) for i in infos)))
     plan = lookup._jdf.queryExecution().analyzed().semanticHash()
-    return (plan, max_rows, tuple(stamps))
+    return (plan, check, tuple(stamps))
+
+
+def _checked(lookup: DataFrame, check: object, run: Callable[[], bool]) -> bool:
+    """What ``run`` finds, remembered for the same plan over unchanged files."""
+    key = _lookup_key(lookup, check)
+    if key is None:
+        return run()
+    if key not in _LOOKUP_CHECKS:
+        _LOOKUP_CHECKS[key] = run()
+    return _LOOKUP_CHECKS[key]
+
+
+def repeats_a_key(lookup: DataFrame, key: str) -> bool:
+    """Whether a left join to ``lookup`` can multiply rows: some ``key``,
+    nulls aside, occurs twice."""
+    def run() -> bool:
+        repeated = lookup.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+        return not repeated.isEmpty()
+
+    return _checked(lookup, ("repeats", key), run)
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
@@ -86,36 +107,35 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_R
     ``max_rows`` rows (the check reads at most ``max_rows + 1`` rows);
     otherwise unchanged, and the planner picks a shuffle join. The verdict
     is remembered for the same plan over unchanged files."""
-    key = _lookup_key(lookup, max_rows)
-    small = _SMALL_LOOKUPS.get(key) if key else None
-    if small is None:
-        small = lookup.limit(max_rows + 1).count() <= max_rows
-        if key:
-            _SMALL_LOOKUPS[key] = small
+    small = _checked(lookup, max_rows, lambda: lookup.limit(max_rows + 1).count() <= max_rows)
     return F.broadcast(lookup) if small else lookup
 
 
 CUSTOMER_COLUMNS = ("customer_state", "customer_city")
 SELLER_COLUMNS = ("seller_state", "seller_city")
+CATEGORY_COLUMNS = ("product_category_name", "product_category_name_english")
 
 
-def enriched_items(staged: Staged, with_sellers: bool = True) -> DataFrame:
-    """Items with their product category, English category name and (unless
-    ``with_sellers`` is false) seller location. Each lookup joins the item
+def enriched_items(staged: Staged, with_sellers: bool = True, with_categories: bool = True) -> DataFrame:
+    """Items with their product category and English category name (unless
+    ``with_categories`` is false and no category has several translations)
+    and seller location (unless ``with_sellers`` is false). Each lookup joins the item
     rows directly, so every lookup is sized on its own. The translation
     table is keyed by a few dozen category names: shuffling item rows by
     that key would put a popular category in one task, so it is broadcast
     once a bounded count proves it small. Products and sellers grow with the
     data and are left to the planner and AQE. Unmatched lookups give nulls;
     a category with n translations gives n rows."""
-    categories = broadcast_if_small(
-        staged.categories.select("product_category_name", "product_category_name_english")
-    )
-    products = staged.products.select("product_id", "product_category_name")
     items = staged.items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
-    out = items.join(products, "product_id", "left").join(categories, "product_category_name", "left")
+    out = items
+    categories = staged.categories.select(*CATEGORY_COLUMNS)
+    if with_categories or repeats_a_key(categories, "product_category_name"):
+        products = staged.products.select("product_id", "product_category_name")
+        out = out.join(products, "product_id", "left").join(
+            broadcast_if_small(categories), "product_category_name", "left"
+        )
     if with_sellers:
         sellers = staged.sellers.select("seller_id", "seller_state", "seller_city")
         out = out.join(sellers, "seller_id", "left")
@@ -132,14 +152,16 @@ def order_lines(
     is false). Items of unknown orders are dropped. Payment totals and the
     review score repeat on every line of their order.
 
-    ``columns`` narrows the output to what a caller reads. Customers and
-    sellers are keyed by unique ids (declared, and checked by the quality
+    ``columns`` narrows the output to what a caller reads. Customers, products
+    and sellers are keyed by unique ids (declared, and checked by the quality
     gate), so their joins never change the number of lines and are left out
-    when none of their columns is wanted. Product and translation lookups
-    always run: a category with several translations multiplies lines."""
+    when none of their columns is wanted. A category with several translations
+    does multiply lines; the product and translation joins are left out only
+    once the translation table, a few dozen rows, is found to have none."""
     wanted = list(schemas.ORDER_LINE_COLUMNS if columns is None else columns)
     need_customers = any(c in wanted for c in CUSTOMER_COLUMNS)
     need_sellers = any(c in wanted for c in SELLER_COLUMNS)
+    need_categories = any(c in wanted for c in CATEGORY_COLUMNS)
     orders = with_delivery_days(staged.orders).select(
         "order_id",
         "customer_id",
@@ -152,8 +174,9 @@ def order_lines(
         customers = staged.customers.select("customer_id", *CUSTOMER_COLUMNS)
         orders = orders.join(customers, "customer_id", "left")
     how = "left" if keep_orders_without_items else "inner"
+    items = enriched_items(staged, with_sellers=need_sellers, with_categories=need_categories)
     lines = (
-        orders.join(enriched_items(staged, with_sellers=need_sellers), "order_id", how)
+        orders.join(items, "order_id", how)
         .join(order_payment_totals(staged.payments), "order_id", "left")
         .join(order_review_scores(staged.reviews), "order_id", "left")
     )

@@ -13,7 +13,7 @@ appended twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
@@ -65,13 +65,16 @@ def ingest_exports(
     keys: Mapping[str, Sequence[str]] | None = None,
     staged: bool = False,
     staging_dir: str | None = None,
-    expected: Sequence[str] = schemas.EXPECTED_EXPORTS,
+    expected: Sequence[str] | Mapping[str, str] = schemas.EXPECTED_EXPORTS,
     infer_types: bool = False,
-    multi_line: bool = True,
+    multi_line: bool | Collection[str] = True,
     parallelism: int = 8,
     load_id: str | None = None,
 ) -> LoadReport:
-    """Load each chosen export file into the raw table named after it.
+    """Load each chosen export into the raw table named after it, or the one
+    that ``expected`` maps its file name to. ``multi_line`` names the tables
+    whose quoted fields may hold line breaks (True: any may); the others are
+    each read by many tasks.
 
     Values are read as text (or typed by inference over the whole file when
     ``infer_types``); ``mode`` and per-table merge ``keys`` are as in
@@ -83,10 +86,9 @@ def ingest_exports(
         raise ValueError("a staged load needs a staging location")
 
     def load(name: str, path: str) -> tuple[str, int]:
-        if infer_types:
-            table = exports.read_export_typed(spark, path, multi_line)
-        else:
-            table = exports.read_export_csv(spark, path, multi_line)
+        breaks = multi_line if isinstance(multi_line, bool) else name in multi_line
+        read = exports.read_export_typed if infer_types else exports.read_export_csv
+        table = read(spark, path, breaks)
         result = warehouse.write(
             RAW, name, table, mode=mode, keys=(keys or {}).get(name), staged=staged, staging_dir=staging_dir, segment=load_id
         )
@@ -297,14 +299,19 @@ def refresh(
     on_step: StepHook = _noop,
     infer_types: bool = False,
     load_id: str | None = None,
+    expected: Sequence[str] | Mapping[str, str] = schemas.EXPECTED_EXPORTS,
+    multi_line: bool | Collection[str] = True,
 ) -> RefreshResult:
     """Load the exports (as text, or typed by whole-file inference with
     ``infer_types``), then build, check and publish the models. Raises
     QualityGateError (carrying the failed rules) when any of the sixteen
     checks fails; previously published tables then stay as they were. Give
-    each export a ``load_id`` to restart an append safely."""
+    each export a ``load_id`` to restart an append safely. ``expected`` and
+    ``multi_line`` are as in ``ingest_exports``."""
     run_id = uuid.uuid4().hex[:12]
-    load = ingest_exports(spark, export_folder, warehouse, mode, keys, staged, staging_dir, infer_types=infer_types, load_id=load_id)
+    load = ingest_exports(
+        spark, export_folder, warehouse, mode, keys, staged, staging_dir, expected, infer_types, multi_line, load_id=load_id
+    )
     on_step("load")
     build = build_models(spark, warehouse, run_id, on_step)
     if not build.ok:

@@ -6,16 +6,18 @@ quoted field, line breaks allowed inside quoted fields, and a fixed set of
 null tokens. Every value is read as text; typing is staging's job (or, on
 request, inferred from the whole file in one distributed pass).
 
-A multi-line CSV file cannot be split, so each file is parsed by one task;
-loads convert each export to Parquet once, and everything downstream reads
-the splittable Parquet.
+A CSV file whose quoted fields may hold line breaks cannot be split, so it is
+parsed by one task; say which exports are free of them (``multi_line=False``)
+and they are read by many. An export may also come as a folder of part files.
+Loads convert each export to Parquet once, and everything downstream reads the
+splittable Parquet.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
@@ -84,10 +86,11 @@ class SourceSelection:
 
 
 def select_source_files(
-    spark: SparkSession, folder: str, expected: Sequence[str] = schemas.EXPECTED_EXPORTS
+    spark: SparkSession, folder: str, expected: Sequence[str] | Mapping[str, str] = schemas.EXPECTED_EXPORTS
 ) -> SourceSelection:
-    """The expected exports (``<stem>.csv`` directly in ``folder``) that
-    exist, in list order; if none exists, every ``*.csv`` file at any depth
+    """The expected exports (``<stem>.csv`` directly in ``folder``, a file or a
+    folder of part files) that exist, in list order. A mapping gives the table
+    for each stem; otherwise the table is named after the file. If none exists, every ``*.csv`` file at any depth
     in sorted path order, a later file replacing an earlier one with the
     same table name. Fails when there is no CSV file at all."""
     fs = HadoopFS(spark)
@@ -96,8 +99,8 @@ def select_source_files(
     missing: list[str] = []
     for stem in expected:
         rel = f"{stem}.csv"
-        if fs.is_file(f"{root}/{rel}"):
-            chosen.append((table_name_for(rel), rel))
+        if fs.exists(f"{root}/{rel}"):
+            chosen.append((expected[stem] if isinstance(expected, Mapping) else table_name_for(rel), rel))
         else:
             missing.append(stem)
     if not chosen:
@@ -135,10 +138,17 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
 
 
 def _header_from_first_line(spark: SparkSession, path: str) -> list[str] | None:
-    """Header names parsed from the file's first line on the driver (a few
-    bytes of metadata, no Spark job); None when the first line is not a
-    complete header (e.g. a quoted name spanning lines)."""
-    line = HadoopFS(spark).read_first_line(path)
+    """Header names parsed from the first line of the file, or of a folder's
+    first part file, on the driver (a few bytes of metadata, no Spark job);
+    None when the first line is not a complete header (e.g. a quoted name
+    spanning lines)."""
+    fs = HadoopFS(spark)
+    if not fs.is_file(path):
+        parts = [f.path for f in fs.list_files(path, recursive=False) if f.size and f.path.endswith(".csv")]
+        if not parts:
+            return None
+        path = min(parts)
+    line = fs.read_first_line(path)
     if line is None or line.count('"') % 2:
         return None
     names = next(csv.reader(io.StringIO(line.removeprefix(_BYTE_ORDER_MARK))))
@@ -157,7 +167,9 @@ def _raw_export(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     if names is None or len(set(names)) != len(names):
         return reader.csv(path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return reader.schema(schema).option("enforceSchema", True).csv(path)
+    # Part files must all have the header of the first one.
+    one_file = HadoopFS(spark).is_file(path)
+    return reader.schema(schema).option("enforceSchema", one_file).csv(path)
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from emporium import schemas
 from emporium.operators import reports
 from emporium.plans import queries, queries_sql
 from tests.helpers import duckdb_rows
@@ -79,3 +80,24 @@ def test_delivery_quantiles_within_rank_bounds(spark, data_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             slack = max(1, 0.01 * n)
             assert ranks and min(abs(r - q * n) for r in ranks) <= slack + 1, (state, q)
+
+
+def test_marts_skip_the_product_join_unless_a_translation_repeats(spark):
+    from emporium.operators import enrich, marts
+    from emporium.operators.staging import Staged
+    from emporium.sources.tables import DataFrames
+    from tests.golden import RAW_ROWS, raw_frames
+
+    def lines(frames):
+        return enrich.order_lines(Staged.from_source(DataFrames(frames)), columns=marts.DAILY_SALES_INPUTS)
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    once = lines(raw_frames(spark))
+    assert "product_category_name" not in plan(once)
+    assert once.count() == 7
+    columns, rows = RAW_ROWS[schemas.RAW_CATEGORIES]
+    twice = lines(raw_frames(spark, {schemas.RAW_CATEGORIES: (columns, [*rows, ("livros", "reading")])}))
+    # Both lines of o1 with product p1 are books.
+    assert twice.count() == 9

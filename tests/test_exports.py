@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium import schemas
+from emporium.plans import refresh
 from emporium.sources import exports
+from emporium.sources.fs import HadoopFS
+from emporium.sources.warehouse import Warehouse
 
 
 def _write(path: str, text: str, encoding: str = "utf-8") -> None:
@@ -95,3 +99,30 @@ def test_glob_fallback_and_no_csv(spark, scratch):
     _write(f"{empty}/readme.txt", "nothing here")
     with pytest.raises(FileNotFoundError):
         exports.select_source_files(spark, empty)
+
+
+def test_exports_load_by_mapped_name_from_part_files(spark, scratch):
+    fs = HadoopFS(spark)
+    for part, rows in enumerate(("s1,SP\ns2,PR\n", "s3,RJ\n")):
+        fs.write_text(f"{scratch}/in/vendors 2021.csv/part-{part}.csv", "seller_id,seller_state\n" + rows)
+    lines = "".join(f"c{i},SP\n" for i in range(20_000))
+    fs.write_text(f"{scratch}/in/clients.csv", "customer_id,customer_state\n" + lines)
+    names = {"vendors 2021": schemas.RAW_SELLERS, "clients": schemas.RAW_CUSTOMERS, "absent": schemas.RAW_ORDERS}
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    report = refresh.ingest_exports(spark, f"{scratch}/in", warehouse, expected=names, multi_line=[schemas.RAW_SELLERS])
+    assert dict(report.rows) == {schemas.RAW_SELLERS: 3, schemas.RAW_CUSTOMERS: 20_000}
+    assert report.missing == ["absent"]
+    assert sorted(r.seller_state for r in warehouse.read("raw", schemas.RAW_SELLERS).collect()) == ["PR", "RJ", "SP"]
+
+
+def test_export_without_line_breaks_is_split_over_tasks(spark, scratch):
+    fs = HadoopFS(spark)
+    fs.write_text(f"{scratch}/clients.csv", "customer_id,customer_state\n" + "".join(f"c{i},SP\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        table = exports.read_export_csv(spark, f"{scratch}/clients.csv", multi_line=False)
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+        assert table.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
