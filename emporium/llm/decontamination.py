@@ -3,8 +3,10 @@
 Passages become TF-IDF vectors over hashed words. A randomised singular value
 decomposition, summed over the tasks that hold the benchmark, gives a latent
 space that spans its passages. Every stretch of every document is placed in
-that space and compared with all passages by cosine. What comes close is
-checked word by word: a long common subsequence, and the passage's answer, the
+that space and compared with all passages by cosine. A passage of common words
+hardly turns a stretch with rare ones towards it, so stretches that share three
+words in a row with a passage count as close too. What comes close is checked
+word by word: a long common subsequence, and the passage's answer, the
 rarest words that it turns on.
 """
 
@@ -22,13 +24,15 @@ from emporium.session import shared_root
 
 SLOTS = 1 << 16
 DIMENSIONS = 128
-#: Words in this share of the documents or more weigh nothing.
-COMMON = 0.1
+#: Words in more than this share of the documents weigh no less.
+MOST_SHARE = 0.9
 #: Longest passage in words; longer items are cut into equal passages.
 PASSAGE = 64
 #: Documents are read in windows of three segments, one segment apart.
 SEGMENT = 16
 LEAST_COSINE = 0.25
+#: So many words in a row make a stretch a candidate, whatever its cosine.
+SHINGLE = 3
 LEAST_COMMON = 0.6
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.5
@@ -54,7 +58,11 @@ def _summed(rows: DataFrame, sums_of, size: int) -> np.ndarray:
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each hashed word, over all documents."""
+    """Inverse document frequency of each hashed word, over all documents.
+
+    No word weighs nothing: a passage that stands in many documents makes all
+    its words common.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         seen = np.zeros(SLOTS + 1)
@@ -73,7 +81,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
     seen = _summed(docs.select("text"), count, SLOTS + 1)
     share = (seen[:-1] + 1) / (seen[-1] + 1)
-    return np.where((share < COMMON) | (seen[-1] < 20), -np.log(np.minimum(share, 0.9)), 0).astype(np.float32)
+    return -np.log(np.minimum(share, MOST_SHARE)).astype(np.float32)
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +114,13 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> tuple[np.ndarray,
     """Right singular vectors of the passages' TF-IDF matrix.
 
     Returns (place, basis): the row of the basis for each hashed word, -1 for
-    words that no passage has or that weigh nothing, and its rows.
+    words that no passage has, and its rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum((np.bincount(_slots(own), minlength=SLOTS) for batch in batches for own in _word_lists(batch)), np.zeros(SLOTS))
 
-    used = np.flatnonzero((_summed(passages, count, SLOTS) > 0) & (weights > 0))
+    used = np.flatnonzero(_summed(passages, count, SLOTS) > 0)
     place = np.full(SLOTS, -1, np.int32)
     place[used] = np.arange(len(used))
 
@@ -149,6 +157,14 @@ def common_subsequence(first: list[int], second: list[int]) -> int:
     return len(first) - row.bit_count()
 
 
+def _shingles(hashes: np.ndarray) -> np.ndarray:
+    """A hash of every ``SHINGLE`` words in a row."""
+    result = np.zeros(max(len(hashes) - SHINGLE + 1, 0), np.uint64)
+    for place in range(SHINGLE):
+        result = result * np.uint64(0x9E3779B97F4A7C15) + hashes[place : place + len(result)]
+    return result
+
+
 class PassageSearch:
     """Finds some passages in texts."""
 
@@ -166,6 +182,23 @@ class PassageSearch:
         self.images[:, (images**2).sum(1) < 1e-3] = 0
         self.lists = [own.tolist() for own in lists]
         self.answers = [sorted(set(own), key=lambda w: (-weights[w >> 48], w))[:ANSWER_WORDS] for own in self.lists]
+        shingles = [_shingles(own) for own in lists]
+        keys = np.concatenate([np.zeros(0, np.uint64), *shingles])
+        order = np.argsort(keys)
+        self.shingles = keys[order]
+        self.shingle_passage = np.repeat(np.arange(len(lists)), [len(own) for own in shingles])[order]
+        self.shingle_place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(own)) for own in shingles)])[order]
+        self.may_be = np.zeros(1 << 22, bool)
+        self.may_be[keys >> np.uint64(42)] = True
+
+    def _shared_shingles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in ``hashes``, passage, place in the passage) of shared shingles."""
+        own = _shingles(hashes)
+        at = np.flatnonzero(self.may_be[own >> np.uint64(42)])
+        low, high = (np.searchsorted(self.shingles, own[at], side) for side in ("left", "right"))
+        often = high - low
+        hit = np.repeat(low - np.cumsum(often) + often, often) + np.arange(often.sum())
+        return np.repeat(at, often), self.shingle_passage[hit], self.shingle_place[hit]
 
     def __call__(self, column: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """(row, item_id, cosine, common share) of each passage found."""
@@ -198,9 +231,16 @@ class PassageSearch:
                 window[same] += images[same + ahead]
                 size[same] += own_size[same + ahead]
             scale = 1 / np.sqrt(np.maximum(size, 1e-9))
+            # Where a passage would begin, given the words in a row that it shares.
+            at, passage, place = self._shared_shingles(hashes)
+            begin = np.maximum(at - place, part.first_word[row[at]])
+            shared = np.unique(np.stack([segment[begin], passage], 1), axis=0)
             for begin in range(0, len(window), 4096):
                 cosine = (window[begin : begin + 4096] @ self.images) * scale[begin : begin + 4096, None]
-                for near, passage in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+                close = cosine >= LEAST_COSINE
+                own = shared[np.searchsorted(shared[:, 0], begin) : np.searchsorted(shared[:, 0], begin + 4096)]
+                close[own[:, 0] - begin, own[:, 1]] = True
+                for near, passage in zip(*np.nonzero(close)):
                     at = begin + int(near)
                     text = int(of[at])
                     start = part.first_word[text] + (at - first_segment[text]) * SEGMENT
@@ -220,8 +260,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Reads text of ``docs``, item_id and text of ``benchmark``. Every document
     is read whole, and stays with all its columns; a column called matches is
     replaced. An item is listed once, with its best passage. Null and empty
-    texts match nothing, nor do items whose words are all common ones; without
-    benchmark items all lists are empty. Nothing of the documents is shuffled.
+    texts match nothing; without benchmark items all lists are empty. Nothing of the documents is shuffled.
     """
     shared_root(docs.sparkSession)
     spark = docs.sparkSession
