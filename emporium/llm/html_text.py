@@ -30,10 +30,15 @@ PATH_SLOTS, WORD_SLOTS = 192, 24
 WIDTH = PATH_SLOTS + WORD_SLOTS + 4
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/a-zA-Z][^>]*\Z",
     re.S | re.I,
 )
+#: Where elements end whose content is no text of the page. As in browsers, a
+#: drawing also ends where an element of the page begins.
+_HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("noscript", "template", "select")} | {
+    "svg": re.compile(r"</svg\s*>|(?=<(?:blockquote|body|center|dd|div|dl|dt|h[1-6]|hr|img|li|menu|nobr|ol|p|pre|span|strong|table|ul)[\s/>])", re.I)
+}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -68,7 +73,8 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             linked += len(text)
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    endless: set[str] = set()
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             add(page[at : token.start()])
         at = token.end()
@@ -80,6 +86,13 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
                 if stack[index][0] == name:
                     pop(index)
                     break
+        elif name in _HIDDEN:
+            # Without an end, only the tag is skipped.
+            if name not in endless and not (name == "svg" and token[4].endswith("/")):
+                if end := _HIDDEN[name].search(page, at):
+                    at = end.end()
+                else:
+                    endless.add(name)
         elif name == "br":
             parts.append(" ")
         elif name in _VOID:
