@@ -3,9 +3,13 @@
 Training counts every byte with the bytes before it, up to ``ORDER`` of them.
 A byte is coded in its longest known context; if it never followed there, the
 model escapes to the next shorter one, where the symbols already ruled out are
-excluded. Each new symbol of a context gives half a count to the escape. Contexts form a trie: what follows a long context also follows its
-shorter ones, so exclusions come down to one stored sum for each context and
-whole texts are scored with array look-ups.
+excluded. Each new symbol of a context gives half a count to the escape.
+Contexts form a trie: what follows a long context also follows its shorter ones,
+so exclusions come down to one stored sum for each context.
+
+All counts are kept, in a table that is dealt out by the last bytes of the
+context. A byte's probability depends on its gram alone, so each distinct gram
+of the texts is scored once, where its contexts are, and joined with the texts.
 
 Beside it stands a plain model of single words, as a baseline.
 """
@@ -21,16 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm import words
-from emporium.session import shared_root
+from emporium.session import new_run_folder, shared_root
 
 ORDER = 5
 END = 255  # never part of UTF-8
-#: Entries that an order of the trie keeps at most. Beyond, the least count that
-#: an entry needs goes up until they fit; a longer order never needs less.
-MOST_ENTRIES = 1 << 19
-LEAST_COUNTS = [round(2 ** (step / 2)) for step in range(100)]
-#: The same for words whose counts every task holds; rarer ones are joined.
+#: Orders up to this one have few entries, whatever the number of texts. Every
+#: task holds them; longer contexts are dealt out by their last bytes.
+SHORT = 2
+#: Grams that a task scores at once, unless one context has more.
+GRAMS_AT_ONCE = 1 << 20
+#: Most words, and most grams, that every task holds; rarer ones are joined.
 MOST_WORDS = 1 << 19
+MOST_GRAMS = 1 << 20
+#: Numbers of uses, of which the least that keeps to ``MOST_GRAMS`` is taken.
+LEAST_USES = [round(2 ** (step / 4)) for step in range(200)]
 #: Distinct items that a task counts before it merges them.
 MERGE = 4_000_000
 #: The end of a text, counted as a word.
@@ -58,7 +66,7 @@ def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     items, counts = (np.concatenate(x) for x in zip(*held))
     order = np.argsort(items)
     items = items[order]
-    first = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    first = np.flatnonzero(np.append(True, items[1:] != items[:-1])[: len(items)])
     return items[first], np.add.reduceat(counts[order], first)
 
 
@@ -178,24 +186,90 @@ class ByteModel:
         return result
 
 
-def train_byte_model(docs: DataFrame) -> ByteModel | None:
+def _suffixes(items: np.ndarray, counts: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """One table of (gram, count) for each order, from those of longer grams."""
+    return [_merged([(items & np.uint64(2 ** (8 * (order + 1)) - 1), counts)]) for order in orders]
+
+
+class TrainedGrams:
+    """All grams of the training texts: a Spark table (item, count)."""
+
+    def __init__(self, counts: DataFrame):
+        self.counts = counts
+        key = F.col("item").bitwiseAND(F.lit(2 ** (8 * (SHORT + 1)) - 1))
+        short = counts.groupBy(key.alias("item")).agg(F.sum("count").alias("count")).toArrow()
+        self.short = _suffixes(short["item"].to_numpy().astype(np.uint64), short["count"].to_numpy(), range(SHORT + 1))
+
+    def scores(self, others: DataFrame) -> DataFrame:
+        """(item, score, uses) for each gram learned or in ``others`` (item, count).
+
+        score is the log10 probability of the gram's last byte after the others,
+        uses how often the gram occurs in both.
+        """
+        short = self.counts.sparkSession.sparkContext.broadcast(self.short)
+        mask = 2 ** (8 * (SHORT + 1)) - 1
+
+        def scored(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            items, count, uses = (np.concatenate([batch[name].to_numpy() for batch in held]) for name in ("item", "count", "uses"))
+            items = items.view(np.uint64)
+            (distinct, count), (_, uses) = _merged([(items, count)]), _merged([(items, uses)])
+            known = count > 0
+            model = ByteModel(short.value + _suffixes(distinct[known], count[known], range(SHORT + 1, ORDER + 1)))
+            columns = [distinct.view(np.int64), model.log_probabilities(distinct), uses]
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["item", "score", "uses"])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+            size = 0
+            for batch in batches:
+                # A context is scored as a whole, so what is held grows to its end.
+                if size >= GRAMS_AT_ONCE and batch.num_rows:
+                    last = held[-1]["item"][-1].as_py() >> 8 & mask
+                    cut = int(np.searchsorted(batch["item"].to_numpy() >> 8 & mask, last, "right"))
+                    if cut < batch.num_rows:
+                        yield scored([*held, batch.slice(0, cut)])
+                        held, size, batch = [], 0, batch.slice(cut)
+                if batch.num_rows:
+                    held.append(batch)
+                    size += batch.num_rows
+            if held:
+                yield scored(held)
+
+        both = self.counts.select("item", "count", F.col("count").alias("uses")).union(others.select("item", F.lit(0).cast("long"), "count"))
+        context = F.shiftright("item", 8).bitwiseAND(F.lit(mask))
+        return both.repartition(context).sortWithinPartitions(context).mapInArrow(run, "item long, score double, uses long")
+
+    def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
+        """log10 of each gram's last byte, given the bytes before it."""
+        items, inverse = np.unique(packed, return_inverse=True)
+        wanted = self.counts.sparkSession.createDataFrame([(int(item), 1) for item in items], "item long, count long")
+        found = self.scores(wanted).join(wanted.select("item"), "item").orderBy("item").toArrow()
+        return found["score"].to_numpy()[inverse]
+
+
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    """(item, count) of the grams of all texts, added up by task only."""
+    return docs.select("text").mapInArrow(_counted(lambda c: (packed for _, packed, _ in grams(c))), "item long, count long")
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` as written to the shared folder, in columns: its numbers take a
+    fraction of a checkpoint's room there."""
+    folder = new_run_folder(table.sparkSession, "grams")
+    table.write.option("compression", "zstd").parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def train_byte_model(docs: DataFrame) -> TrainedGrams | None:
     """Learn from every whole text of ``docs``; None if there is none."""
     shared_root(docs.sparkSession)
-    long = docs.select("text").mapInArrow(_counted(lambda c: (packed for _, packed, _ in grams(c))), "item long, count long")
-    long = long.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
-    total = long.agg(F.sum("count")).first()[0]
-    if not total:
-        return None
-    tables = []
-    least = 1
-    for order in range(ORDER + 1):
-        key = F.col("item").bitwiseAND(F.lit(2 ** (8 * (order + 1)) - 1))
-        table = long.groupBy(key.alias("key")).agg(F.sum("count").alias("count")).checkpoint()
-        entries = table.agg(*(F.count_if(F.col("count") >= count) for count in LEAST_COUNTS)).first()
-        least = max(least, next(count for count, size in zip(LEAST_COUNTS, entries) if size <= MOST_ENTRIES))
-        table = table.where(F.col("count") >= least).toArrow()
-        tables.append((table["key"].to_numpy().astype(np.uint64), table["count"].to_numpy()))
-    return ByteModel(tables)
+    counts = _stored(_gram_counts(docs).groupBy("item").agg(F.sum("count").alias("count")))
+    return None if counts.isEmpty() else TrainedGrams(counts)
+
+
+def _lists(values: list[np.ndarray], counts: list[np.ndarray]) -> pa.ListArray:
+    cuts = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
 
 def score_texts(docs: DataFrame, held_out: tuple[int, int] = (5, 1)) -> DataFrame:
@@ -215,20 +289,32 @@ def score_texts(docs: DataFrame, held_out: tuple[int, int] = (5, 1)) -> DataFram
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held.alias("held_out"))
     training = docs.where("not held_out")
     model = train_byte_model(training)
+    learned = model is not None
     counts = training.select("text").mapInArrow(_counted(_word_items), "item long, count long").groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("count") * MOST_WORDS >= tokens).toArrow()
     common_index = Index(common["item"].to_numpy().view(np.uint64))
     common_counts = common["count"].to_numpy()
+    if learned:
+        gram_scores = _stored(model.scores(_gram_counts(docs.where("held_out"))))
+        entries = gram_scores.agg(*(F.count_if(F.col("uses") >= uses) for uses in LEAST_USES)).first()
+        least = next(uses for uses, size in zip(LEAST_USES, entries) if size <= MOST_GRAMS)
+        often = gram_scores.where(F.col("uses") >= least).select("item", "score").toArrow()
+        often_index = Index(often["item"].to_numpy().view(np.uint64))
+        often_scores = np.append(often["score"].to_numpy(), 0.0)  # place -1: joined below
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
         for batch in batches:
             score, known = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             base, tokens_of = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            rare, rare_counts = [], []
-            for row, packed, offsets in grams(batch["text"]) if model else ():
-                score[row : row + len(offsets) - 1] = np.add.reduceat(model.log_probabilities(packed), offsets[:-1])
+            rare, rare_counts, rare_grams, rare_gram_counts = [], [], [], []
+            for row, packed, offsets in grams(batch["text"]) if learned else ():
+                place = often_index(packed)
+                joined = place < 0
+                score[row : row + len(offsets) - 1] = np.add.reduceat(often_scores[place], offsets[:-1])
+                rare_grams.append(packed[joined].view(np.int64))
+                rare_gram_counts.append(np.add.reduceat(joined, offsets[:-1], dtype=np.int64))
             for part in words.texts(batch["text"]):
                 own = slice(part.first_row, part.first_row + part.rows)
                 hashes, rows = part.word_hashes() | np.uint64(1), part.word_rows()
@@ -239,27 +325,31 @@ def score_texts(docs: DataFrame, held_out: tuple[int, int] = (5, 1)) -> DataFram
                 base[own] = np.bincount(rows[there], np.log10(common_counts[place[there]] + 0.5), part.rows)
                 rare.append(hashes[~there].view(np.int64))
                 rare_counts.append(np.bincount(rows[~there], minlength=part.rows))
-            cuts = np.concatenate([[0], *rare_counts]).cumsum().astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
+            lists = _lists(rare, rare_counts)
+            gram_lists = _lists(rare_grams, rare_gram_counts) if learned else _lists([], [np.zeros(batch.num_rows, np.int64)])
             ids = pa.array(np.arange(first, first + batch.num_rows))
             first += batch.num_rows
-            columns = [ids, batch["doc_id"], batch["held_out"], pa.array(tokens_of), pa.array(known), pa.array(base), pa.array(score), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
+            columns = [ids, batch["doc_id"], batch["held_out"], pa.array(tokens_of), pa.array(known), pa.array(base), pa.array(score), lists, gram_lists]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare", "rare_grams"])
 
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
+    schema = "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>, rare_grams array<long>"
     scored = docs.mapInArrow(run, schema).checkpoint()
     rare = scored.select("row", F.explode("rare").alias("item")).join(counts, "item", "left")
     count = F.coalesce("count", F.lit(0))
     rare = rare.groupBy("row").agg(F.sum(F.log10(count + F.lit(0.5))).alias("rare_base"), F.count_if(count > 0).alias("rare_known"))
+    result = scored.drop("rare", "rare_grams").join(rare, "row", "left").withColumn("rare_score", F.lit(0.0))
+    if learned:
+        rare_grams = scored.select("row", F.explode("rare_grams").alias("item")).join(gram_scores.select("item", "score"), "item")
+        result = result.drop("rare_score").join(rare_grams.groupBy("row").agg(F.sum("score").alias("rare_score")), "row", "left")
     # The end of the text is a word that every training text has.
     ends = counts.where(F.col("item") == END_WORD).select("count").first()
     end_count = ends[0] if ends else 0
     end_known = int(end_count > 0)
     all_ = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return result.select(
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + end_known).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10(end_count + 0.5)) - F.col("n_tokens") * all_).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
