@@ -36,8 +36,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``taken``, the words to take of each."""
-    return mixing.mix_sources(docs, keep_rows=True).where("taken > 0").select("row.*", "taken")
+    """The texts of the mix, repeated and cut to its quotas, with ``taken``, their words."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [

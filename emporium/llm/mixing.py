@@ -9,8 +9,11 @@ onwards and round again; what a quota has beyond one round repeats documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +77,9 @@ def mix_sources(
     ``repeats`` times its size. Sources weigh ``weights`` in turn by code
     point; documents without a source are a source of their own, the last.
     Repeated rows are documents of their own. The same input gives the same
-    mix. With ``keep_rows``, a struct ``row`` carries the columns of ``docs``.
+    mix. With ``keep_rows``, a struct ``row`` carries the columns of ``docs``, and
+    ``stretches`` lists the words taken, once for each time: array<struct<first,
+    end>>, counted from 0, without the end.
     """
     shared_root(docs.sparkSession)
     kept = [F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")] if keep_rows else []
@@ -106,4 +111,42 @@ def mix_sources(
     overlap = lambda low, high: F.greatest(F.lit(0), F.least(F.col("end"), high) - F.greatest(F.col("end") - F.col("size"), low))
     last_round = overlap(first, first + rest) + overlap(first - F.col("own_size"), first + rest - F.col("own_size"))
     taken = F.floor(F.col("quota") / F.col("own_size")) * F.col("size") + last_round
-    return placed.select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"), *(["row"] if keep_rows else []))
+    result = ["doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken")]
+    if keep_rows:
+        begin = F.col("end") - F.col("size")
+        stretch = lambda low, high: F.struct(F.greatest(F.lit(0), low - begin).cast("long").alias("first"), F.least(F.col("size"), high - begin).cast("long").alias("end"))
+        rounds = F.coalesce(F.floor(F.col("quota") / F.col("own_size")), F.lit(0)).cast("int")
+        stretches = F.concat(
+            F.array_repeat(stretch(begin, F.col("end")), rounds),
+            F.array(stretch(first, first + rest), stretch(first - F.col("own_size"), first + rest - F.col("own_size"))),
+        )
+        result += ["row", F.filter(stretches, lambda s: (s["first"] < s["end"]) & F.col("quota").isNotNull()).alias("stretches")]
+    return placed.select(*result)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts each text to its words from ``first`` to ``end``. White space around
+    the text stays with its first and last word."""
+    for batch in batches:
+        first, end = batch["first"].to_numpy(), batch["end"].to_numpy()
+        texts = []
+        for part in words.texts(batch["text"]):
+            own = slice(part.first_row, part.first_row + part.rows)
+            for row, (low, high) in enumerate(zip(first[own], end[own])):
+                word, count = part.first_word[row], part.first_word[row + 1] - part.first_word[row]
+                begin = part.starts[word + low] if low else part.offsets[row]
+                stop = part.ends[word + high - 1] if high < count else part.offsets[row + 1]
+                texts.append(part.data[begin:stop].tobytes().decode())
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(end - first)], ["row", "text", "taken"])
+
+
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """The texts of the mix: ``docs`` with one row for each time that a text is
+    taken, cut to the words taken, and ``taken``, their number.
+
+    Takes the ``options`` of ``mix_sources``. A column called taken is replaced.
+    """
+    mix = mix_sources(docs.drop("taken"), keep_rows=True, **options)
+    taken = mix.select("row", F.explode("stretches").alias("stretch")).select("row", F.col("row.text").alias("text"), "stretch.first", "stretch.end")
+    schema = taken.select("row", "text", F.col("end").alias("taken")).schema
+    return taken.mapInArrow(_cut, schema).select(F.col("row").withField("text", F.col("text")).alias("row"), "taken").select("row.*", "taken")
