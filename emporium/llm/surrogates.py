@@ -5,7 +5,8 @@ letters become letters of the same alphabet and case, vowels stay vowels,
 digits stay digits, separators stay. A name keeps its ending, which carries its
 gender in most languages, and its title. The same value gets the same surrogate
 in every document. Surrogates that two values share, or that are themselves
-values of the corpus, are drawn again until none is left.
+values of the corpus, are drawn again until none is left; where a short value has
+too few stand-ins, they grow longer.
 """
 
 from __future__ import annotations
@@ -17,10 +18,24 @@ from emporium.session import shared_root
 
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Don|Doña|Signor|Signora|господин|госпожа)"
 
+#: Characters of an IBAN after its check digits, and the countries that have so many.
+_ACCOUNTS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "LY PT ST",
+    22: "IS TR", 23: "BI DJ FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HU LB NI PL SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU",
+}
+_LETTERED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{size // 4}}}" + (rf" ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "")
+    for size, countries in _ACCOUNTS.items()
+)
+#: Accounts of digits, of any country and length.
+_DIGIT_IBAN = r"[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?"
+
 #: Kind: pattern. The first kind that matches counts.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?!\w)",
+    "iban": rf"(?<!\w)(?=[A-Z]{{2}}\d{{2}})(?:{_LETTERED_IBAN}|{_DIGIT_IBAN})(?!\w)",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?![\w-])",
     "ip": r"(?<![\w.-])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w-]|\.\d)",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -29,6 +44,8 @@ PATTERNS = {
 }
 #: All kinds in one pattern without groups.
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: The same without IBANs that hold letters.
+_UNLETTERED = "|".join(f"(?:{pattern})" for pattern in (PATTERNS | {"iban": rf"(?<!\w){_DIGIT_IBAN}(?!\w)"}).values())
 
 #: Characters that stand in for each other.
 ALPHABETS = (
@@ -36,12 +53,15 @@ ALPHABETS = (
     "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ",
     "áéíóú", "ÁÉÍÓÚ", "àèìòùâêîôû", "ÀÈÌÒÙÂÊÎÔÛ", "äöü", "ÄÖÜ",
     "аеиоуыэюя", "АЕИОУЭЮЯ", "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "ãåæëïñõøýÿąćčďđęěğłńňőœřśşšťůűźżžßçșț", "ÃÅÆËÏÑÕØÝŸĄĆČĎĐĘĚĞŁŃŇŐŒŘŚŞŠŤŮŰŹŻŽÇȘȚ",
+    "ёйъьіїєґўјљњћџ", "ЁЙЪЬІЇЄҐЎЈЉЊЋЏ", "άέήίόύώϊϋς", "ΆΈΉΊΌΎΏΪΫ",
     "αεηιουω", "ΑΕΗΙΟΥΩ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
 
 #: Letters at a name's end that stay.
 NAME_ENDING = 2
-MAX_DRAWS = 20
+#: Draws of the same length; each later one is two characters longer.
+SHORT_DRAWS = 20
 
 
 def _kind(value: Column) -> Column:
@@ -51,7 +71,10 @@ def _kind(value: Column) -> Column:
 
 def _stand_in(character: Column, number: Column) -> Column:
     """The character of the same alphabet that ``number`` picks."""
-    result = character
+    # Letters of other alphabets become Latin ones.
+    other = lambda letters: F.substring(F.lit(letters), (F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
+    latin = F.when(character.rlike(r"\p{Lu}"), other("BCDFGHJKLMNPQRSTVWXYZ")).otherwise(other("bcdfghjklmnpqrstvwxyz"))
+    result = F.when(character.rlike(r"\p{L}"), latin).otherwise(character)
     for letters in reversed(ALPHABETS):
         pick = F.substring(F.lit(letters), (F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
         result = F.when(F.instr(F.lit(letters), character) > 0, pick).otherwise(result)
@@ -98,19 +121,28 @@ def surrogate(value: Column, kind: Column, key: Column, draw: Column) -> Column:
     return F.when(kind == "name", F.array_join(name, " ")).when(kind == "ip", octets).when(kind == "card", card).otherwise(changed)
 
 
+def _lengthened(value: Column, kind: Column, draw: Column) -> Column:
+    """``value`` with more characters to change from draw ``SHORT_DRAWS`` on."""
+    more = F.greatest(F.lit(0), draw - SHORT_DRAWS + 1)
+    in_name = F.regexp_replace(value, F.lit(r"( \p{Lu})([^ ]*)$"), F.concat(F.lit("$1"), F.repeat(F.lit("na"), more), F.lit("$2")))
+    longer = F.when(kind == "name", in_name).when(kind == "email", F.concat(F.repeat(F.lit("na"), more), value))
+    longer = longer.when(kind == "phone", F.concat(value, F.repeat(F.lit("00"), more)))
+    return F.when(more > 0, longer.otherwise(value)).otherwise(value)
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """(value, kind, surrogate) for each distinct ``value``.
 
     Of the values that share a surrogate the first keeps it; the others draw
-    again, as do values whose surrogate is a value itself.
+    again, as do values whose surrogate is a value itself, until none is left.
     """
     values = values.distinct().withColumn("kind", _kind(F.col("value")))
     # Spellings in other case are one value with one surrogate, apart from case.
     settled = values.withColumns({"draw": F.lit(0), "same": F.lower("value")})
-    drawn = lambda frame: frame.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.lit(key), F.col("draw"))).checkpoint()
+    drawn = lambda frame: frame.withColumn("surrogate", surrogate(_lengthened(F.col("value"), F.col("kind"), F.col("draw")), F.col("kind"), F.lit(key), F.col("draw"))).checkpoint()
     settled = drawn(settled)
     taken = settled.select(F.col("same").alias("clash")).distinct().withColumn("real", F.lit(True))
-    for _ in range(MAX_DRAWS):
+    while True:
         owners = settled.groupBy(F.lower("surrogate").alias("clash")).agg(F.min("same").alias("owner"), F.max("same").alias("last"))
         owners = owners.join(taken, "clash", "left").where("real or owner < last")
         again = owners.select("clash", F.when(F.col("real"), F.lit(None)).otherwise(F.col("owner")).alias("owner"))
@@ -123,11 +155,30 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     return settled.select("value", "kind", "surrogate")
 
 
+def _is_iban(value: Column) -> Column:
+    """Whether the check digits are right; A to Z count as 10 to 35."""
+    account = F.regexp_replace(value, " ", "")
+    characters = F.split(F.concat(F.substring(account, 5, 99), F.substring(account, 1, 4)), "")
+
+    def add(rest: Column, character: Column) -> Column:
+        number = F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), character) - 1
+        return F.pmod(rest * F.when(number > 9, 100).otherwise(10) + number, F.lit(97))
+
+    return F.aggregate(F.filter(characters, lambda c: c != ""), F.lit(0), add) == 1
+
+
 def _pieces(text: Column) -> Column:
     """array<struct<gap, value>>: each value with the text before it; the last
     piece has what follows the last value."""
-    take = lambda group: F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({ANY}|\z)"), F.lit(group))
-    return F.arrays_zip(take(1).alias("gap"), take(2).alias("value"))
+
+    def cut(text: Column, pattern: str) -> Column:
+        take = lambda group: F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({pattern}|\z)"), F.lit(group))
+        return F.arrays_zip(take(1).alias("gap"), take(2).alias("value"))
+
+    # Accounts with letters need right check digits; else they may hold other values.
+    doubtful = lambda value: value.rlike(rf"^(?:{_LETTERED_IBAN})$") & value.rlike("^.{4}.*[A-Z]") & ~_is_iban(value)
+    again = lambda p: F.concat(F.array(F.struct(p["gap"].alias("gap"), F.lit("").alias("value"))), cut(p["value"], _UNLETTERED))
+    return F.flatten(F.transform(cut(text, ANY), lambda p: F.when(doubtful(p["value"]), again(p)).otherwise(F.array(p))))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
