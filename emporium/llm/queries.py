@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, html_text, language_model, mixing, near_duplicates, quality_model, quality_rules, secrets, surrogates
+from emporium.llm import (
+    decontamination,
+    html_text,
+    importance,
+    language_model,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    secrets,
+    surrogates,
+)
 
 #: Score from which a document counts as good.
 GOOD = 0.7
@@ -67,3 +79,13 @@ def secret_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with stand-ins for personal data."""
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), SURROGATE_KEY)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document looks like the benchmark, and which a draw takes."""
+    return importance.target_draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
