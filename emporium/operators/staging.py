@@ -74,6 +74,11 @@ def stage_geolocation(raw: DataFrame) -> DataFrame:
     return stage(schemas.RAW_GEOLOCATION, raw)
 
 
+def stage_order_exports(raw: DataFrame) -> DataFrame:
+    """Order id and status as text; export and order times as timestamp_ntz."""
+    return stage(schemas.RAW_ORDER_EXPORTS, raw)
+
+
 @dataclass(frozen=True)
 class Staged:
     """The eight staging models the transformation reads."""
@@ -128,7 +133,11 @@ def _duckdb_cast(source: str, kind: str) -> str:
 
 def _staging_ctes() -> str:
     ctes = []
-    for raw_name, model in [*schemas.STAGING_NAMES.items(), (schemas.RAW_GEOLOCATION, "stg_geolocation")]:
+    for raw_name, model in [
+        *schemas.STAGING_NAMES.items(),
+        (schemas.RAW_GEOLOCATION, "stg_geolocation"),
+        (schemas.RAW_ORDER_EXPORTS, "stg_order_exports"),
+    ]:
         cols = ",\n    ".join(
             f"{_duckdb_cast(src, kind)} AS {out}" for out, src, kind in schemas.STAGING_COLUMNS[raw_name]
         )

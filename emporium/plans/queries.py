@@ -9,10 +9,13 @@ and a staging check never evaluates casts of columns it does not test.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium import schemas
-from emporium.operators import approx, enrich, geo, marts, quality, reports, staging
+from emporium.operators import approx, enrich, geo, history, join_keys, lanes, marts, quality, reports, staging
 from emporium.operators.staging import Staged
 from emporium.sources.tables import ParquetFolder
 
@@ -250,3 +253,33 @@ def repeat_customer_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.payment_mix_monthly(stage_order_payments(spark, raw_dir), stage_orders(spark, raw_dir))
+
+
+def shipping_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return lanes.shipping_lanes(staged(spark, raw_dir), stage_geolocation(spark, raw_dir))
+
+
+def audit_join_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return join_keys.audit_join_keys(staged(spark, raw_dir))
+
+
+# Past states
+
+
+def _order_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return staging.stage_order_exports(_raw(spark, raw_dir, schemas.RAW_ORDER_EXPORTS))
+
+
+def daily_sales_as_of(spark: SparkSession, raw_dir: str, moment: str = "2021-07-01 02:00:00") -> DataFrame:
+    """The daily mart as it stood at ``moment``: the orders exported until then,
+    as they were known, and the reviews written until then. Items carry no
+    arrival time, so all items of known orders count."""
+    models = staged(spark, raw_dir)
+    known = history.orders_as_of(_order_exports(spark, raw_dir), moment)
+    return _daily(
+        replace(
+            models,
+            orders=known.withColumn("customer_id", F.lit(None).cast("string")),
+            reviews=models.reviews.where(F.col("review_creation_date") <= F.lit(moment).cast("timestamp_ntz")),
+        )
+    )

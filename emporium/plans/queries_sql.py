@@ -333,3 +333,96 @@ SELECT *, CASE WHEN sum(payment_value) OVER (PARTITION BY purchase_month) <> 0
           END AS value_share
 FROM mix
 """
+
+_FULL_ZIP = "CASE WHEN length({0}) < 5 THEN lpad({0}, 5, '0') ELSE {0} END"
+SHIPPING_LANES_SQL = f"""{_WITH}, points AS (
+  SELECT {_FULL_ZIP.format('geolocation_zip_code_prefix')} AS zip, radians(avg(geolocation_lat)) AS lat,
+         radians(avg(geolocation_lng)) AS lng
+  FROM stg_geolocation GROUP BY 1
+),
+routes AS (
+  SELECT l.*, acos(least(1, greatest(-1,
+           sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng)))) * 6371 AS arc,
+         a.lat IS NULL OR a.lng IS NULL OR b.lat IS NULL OR b.lng IS NULL AS lost,
+         a.lat = b.lat AND a.lng = b.lng AS same
+  FROM order_lines l
+  LEFT JOIN stg_customers c ON c.customer_id = l.customer_id
+  LEFT JOIN stg_sellers s ON s.seller_id = l.seller_id
+  LEFT JOIN points a ON a.zip = {_FULL_ZIP.format('s.seller_zip_code_prefix')}
+  LEFT JOIN points b ON b.zip = {_FULL_ZIP.format('c.customer_zip_code_prefix')}
+  WHERE l.has_item
+)
+SELECT seller_state, customer_state, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(count(*) AS BIGINT) AS total_items,
+       avg(CASE WHEN lost THEN NULL WHEN same THEN 0 ELSE arc END) AS avg_distance_km,
+       CAST(sum(freight_value) AS DOUBLE) / count(freight_value) AS avg_freight,
+       CAST(sum(delivery_days) AS DOUBLE) / count(delivery_days) AS avg_delivery_days
+FROM routes GROUP BY 1, 2
+"""
+
+
+def _join_keys_sql(name: str, left: str, right: str, key: str) -> str:
+    return f"""
+SELECT '{name}' AS join_name,
+  (SELECT CAST(count(*) AS BIGINT) FROM {left}) AS left_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM {left} WHERE {key} IS NULL) AS left_null_keys,
+  (SELECT CAST(count(*) AS BIGINT) FROM {left} l WHERE {key} IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM {right} r WHERE r.{key} = l.{key})) AS left_unmatched,
+  (SELECT CAST(count(*) AS BIGINT) FROM {right} r
+     WHERE NOT EXISTS (SELECT 1 FROM {left} l WHERE r.{key} = l.{key})) AS right_unmatched,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT {key} FROM {right} WHERE {key} IS NOT NULL
+     GROUP BY {key} HAVING count(*) > 1)) AS right_repeated_keys"""
+
+
+AUDIT_JOIN_KEYS_SQL = _WITH + "\nUNION ALL".join(
+    [
+        _join_keys_sql("orders-items", "stg_orders", "stg_order_items", "order_id"),
+        _join_keys_sql("orders-payments", "stg_orders", "stg_order_payments", "order_id"),
+        _join_keys_sql("orders-reviews", "stg_orders", "stg_reviews", "order_id"),
+        _join_keys_sql("orders-customers", "stg_orders", "stg_customers", "customer_id"),
+        _join_keys_sql("items-products", "stg_order_items", "stg_products", "product_id"),
+        _join_keys_sql("items-sellers", "stg_order_items", "stg_sellers", "seller_id"),
+        _join_keys_sql("products-translation", "stg_products", "stg_category_translation", "product_category_name"),
+    ]
+)
+
+_KNOWN = """
+known AS (
+  SELECT order_id, NULL AS customer_id, order_status, order_purchase_timestamp, order_delivered_customer_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) AS newest
+        FROM stg_order_exports WHERE exported_at <= TIMESTAMP '2021-07-01 02:00:00')
+  WHERE newest = 1
+),
+written AS (SELECT * FROM stg_reviews WHERE review_creation_date <= TIMESTAMP '2021-07-01 02:00:00')"""
+DAILY_SALES_AS_OF_SQL = (
+    f"WITH\n{STAGING_SQL_CTES},{_KNOWN}"
+    + _LINES_CTES.replace("FROM stg_orders o", "FROM known o").replace("FROM stg_reviews", "FROM written")
+    + "SELECT * FROM daily"
+)
+
+_NIGHTS = f"""WITH
+{STAGING_SQL_CTES},
+nights AS (SELECT DISTINCT * FROM stg_order_exports)"""
+ORDER_STATUS_HISTORY_SQL = f"""{_NIGHTS},
+states AS (
+  SELECT *, lag((order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+                 order_delivered_customer_date)) OVER (PARTITION BY order_id ORDER BY exported_at)
+            IS DISTINCT FROM (order_status, order_purchase_timestamp, order_approved_at,
+                              order_delivered_carrier_date, order_delivered_customer_date) AS opens
+  FROM nights
+)
+SELECT order_id, exported_at AS valid_from, lead(exported_at) OVER following AS valid_to,
+       lead(exported_at) OVER following IS NULL AS is_current, order_status, order_purchase_timestamp,
+       order_approved_at, order_delivered_carrier_date, order_delivered_customer_date
+FROM states WHERE opens WINDOW following AS (PARTITION BY order_id ORDER BY exported_at)
+"""
+ORDER_DELAYS_SQL = f"""{_NIGHTS},
+arrivals AS (
+  SELECT order_id, min(exported_at) AS arrived, arg_min_null(order_purchase_timestamp, exported_at) AS bought
+  FROM nights GROUP BY 1
+)
+SELECT CAST(bought AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE arrived > bought + INTERVAL 24 HOURS) AS BIGINT) AS late_orders,
+       max(arrived) AS complete_at
+FROM arrivals GROUP BY 1
+"""

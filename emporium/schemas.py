@@ -29,6 +29,8 @@ RAW_PRODUCTS = "products"
 RAW_SELLERS = "sellers"
 RAW_CATEGORIES = "category_translation"
 RAW_GEOLOCATION = "geolocation"
+# What each nightly export said about the orders that were new or had changed.
+RAW_ORDER_EXPORTS = "order_exports"
 
 # Raw tables the transformation reads (geolocation is loaded but unused).
 MODEL_INPUTS: tuple[str, ...] = (
@@ -128,6 +130,15 @@ STAGING_COLUMNS: dict[str, tuple[tuple[str, str, str], ...]] = {
         ("geolocation_city", "geolocation_city", "text"),
         ("geolocation_state", "geolocation_state", "text"),
     ),
+    RAW_ORDER_EXPORTS: (
+        ("order_id", "order_id", "text"),
+        ("exported_at", "exported_at", "timestamp"),
+        ("order_status", "order_status", "text"),
+        ("order_purchase_timestamp", "order_purchase_timestamp", "timestamp"),
+        ("order_approved_at", "order_approved_at", "timestamp"),
+        ("order_delivered_carrier_date", "order_delivered_carrier_date", "timestamp"),
+        ("order_delivered_customer_date", "order_delivered_customer_date", "timestamp"),
+    ),
 }
 
 # The order-line table, in output order.

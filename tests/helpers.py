@@ -19,6 +19,7 @@ RAW_TABLES = (
     "sellers",
     "category_translation",
     "geolocation",
+    "order_exports",
 )
 
 

@@ -44,7 +44,7 @@ _rows = st.lists(
 def test_rank_within_groups_matches_definition(spark, rows):
     data = [(f"s{i}", g, v) for i, (g, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "id string, g string, v int")
-    got = {r.id: (r.rk, r.n) for r in rank_within_groups(df, "g", "v", "rk", "n", partitions=3).collect()}
+    got = {r.id: (r.rk, r.n) for r in rank_within_groups(df, "g", "v", "rk", "n").collect()}
     for ident, g, v in data:
         same = [w for _, h, w in data if h == g]
         above = sum(1 for w in same if w is not None and (v is None or w > v))

@@ -49,6 +49,9 @@ CASES = {
     "late_delivery_share": queries_sql.LATE_DELIVERY_SHARE_SQL,
     "repeat_customer_rate": queries_sql.REPEAT_CUSTOMER_RATE_SQL,
     "payment_mix_monthly": queries_sql.PAYMENT_MIX_MONTHLY_SQL,
+    "shipping_lanes": queries_sql.SHIPPING_LANES_SQL,
+    "audit_join_keys": queries_sql.AUDIT_JOIN_KEYS_SQL,
+    "daily_sales_as_of": queries_sql.DAILY_SALES_AS_OF_SQL,
 }
 
 
