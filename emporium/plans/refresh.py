@@ -26,7 +26,7 @@ from emporium.operators.quality import QualityGateError
 from emporium.operators.staging import Staged, staging_view_sql
 from emporium.session import new_run_folder
 from emporium.sources import exports
-from emporium.sources.tables import read_parquet
+from emporium.sources.tables import DataFrames, read_parquet
 from emporium.sources.warehouse import Warehouse
 
 RAW = "raw"
@@ -85,7 +85,11 @@ def ingest_exports(
     if staged and not staging_dir:
         raise ValueError("a staged load needs a staging location")
 
-    def load(name: str, path: str) -> tuple[str, int]:
+    parts: dict[str, list[str]] = {}
+    for name, path in selection.paths():
+        parts.setdefault(name, []).append(path)
+
+    def load(name: str, path: list[str]) -> tuple[str, int]:
         breaks = multi_line if isinstance(multi_line, bool) else name in multi_line
         read = exports.read_export_typed if infer_types else exports.read_export_csv
         table = read(spark, path, breaks)
@@ -95,10 +99,30 @@ def ingest_exports(
         return name, result.rows
 
     warehouse.ensure_database(RAW)
-    rows = run_concurrently([lambda n=name, p=path: load(n, p) for name, path in selection.paths()], parallelism)
+    rows = run_concurrently([lambda n=name, p=path: load(n, p) for name, path in parts.items()], parallelism)
     return LoadReport(rows, selection.missing)
 
 
+def load_delivery(
+    spark: SparkSession,
+    folder: str,
+    files: Mapping[str, str],
+    warehouse: Warehouse,
+    multi_line: bool | Collection[str] = (schemas.RAW_REVIEWS,),
+) -> tuple[LoadReport, DataFrame]:
+    """Load a delivery whose files carry the exporter's own names, and write the
+    order lines built from it.
+
+    ``files`` says which raw table each file (its name without ``.csv``) feeds;
+    several may be parts of one table, each with a header of its own. Other files
+    in ``folder`` are left alone, and listed ones that did not come are reported
+    as missing. Returns that report and the order lines."""
+    report = ingest_exports(spark, folder, warehouse, expected=files, multi_line=multi_line)
+    raw = {name: warehouse.read(RAW, name) for name in schemas.MODEL_INPUTS}
+    warehouse.write(INTERMEDIATE, "order_lines", enrich.order_lines(Staged.from_source(DataFrames(raw))))
+    return report, warehouse.read(INTERMEDIATE, "order_lines")
+
+
 def run_concurrently(tasks: Sequence[Callable[[], object]], parallelism: int) -> list:
     """Run independent Spark actions from a thread pool and return their
     results in order. Each export file is parsed by a single task (a

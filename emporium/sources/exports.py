@@ -20,6 +20,7 @@ import io
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,8 @@ def select_source_files(
 ) -> SourceSelection:
     """The expected exports (``<stem>.csv`` directly in ``folder``, a file or a
     folder of part files) that exist, in list order. A mapping gives the table
-    for each stem; otherwise the table is named after the file. If none exists, every ``*.csv`` file at any depth
+    for each stem, and several stems may feed one table; otherwise the table is
+    named after the file. If none exists, every ``*.csv`` file at any depth
     in sorted path order, a later file replacing an earlier one with the
     same table name. Fails when there is no CSV file at all."""
     fs = HadoopFS(spark)
@@ -138,48 +140,61 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
 
 
 def _header_from_first_line(spark: SparkSession, path: str) -> list[str] | None:
-    """Header names parsed from the first line of the file, or of a folder's
-    first part file, on the driver (a few bytes of metadata, no Spark job);
-    None when the first line is not a complete header (e.g. a quoted name
-    spanning lines)."""
-    fs = HadoopFS(spark)
-    if not fs.is_file(path):
-        parts = [f.path for f in fs.list_files(path, recursive=False) if f.size and f.path.endswith(".csv")]
-        if not parts:
-            return None
-        path = min(parts)
-    line = fs.read_first_line(path)
+    """Header names parsed from the first line of a file, on the driver (a few
+    bytes of metadata, no Spark job); None when the first line is not a complete
+    header (e.g. a quoted name spanning lines)."""
+    line = HadoopFS(spark).read_first_line(path)
     if line is None or line.count('"') % 2:
         return None
     names = next(csv.reader(io.StringIO(line.removeprefix(_BYTE_ORDER_MARK))))
     return names or None
 
 
+def _part_files(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files that make up an export: itself, or those of its folder."""
+    fs = HadoopFS(spark)
+    if fs.is_file(path):
+        return [path]
+    return sorted(f.path for f in fs.list_files(path, recursive=False) if f.size and f.path.endswith(".csv")) or [path]
+
+
 def export_headers(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
-    """The header names of one export, as written."""
-    names = _header_from_first_line(spark, path)
-    return names if names is not None else _csv_reader(spark, multi_line).csv(path).columns
+    """The header names of one export, or of its first part, as written."""
+    first = _part_files(spark, path)[0]
+    return _header_from_first_line(spark, first) or _csv_reader(spark, multi_line).csv(first).columns
 
 
-def _raw_export(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    names = _header_from_first_line(spark, path)
-    reader = _csv_reader(spark, multi_line)
-    if names is None or len(set(names)) != len(names):
-        return reader.csv(path)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    # Part files must all have the header of the first one.
-    one_file = HadoopFS(spark).is_file(path)
-    return reader.schema(schema).option("enforceSchema", one_file).csv(path)
+def _text_table(raw: DataFrame) -> DataFrame:
+    names = [normalize_header(c) for c in raw.columns]
+    return raw.selectExpr(*[f"{null_tokens_sql(_quoted(src))} AS {_quoted(dst)}" for src, dst in zip(raw.columns, names)])
 
 
-def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
     """One export as a table of text columns: headers normalised, null
     tokens read as null, every other value exactly as written (a CRLF inside
     a field may come back as LF). A row whose field count differs from the
-    header's fails the read."""
-    raw = _raw_export(spark, path, multi_line)
-    names = [normalize_header(c) for c in raw.columns]
-    return raw.selectExpr(*[f"{null_tokens_sql(_quoted(src))} AS {_quoted(dst)}" for src, dst in zip(raw.columns, names)])
+    header's fails the read.
+
+    An export may come in parts: several paths, or a folder of files. Each part's
+    own header says which columns its values belong to, so parts may order and
+    spell their columns differently, but all must have the same ones. Parts with
+    equal headers are read together."""
+    parts = [part for one in ([path] if isinstance(path, str) else path) for part in _part_files(spark, one)]
+    with ThreadPoolExecutor(max_workers=min(16, len(parts))) as pool:
+        headers = list(pool.map(lambda part: _header_from_first_line(spark, part), parts))
+    alike: dict[tuple[str, ...] | str, list[str]] = {}
+    for part, names in zip(parts, headers):
+        # Spark itself names the columns of an unusual header.
+        usual = names is not None and len(set(names)) == len(names)
+        alike.setdefault(tuple(names) if usual else part, []).append(part)
+    tables = []
+    for names, same in alike.items():
+        reader = _csv_reader(spark, multi_line)
+        if not isinstance(names, str):
+            schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+            reader = reader.schema(schema).option("enforceSchema", True)
+        tables.append(_text_table(reader.csv(same)))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _quoted(name: str) -> str:
@@ -246,7 +261,7 @@ def apply_types(table: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     return table.select(*cols)
 
 
-def read_export_typed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_export_typed(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
     """An export with each column's type inferred from the whole file."""
     table = read_export_csv(spark, path, multi_line)
     return apply_types(table, infer_column_types(table))

@@ -6,11 +6,11 @@ sinks rather than from hoping a batch never repeats:
 
 * appends go to Spark's file sink, whose commit log makes each micro-batch
   visible exactly once;
-* upserts replace rows by key in a table stored by month and show each
-  micro-batch by one commit, so a stop never leaves half of it and replaying
-  it gives the same table; only the months its keys live in are rewritten;
-* the streaming daily mart applies each micro-batch to the monthly models in
-  the same way.
+* upserts replace rows by key in a table dealt by its keys, so replaying a
+  micro-batch gives the same table; only the parts that its keys live in are
+  rewritten;
+* the streaming daily mart applies each micro-batch to the monthly models,
+  which rewrite only the months that it touches.
 
 ``run`` drives a stream with ``availableNow``: it processes everything that
 has arrived, in bounded micro-batches, and stops; scheduling it again picks
@@ -30,7 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emporium import schemas
 from emporium.plans.incremental import MonthlyModels
 from emporium.sources.exports import NULL_TOKENS
-from emporium.sources.monthly import MonthPartitionedTable
+from emporium.sources.keyed import KeyedTable
 from emporium.sources.warehouse import Warehouse
 
 
@@ -70,18 +70,18 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def upsert_stream(
     source: DataFrame,
-    table: MonthPartitionedTable,
+    table: KeyedTable,
     checkpoint: str,
     continuous: bool = False,
     interval: str = "1 minute",
 ):
     """Upsert each micro-batch of ``source`` (rows with their ``ARRIVAL``)
-    into ``table`` by its keys; the row that arrived last for a key wins. Only the months the
-    batch's keys live in are rewritten, and replaying a micro-batch after a
-    crash gives the same table."""
+    into ``table`` by its keys; the row that arrived last for a key wins. Only the
+    parts that the batch's keys live in are rewritten, and replaying a micro-batch
+    after a crash gives the same table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(latest_per_key(batch, table.keys), check_keys=False)
+        table.upsert(latest_per_key(batch, table.keys), unique=True)
 
     return run(source.writeStream.foreachBatch(apply), checkpoint, continuous, interval)
 

@@ -126,3 +126,16 @@ def test_export_without_line_breaks_is_split_over_tasks(spark, scratch):
         assert table.count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_delivery_parts_map_columns_by_their_own_headers(spark, scratch):
+    fs = HadoopFS(spark)
+    fs.write_text(f"{scratch}/in/lojas_a.csv", "seller_id,seller_state\ns1,SP\ns2,NA\ns1,SP\n")
+    fs.write_text(f"{scratch}/in/lojas_b.csv", " SELLER_STATE ,Seller_Id\nRJ,s3\n")
+    fs.write_text(f"{scratch}/in/other.csv", "seller_id,seller_state\ns9,XX\n")
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    files = {"lojas_a": "sellers", "lojas_b": "sellers", "lojas_c": "sellers"}
+    report = refresh.ingest_exports(spark, f"{scratch}/in", warehouse, expected=files)
+    assert report.rows == [("sellers", 4)] and report.missing == ["lojas_c"]
+    rows = warehouse.read("raw", "sellers").select("seller_id", "seller_state").collect()
+    assert sorted(map(tuple, rows), key=str) == [("s1", "SP"), ("s1", "SP"), ("s2", None), ("s3", "RJ")]
