@@ -29,9 +29,10 @@ HIDDEN = 24
 PATH_SLOTS, WORD_SLOTS = 192, 24
 WIDTH = PATH_SLOTS + WORD_SLOTS + 4
 
+# As in browsers, a quote in a tag counts only right after an equals sign.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/a-zA-Z][^>]*\Z",
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+)>|<[!?][^>]*>|<[/a-zA-Z][^>]*\Z",
     re.S | re.I,
 )
 #: Where elements end whose content is no text of the page. As in browsers, a
@@ -221,7 +222,11 @@ INSIDE = ("aside", "div class=ad", "div class=advert", "div class=share", "div c
 AFTER = (
     "footer", "aside", "div class=sidebar", "div id=footer", "div class=comments", "section id=comments", "div class=comment-list", "form class=subscribe",
     "div class=related", "div class=widget", "aside class=sidebar", "div class=copyright", "div class=pagination", "ol class=comments", "div class=ad", "div class=tags",
+    "div id=disqus_thread class=comments", "div id=disqus_thread", "div class=discussion", "section class=responses", "div id=respond", "div class=replies",
+    "div class=fb-comments", "div class=reader-comments", "ul class=comment-thread", "small class=copyright", "p class=copyright",
 )
+#: Names of the elements that hold reader comments.
+_COMMENTS = re.compile("comment|disqus|discussion|respon|repl")
 
 
 def _layout(random: np.random.Generator, texts: list[str]) -> tuple[str, set[str]]:
@@ -236,7 +241,7 @@ def _layout(random: np.random.Generator, texts: list[str]) -> tuple[str, set[str
 
     def other(kind: str) -> str:
         tag, _, names = kind.partition(" ")
-        if "comment" in kind and random.random() < 0.7:
+        if _COMMENTS.search(kind) and random.random() < 0.7:
             inner = "".join(f"<{pick(['article class=comment', 'div class=comment', 'li'])}><p>{text(60)}</p></{pick(['article', 'div', 'li'])}>" for _ in range(random.integers(1, 5)))
         elif random.random() < 0.4:
             inner = "<ul>" + "".join(f"<li><a href=x>{text(4)}</a></li>" for _ in range(random.integers(2, 9))) + "</ul>"
@@ -253,7 +258,9 @@ def _layout(random: np.random.Generator, texts: list[str]) -> tuple[str, set[str
         main.append(html.unescape(paragraph))
         inner += f"<{tag}>{paragraph}</{tag.split('>')[0]}>" + (other(pick(INSIDE)) if random.random() < 0.06 else "")
     tag, _, names = pick(MAIN).partition(" ")
-    page = f"{some(BEFORE, 4)}<{tag} {names}>{inner}</{tag}>{some(AFTER, 4)}"
+    # Some pages have no element around their main text.
+    page = inner if random.random() < 0.15 else f"<{tag} {names}>{inner}</{tag}>"
+    page = f"{some(BEFORE, 4)}{page}{some(AFTER, 4)}"
     if random.random() < 0.3:
         page = f"<div class={pick(['wrapper', 'container', 'page', 'site'])}>{page}</div>"
     return f"<html><body>{page}</body></html>", set(main)
