@@ -8,6 +8,9 @@ step changes the counts of one character that enters and one that leaves.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +27,16 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 #: Least entropy of a window in bits for each character class, first match counts.
 CLASSES = {r"^[0-9A-Fa-f]+$": 3.0, r"^[0-9a-z]+$|^[0-9A-Z]+$": 3.5, r"": 3.7}
-#: Harmless strings: words and compounds without digits, plain numbers, UUIDs, paths and dates.
+#: Harmless strings: words and compounds without digits, plain numbers, UUIDs.
 ALLOWED = (
     r"^[A-Za-z+/_-]+$",
     r"^[0-9+/_-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_-])+[A-Za-z]*[0-9]{0,4}$",
 )
+#: Paths and names with short numbers are harmless too: parts that each end with
+#: a separator, and a last one.
+CHAIN_PART = r"\G[A-Za-z]+[0-9]{0,4}[/_-]"
+CHAIN_END = r"^[A-Za-z]*[0-9]{0,4}$"
 
 _SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -56,25 +62,37 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, none, follow)).otherwise(none)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of ``width`` characters in a row."""
-    weight = lambda count: F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
+    """The highest Shannon entropy, in bits, of ``width`` characters in a row.
+    The time grows in proportion to the length of ``value``."""
+    # A window's entropy is log2(width) less the mean of n log2(n) over its
+    # characters, each of which occurs n times: greatest where that sum is least.
+    weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(width + 1)])
     count_in = lambda text, character: F.length(text) - F.length(F.replace(text, character, F.lit("")))
 
-    def step(state: Column, place: Column) -> Column:
-        window = F.substring(value, F.greatest(place - width, F.lit(1)), F.least(place - 1, F.lit(width)))
-        enters = F.substring(value, place, F.lit(1))
-        leaves = F.when(place > width, F.substring(value, place - width, F.lit(1))).otherwise(F.lit(""))
-        gone = F.when(leaves == "", 0).otherwise(count_in(window, leaves))
-        sum_ = state["sum"] + F.when(leaves == "", 0.0).otherwise(weight(gone - 1) - weight(gone))
-        there = count_in(window, enters) - F.when(leaves == enters, 1).otherwise(0)
-        sum_ = sum_ + weight(there + 1) - weight(there)
-        held = F.least(place, F.lit(width)).cast("double")
-        entropy = F.when(place >= width, F.log2(held) - sum_ / held).otherwise(F.lit(0.0))
-        return F.struct(sum_.alias("sum"), F.greatest(state["most"], entropy).alias("most"))
+    def slide(characters: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            # The first windows grow; later ones lose a character for each new one.
+            shared = F.array_join(F.slice(characters, F.greatest(place - width + 1, F.lit(1)), F.least(place - 1, F.lit(width - 1))), "")
+
+            def change(shared: Column) -> Column:
+                there = count_in(shared, F.get(characters, place - 1))
+                gone = F.when(place > width, count_in(shared, F.get(characters, place - width - 1)))
+                lost = F.coalesce(F.get(weights, gone + 1) - F.get(weights, gone), F.lit(0.0))
+                return F.get(weights, there + 1) - F.get(weights, there) - lost
+
+            full = F.when(place > width, F.least(state["least"], state["sum"])).otherwise(state["least"])
+            return F.struct((state["sum"] + _once(shared, change)).alias("sum"), full.alias("least"))
+
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, step, lambda state: math.log2(width) - F.least(state["least"], state["sum"]) / width)
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
-    return F.when(F.length(value) >= width, F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)["most"]).otherwise(F.lit(0.0))
+    return F.when(F.length(value) >= width, _once(F.split(value, ""), slide)).otherwise(F.lit(0.0))
 
 
 def _looks_random(value: Column) -> Column:
@@ -84,6 +102,10 @@ def _looks_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
+    # A path or date is a chain of parts, taken off one by one.
+    chain = F.regexp_replace(value, "^/", "")
+    last = F.regexp_replace(chain, CHAIN_PART, "")
+    allowed = allowed | ((last != chain) & last.rlike(CHAIN_END))
     return F.when(allowed, F.lit(False)).otherwise(window_entropy(value) >= least)
 
 
@@ -101,7 +123,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Reads doc_id and text. Both arrays hold {start, kind, end}: code points,
     end exclusive, kind as a place in ``KINDS``, sorted. ``base`` has the known
     shapes; ``spans`` adds strings of high entropy that overlap none of them.
-    Null and empty texts have none. Repeated rows return repeated rows.
+    Null and empty texts have none. Repeated rows return repeated rows. A string
+    of any length is judged whole, in time proportional to its length.
     """
     text = F.coalesce("text", F.lit(""))
     found = [_spans(F.filter(_matches(text, pattern, group), _counts(least)), kind) for kind, (pattern, group, least) in enumerate(PATTERNS.values())]
