@@ -1,10 +1,11 @@
 """Mix sources to target weights by Sainte-Lague apportionment.
 
-Documents are dealt into shards by a seeded hash. In each shard, equal blocks
-of words go one by one to the source with the highest quotient of target to
-places already held, which gives every source an integer quota of blocks. The
-quota is then taken from the source's shuffled documents, from a seeded block
-onwards and round again; what a quota has beyond one round repeats documents.
+Equal blocks of words go one by one to the source with the highest quotient of
+target to places already held, which gives every source a whole number of blocks.
+Documents are dealt into shards by a seeded hash, and each shard gets a quota of
+its source's words in proportion to what it holds. The quota is then taken from
+the source's shuffled documents, from a seeded block onwards and round again;
+what a quota has beyond one round repeats documents.
 """
 
 from __future__ import annotations
@@ -91,15 +92,20 @@ def mix_sources(
 
     def apportion(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("source", na_position="last")
-        quota = highest_quotients(rows["wanted"].to_numpy(), round(rows["wanted"].sum() / block_words))
-        return rows[["source", "shard", "own_size"]].assign(quota=np.minimum(quota * block_words, repeats * rows["own_size"]))
+        quota = highest_quotients(rows["target"].to_numpy(), round(rows["target"].sum() / block_words)) * block_words
+        return rows[["source", "source_size"]].assign(words=np.minimum(quota, repeats * rows["source_size"]))
 
     same_source = F.col("source").eqNullSafe(F.col("of"))
     of = targets.withColumnRenamed("source", "of")
+    held = targets.where("source_size > 0").groupBy().applyInPandas(apportion, "source string, source_size long, words long")
+    held = held.withColumnRenamed("source", "of")
     parts = counts.groupBy("source", shard.alias("shard")).agg(F.sum("size").alias("own_size")).where("own_size > 0")
-    parts = parts.join(of, same_source).withColumn("wanted", F.col("target") * F.col("own_size") / F.col("source_size"))
-    quotas = parts.groupBy("shard").applyInPandas(apportion, "source string, shard long, own_size long, quota long")
-    quotas = quotas.select(F.col("source").alias("of"), F.col("shard").alias("in"), "own_size", "quota")
+    # Rounded running totals: what the shards get adds up to the source's words.
+    up_to = Window.partitionBy("source").orderBy("shard")
+    parts = parts.withColumn("total", F.sum("own_size").over(up_to)).join(held, same_source)
+    due = lambda total: F.expr(f"(cast(words as decimal(19, 0)) * cast({total} as decimal(19, 0))) div source_size")
+    quotas = parts.withColumn("quota", due("total") - due("(total - own_size)"))
+    quotas = quotas.select("of", F.col("shard").alias("in"), "own_size", "quota")
 
     shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), "doc_id", "size")
     placed = (counts if not keep_rows else sizes).withColumn("shard", shard).withColumn("end", F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0)))
