@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Text measures are computed inside Spark's own expressions. Quantile sketches
-(KLL) summarise each measure for every language and source; sketches merge, so
-small groups use their language's, and small languages that of all documents.
+(KLL) summarise each measure for every language and source, and merge into those
+of languages and of all documents. The smaller a group is, the more its language
+counts for its thresholds, and likewise all documents for a language.
 A document fails when a measure lies far outside the middle half of its group.
 """
 
@@ -19,8 +20,8 @@ SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Documents that a group needs for thresholds of its own.
-GROUP_ROWS = 50
+#: What a wider group's quantiles weigh beside those of a group, in documents.
+PRIOR_ROWS = 50
 #: How many times the width of the middle half a measure may lie outside it.
 REACH = 4.0
 
@@ -93,9 +94,16 @@ def _thresholds(measures: DataFrame) -> DataFrame:
     groups = groups.join(langs, F.col("lang").eqNullSafe(F.col("lang_lang"))).join(F.broadcast(every))  # one row
     limits = []
     for name in names:
-        sketch = F.when(F.col("rows") >= GROUP_ROWS, F.col(name)).when(F.col("lang_rows") >= GROUP_ROWS, F.col(f"lang_{name}")).otherwise(F.col(f"all_{name}"))
-        groups = groups.withColumn(f"q_{name}", F.call_function("kll_sketch_get_quantile_double", sketch, F.array(F.lit(0.25), F.lit(0.75))))
-        low, high = F.col(f"q_{name}")[0], F.col(f"q_{name}")[1]
+        for level in ("", "lang_", "all_"):
+            quartiles = F.call_function("kll_sketch_get_quantile_double", F.col(f"{level}{name}"), F.array(F.lit(0.25), F.lit(0.75)))
+            groups = groups.withColumn(f"{level}q_{name}", quartiles)
+
+        def blended(end: int) -> Column:
+            mixed = lambda rows, own, wider: (rows * own + PRIOR_ROWS * wider) / (rows + PRIOR_ROWS)
+            own, lang, every = (F.col(f"{level}q_{name}")[end] for level in ("", "lang_", "all_"))
+            return mixed(F.col("rows"), own, mixed(F.col("lang_rows"), lang, every))
+
+        low, high = blended(0), blended(1)
         reach = F.greatest(REACH * (high - low), F.lit(RULES[name][1]))
         limits.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name))
     return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*limits).alias("limits"))
