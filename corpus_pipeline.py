@@ -7,13 +7,25 @@ their target weights. Run it with ``run(spark, data_dir)``, or stage by stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.llm import decontamination, mixing, near_duplicates, quality_model, surrogates
 from emporium.llm.queries import SURROGATE_KEY
 from emporium.session import new_run_folder
 
 
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` applied to ids and texts, with the other columns set apart, so that
+    their names cannot clash with what the stage adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    row = F.struct(F.lit(True).alias("_"), *[docs[f"`{c}`"] for c in others])
+    done = stage(docs.select("doc_id", "text", row.alias("row")))
+    return done.select(*[F.col("row")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops what the quality classifier rejects."""
     return quality_model.keep_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -26,13 +38,13 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold benchmark passages."""
-    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where("size(matches) = 0").select(docs.columns)
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _apart(docs, lambda texts: decontamination.find_benchmark_passages(texts, items).where("size(matches) = 0"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data by stand-ins."""
-    return surrogates.replace_personal_data(docs, SURROGATE_KEY).select(docs.columns)
+    return _apart(docs, lambda texts: surrogates.replace_personal_data(texts, SURROGATE_KEY))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
