@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     them, first the larger ones, then the smaller ones; chains halve and stars
     stay as they are, so few rounds are needed even for long chains. Hot nodes
     are safe: a node's neighbours are never gathered, only their minimum is.
-    Rounds are checkpointed in ``spark.checkpoint.dir``.
+    Rounds are checkpointed in ``spark.checkpoint.dir``. Their joins are shuffled
+    at every size: many rounds of small broadcasts would fill the driver.
     """
     shared_root(edges.sparkSession)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
@@ -25,10 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.join(smallest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         links = (
-            larger.join(smallest, "a")
+            larger.join(smallest.hint("merge"), "a")
             .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.a", "e.b")
             .where("a <> b")

@@ -281,8 +281,8 @@ def _links(docs: DataFrame, percent: int) -> DataFrame:
     )
     rare = candidates.select("set_key", F.explode(F.slice("columns", 1, F.col("rare"))).alias("column"))
     meeting = rare.groupBy("column").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b < last")
-    groups = connected_components(rare.join(meeting, "column").select(F.col("set_key").alias("a"), "b").distinct())
-    groups = groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("cuts")), "component")
+    groups = connected_components(rare.join(meeting.hint("merge"), "column").select(F.col("set_key").alias("a"), "b").distinct())
+    groups = groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("cuts")).hint("merge"), "component")
     strip = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
     tiles = (
         groups.withColumn("strip", strip)
@@ -292,7 +292,7 @@ def _links(docs: DataFrame, percent: int) -> DataFrame:
             F.xxhash64("component", F.least("strip", "other"), F.greatest("strip", "other")).alias("tile"),
         )
     )
-    tiles = tiles.join(candidates, "set_key")
+    tiles = tiles.join(candidates.hint("merge"), "set_key")
     return tiles.groupBy(F.pmod("tile", F.lit(8 * parts)).alias("bin")).applyInArrow(_products(percent), "a long, b long")
 
 
