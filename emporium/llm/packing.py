@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -54,7 +55,7 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         words = [_WORDS.findall(text) for text in texts]
@@ -63,8 +64,9 @@ class WordTokens:
             self._known.clear()
             new = set(chain.from_iterable(words))
         new = list(new)
-        self._known.update(zip(new, [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
-        return [np.fromiter(chain.from_iterable(map(self._known.__getitem__, found)), "<u4") for found in words]
+        tokens = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self._known.update(zip(new, [array("I", found.ids).tobytes() for found in tokens]))
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, found)), "<u4") for found in words]
 
 
 @lru_cache(maxsize=1)
@@ -109,28 +111,36 @@ def piece_starts(length: int, capacity: int) -> list[int]:
     return [0, *range((length - 1) % capacity + 1, length + 1, capacity)]
 
 
-def _pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, ids) of all ``docs``."""
+def _pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32) of all ``docs``, and ids if asked for."""
+    docs = docs.select("doc_id", "text")
+    names = ["piece", "start", "length", "ids_crc32", "ids"][: 5 if with_ids else 4]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+
+    def batch_of(doc_ids: pa.Array, rows: list[int], pieces: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*pieces), types)]
+        return pa.RecordBatch.from_arrays([doc_ids.take(pa.array(rows)), *columns], ["doc_id", *names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, pieces, held = [], [], 0
             for row, ids in enumerate(document_ids(batch.column(1), tokenizer)):
                 starts = piece_starts(len(ids), capacity)
-                parts = [ids[a:b] for a, b in zip(starts, starts[1:])]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": pa.repeat(batch.column(0)[row], len(parts)),
-                        "piece": pa.array(range(len(parts)), pa.int32()),
-                        "start": pa.array(starts[:-1], pa.int64()),
-                        "length": pa.array([len(p) for p in parts], pa.int64()),
-                        "ids_crc32": pa.array([crc32(p.tobytes()) for p in parts], pa.int64()),
-                        "ids": pa.ListArray.from_arrays(np.array(starts, np.int32), ids.astype(np.int32)),
-                    }
-                )
+                for piece, (start, end) in enumerate(zip(starts, starts[1:])):
+                    part = ids[start:end]
+                    values = (piece, start, end - start, crc32(part))
+                    rows.append(row)
+                    pieces.append((*values, part.astype(np.int32)) if with_ids else values)
+                held += len(ids)
+                if held >= STRETCH:
+                    yield batch_of(batch.column(0), rows, pieces)
+                    rows, pieces, held = [], [], 0
+            if rows:
+                yield batch_of(batch.column(0), rows, pieces)
 
-    docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc_id {key}, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    ids = ", ids array<int>" if with_ids else ""
+    return docs.mapInArrow(cut, f"doc_id {key}, piece int, start long, length long, ids_crc32 long{ids}")
 
 
 def best_fit(lengths: Iterable[tuple[int, int]], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -196,12 +206,12 @@ def _placed(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def _written_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def _written_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """The pieces, tokenised once and stored in ``spark.checkpoint.dir``."""
     spark = docs.sparkSession
     shared_root(spark)
     folder = new_run_folder(spark, "pieces")
-    _pieces(docs, tokenizer, capacity).withColumn("piece_id", F.monotonically_increasing_id()).write.parquet(folder)
+    _pieces(docs, tokenizer, capacity, with_ids).withColumn("piece_id", F.monotonically_increasing_id()).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -219,13 +229,13 @@ def pack_documents(docs: DataFrame, tokenizer: str = TOKENIZER, capacity: int =
     text is tokenised in parts; its ids are held by one task.
     """
     pieces = _written_pieces(docs, tokenizer, capacity)
-    return _placed(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), capacity)
+    return _placed(pieces.drop("piece_id"), capacity)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str = TOKENIZER, capacity: int = CAPACITY) -> DataFrame:
     """The sequences themselves: sequence_id, ids, and doc_ids, the documents that
     they hold, in order."""
-    pieces = _written_pieces(docs, tokenizer, capacity)
+    pieces = _written_pieces(docs, tokenizer, capacity, with_ids=True)
     places = _placed(pieces.select("doc_id", "piece", "length", "piece_id"), capacity)
     held = places.select("piece_id", "sequence_id", "offset").join(pieces.select("piece_id", "doc_id", "ids"), "piece_id")
     parts = held.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id"))).alias("parts"))
