@@ -9,11 +9,12 @@ step changes the counts of one character that enters and one that leaves.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.expressions import once
+
 #: Kind: (pattern, the group whose length counts, its least length).
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
@@ -62,11 +63,6 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, none, follow)).otherwise(none)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is read."""
-    return F.transform(F.array(value), use)[0]
-
-
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of ``width`` characters in a row.
     The time grows in proportion to the length of ``value``."""
@@ -87,12 +83,12 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
                 return F.get(weights, there + 1) - F.get(weights, there) - lost
 
             full = F.when(place > width, F.least(state["least"], state["sum"])).otherwise(state["least"])
-            return F.struct((state["sum"] + _once(shared, change)).alias("sum"), full.alias("least"))
+            return F.struct((state["sum"] + once(shared, change)).alias("sum"), full.alias("least"))
 
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
         return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, step, lambda state: math.log2(width) - F.least(state["least"], state["sum"]) / width)
 
-    return F.when(F.length(value) >= width, _once(F.split(value, ""), slide)).otherwise(F.lit(0.0))
+    return F.when(F.length(value) >= width, once(F.split(value, ""), slide)).otherwise(F.lit(0.0))
 
 
 def _looks_random(value: Column) -> Column:

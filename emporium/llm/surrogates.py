@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.expressions import once
 from emporium.session import shared_root
 
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Don|Doña|Signor|Signora|господин|госпожа)"
@@ -70,15 +71,12 @@ def _kind(value: Column) -> Column:
 
 
 def _stand_in(character: Column, number: Column) -> Column:
-    """The character of the same alphabet that ``number`` picks."""
-    # Letters of other alphabets become Latin ones.
-    other = lambda letters: F.substring(F.lit(letters), (F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
-    latin = F.when(character.rlike(r"\p{Lu}"), other("BCDFGHJKLMNPQRSTVWXYZ")).otherwise(other("bcdfghjklmnpqrstvwxyz"))
-    result = F.when(character.rlike(r"\p{L}"), latin).otherwise(character)
-    for letters in reversed(ALPHABETS):
-        pick = F.substring(F.lit(letters), (F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
-        result = F.when(F.instr(F.lit(letters), character) > 0, pick).otherwise(result)
-    return result
+    """The character of the same alphabet that ``number`` picks. Letters of other
+    alphabets become Latin ones."""
+    own = F.get(F.filter(F.array(*map(F.lit, ALPHABETS)), lambda letters: F.instr(letters, character) > 0), F.lit(0))
+    latin = F.when(character.rlike(r"\p{Lu}"), "BCDFGHJKLMNPQRSTVWXYZ").when(character.rlike(r"\p{L}"), "bcdfghjklmnpqrstvwxyz")
+    pick = lambda letters: F.substring(letters, (F.pmod(number, F.length(letters)) + 1).cast("int"), F.lit(1))
+    return F.coalesce(once(F.coalesce(own, latin), pick), character)
 
 
 def _check_digit(digits: Column) -> Column:
@@ -93,10 +91,17 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(F.sequence(F.lit(1), size), F.lit(0), add), F.lit(10)).cast("string")
 
 
-def _changed(text: Column, number, first: Column, last: Column) -> Column:
+def _changed(text: Column, digest: Column, first: Column, last: Column) -> Column:
     """``text`` with stand-ins for its characters from ``first`` to ``last``."""
-    change = lambda character, place: F.when((place >= first) & (place < last), _stand_in(character, number(place))).otherwise(character)
-    return F.array_join(F.transform(F.split(text, ""), change), "")
+
+    def change(plan: Column) -> Column:
+        def one(character: Column, place: Column) -> Column:
+            inside = (place >= plan["first"]) & (place < plan["last"])
+            return F.when(inside, _stand_in(character, F.xxhash64(plan["digest"], place))).otherwise(character)
+
+        return F.array_join(F.transform(F.split(text, ""), one), "")
+
+    return once(F.struct(digest.alias("digest"), first.alias("first"), last.alias("last")), change)
 
 
 def surrogate(value: Column, kind: Column, key: Column, draw: Column) -> Column:
@@ -107,18 +112,27 @@ def surrogate(value: Column, kind: Column, key: Column, draw: Column) -> Column:
     code. A name changes word by word, so that a surname alone gets what it
     gets beside a first name.
     """
-    keyed = lambda text: lambda place: F.xxhash64(F.sha2(F.concat_ws("\x00", key, kind, F.lower(text), draw).cast("binary"), 256), place)
-    number = keyed(value)
-    # Places up to ``first`` and after ``last`` stay as they are.
-    first = F.when(kind == "card", 1).when(kind == "iban", 2).when((kind == "phone") & value.startswith("+"), F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d\d", 0))).otherwise(0)
-    last = F.length(value) - F.when(kind == "email", F.length(F.substring_index(value, ".", -1)) + 1).otherwise(0)
-    changed = _changed(value, number, first, last)
+    digest = lambda text: F.sha2(F.concat_ws("\x00", key, kind, F.lower(text), draw).cast("binary"), 256)
     ending = lambda word: F.when(F.length(word) > NAME_ENDING + 2, NAME_ENDING).otherwise(0)
-    name = F.transform(F.split(value, " "), lambda word, place: F.when(place == 0, word).otherwise(_changed(word, keyed(word), F.lit(0), F.length(word) - ending(word))))
-    octets = F.array_join(F.transform(F.split(value, r"\."), lambda octet, place: (F.pmod(number(place), F.lit(254)) + 1).cast("string")), ".")
-    body = F.substring(changed, F.lit(1), F.length(changed) - 1)
-    card = F.concat(body, _check_digit(F.regexp_replace(body, r"\D", "")))
-    return F.when(kind == "name", F.array_join(name, " ")).when(kind == "ip", octets).when(kind == "card", card).otherwise(changed)
+
+    def with_check_digit(card: Column) -> Column:
+        body = F.substring(card, F.lit(1), F.length(card) - 1)
+        return once(body, lambda body: F.concat(body, once(F.regexp_replace(body, r"\D", ""), _check_digit)))
+
+    def stand_in(value: Column) -> Column:
+        # Places up to ``first`` and after ``last`` stay as they are.
+        country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d\d", 0))
+        first = F.when(kind == "card", 1).when(kind == "iban", 2).when((kind == "phone") & value.startswith("+"), country).otherwise(0)
+        last = F.length(value) - F.when(kind == "email", F.length(F.substring_index(value, ".", -1)) + 1).otherwise(0)
+        changed = _changed(value, digest(value), first, last)
+        word_by_word = lambda word, place: F.when(place == 0, word).otherwise(_changed(word, digest(word), F.lit(0), F.length(word) - ending(word)))
+        name = F.array_join(F.transform(F.split(value, " "), word_by_word), " ")
+        octet = lambda own: lambda _, place: (F.pmod(F.xxhash64(own, place), F.lit(254)) + 1).cast("string")
+        octets = once(digest(value), lambda own: F.array_join(F.transform(F.split(value, r"\."), octet(own)), "."))
+        other = once(changed, lambda text: F.when(kind == "card", with_check_digit(text)).otherwise(text))
+        return F.when(kind == "name", name).when(kind == "ip", octets).otherwise(other)
+
+    return once(value, stand_in)
 
 
 def _lengthened(value: Column, kind: Column, draw: Column) -> Column:
@@ -136,7 +150,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     Of the values that share a surrogate the first keeps it; the others draw
     again, as do values whose surrogate is a value itself, until none is left.
     """
-    values = values.distinct().withColumn("kind", _kind(F.col("value")))
+    # Few bytes, but much work for each: keep them in many tasks.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = values.distinct().repartition(tasks, "value").withColumn("kind", _kind(F.col("value")))
     # Spellings in other case are one value with one surrogate, apart from case.
     settled = values.withColumns({"draw": F.lit(0), "same": F.lower("value")})
     drawn = lambda frame: frame.withColumn("surrogate", surrogate(_lengthened(F.col("value"), F.col("kind"), F.col("draw")), F.col("kind"), F.lit(key), F.col("draw"))).checkpoint()
