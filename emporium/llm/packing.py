@@ -39,12 +39,13 @@ TOKENIZER = "byte_bpe_50k.json"
 #: Characters that are tokenised at a time.
 STRETCH = 1 << 20
 #: Words whose tokens a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 # Byte-level tokenizers split a text before the white space that follows a word,
 # so a word with the white space before it always has the same tokens.
 _WORDS = re.compile(r"\s*\S+|\s+")
 _WORD_END = re.compile(r"\S(?=\s)")
+_MARKS = frozenset(".,")
 
 
 class WordTokens:
@@ -63,11 +64,18 @@ class WordTokens:
         if len(self._known) + len(new) > KNOWN_WORDS:
             self._known.clear()
             new = set(chain.from_iterable(words))
-        new = list(new)
-        tokens = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update(zip(new, [array("I", found.ids).tobytes() for found in tokens]))
+        # A mark after a letter or digit is a token of its own.
+        marked = {word for word in new if word[-1] in _MARKS and word[-2:-1].isalnum()}
+        self._learn(new.difference(marked).union(_MARKS, [word[:-1] for word in marked]).difference(self._known))
+        known = self._known
+        known.update([(word, known[word[:-1]] + known[word[-1]]) for word in marked])
         return [np.frombuffer(b"".join(map(self._known.__getitem__, found)), "<u4") for found in words]
 
+    def _learn(self, words: set[str]) -> None:
+        words = list(words)
+        tokens = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self._known.update(zip(words, [array("I", found.ids).tobytes() for found in tokens]))
+
 
 @lru_cache(maxsize=1)
 def _word_tokens(tokenizer: str) -> WordTokens:

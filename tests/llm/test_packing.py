@@ -61,7 +61,7 @@ def test_best_fit_equals_plain_version(seed):
 @pytest.mark.parametrize("stretch", [1 << 20, 5])
 def test_ids_equal_the_tokenizer(tokenizer, monkeypatch, stretch):
     monkeypatch.setattr(packing, "STRETCH", stretch)
-    texts = ["", None, "  a  b ", "It's 3.5%\t\t　 z\x1c y\x85 é  ", "\n\nx<|endoftext|> y\n z", "多字 " * 9, " ", "x" * 90, "one two\r\n" * 9]
+    texts = ["", None, "  a  b ", "It's 3.5%\t\t　 z\x1c y\x85 é  ", "\n\nx<|endoftext|> y\n z", "多字 " * 9, " ", "x" * 90, "one two\r\n" * 9, "a. b², c). d.. . , 4.5, it's. é. .,"]
     got = list(packing.document_ids(pa.array(texts), packing.TOKENIZER))
     assert [ids.tolist() for ids in got] == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
 
