@@ -123,45 +123,3 @@ class MonthTables:
         self.fs.write_text(pending, json.dumps({"tables": self.tables, "batches": self.batches}))
         self.fs.rename(pending, self._commit_file(self.number + 1))
         self.number += 1
-
-
-class MonthPartitionedTable:
-    """One table upserted by key. ``stable_months`` declares that a key's
-    month never changes (an order's purchase time is fixed once placed);
-    upserts then rewrite the batch's own months without scanning stored
-    keys."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], month_source: str,
-                 stable_months: bool = False):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.month_source = month_source
-        self.stable_months = stable_months
-
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(MONTH, month_of(F.col(self.month_source)))
-
-    def exists(self) -> bool:
-        return "rows" in MonthTables(self.spark, self.path).tables
-
-    def read(self) -> DataFrame:
-        return MonthTables(self.spark, self.path).read("rows").drop(MONTH)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        tables = MonthTables(self.spark, self.path)
-        tables.write("rows", self._with_month(rows), replaces=None)
-        tables.commit()
-
-    def upsert(self, batch: DataFrame, check_keys: bool = True) -> list[str]:
-        """Replace rows whose key is in ``batch`` by the batch rows and add
-        the rest. A batch holding a key twice is rejected before anything is
-        written (skip the check with ``check_keys`` when the caller already
-        keeps one row per key). Returns the months rewritten."""
-        if check_keys:
-            require_unique(batch, self.keys)
-        tables = MonthTables(self.spark, self.path)
-        months = tables.upsert("rows", self._with_month(batch), self.keys, () if self.stable_months else None)
-        tables.commit()
-        return months

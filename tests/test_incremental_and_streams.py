@@ -3,6 +3,8 @@ once across stops and restarts."""
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from emporium.operators.staging import Staged
 from emporium.plans import queries
 from emporium.plans.incremental import MonthlyModels
 from emporium.sources.fs import HadoopFS
-from emporium.sources.monthly import MonthPartitionedTable, MonthTables
+from emporium.sources.keyed import KeyedTable
+from emporium.sources.monthly import MonthTables
 from emporium.sources.tables import DataFrames
 from emporium.streaming import jobs as streams
 from tests.golden import raw_columns, raw_frames
@@ -84,34 +87,12 @@ def test_append_stream_is_exactly_once(spark, scratch, small):
 def test_upsert_stream_keeps_latest_row(spark, scratch, small):
     orders = _raw(spark, small, schemas.RAW_ORDERS)
     _land(spark, orders, f"{scratch}/landing", 3)
-    table = MonthPartitionedTable(spark, f"{scratch}/orders", ["order_id"], "order_purchase_timestamp")
+    table = KeyedTable(spark, f"orders_{uuid.uuid4().hex}", f"{scratch}/orders", ["order_id"], parts=4)
     source = streams.parquet_stream(spark, f"{scratch}/landing/*", orders.schema, files_per_batch=1)
     streams.upsert_stream(source, table, f"{scratch}/cp")
     assert _same(table.read(), orders)
 
 
-def test_month_table_upsert_rewrites_only_touched_months(spark, scratch):
-    table = MonthPartitionedTable(spark, f"{scratch}/t", ["order_id"], "ts")
-    first = spark.createDataFrame(
-        [("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "b"), ("o3", None, "c")],
-        "order_id string, ts string, status string",
-    )
-    table.upsert(first)
-    # o2 moves from February to March, o4 is new; January is untouched.
-    batch = spark.createDataFrame(
-        [("o2", "2021-03-02 00:00:00", "moved"), ("o4", "2021-03-09 00:00:00", "d")],
-        "order_id string, ts string, status string",
-    )
-    months = table.upsert(batch)
-    assert sorted(months) == ["2021-02", "2021-03"]
-    assert sorted(tuple(r) for r in table.read().collect()) == [
-        ("o1", "2021-01-05 10:00:00", "a"),
-        ("o2", "2021-03-02 00:00:00", "moved"),
-        ("o3", None, "c"),
-        ("o4", "2021-03-09 00:00:00", "d"),
-    ]
-
-
 def test_latest_per_key_within_batch(spark):
     batch = spark.createDataFrame(
         [("o1", "second", 2), ("o2", "x", 3), ("o1", "first", 1)], f"order_id string, status string, {streams.ARRIVAL} int"
@@ -137,7 +118,7 @@ def test_later_file_wins_within_one_micro_batch(spark, scratch):
     early = [(f"o{i}", "2021-01-05 10:00:00", "old") for i in range(500)]
     _land_file(spark, scratch, "z", early, 0)
     _land_file(spark, scratch, "a", [("o7", "2021-01-05 10:00:00", "new"), ("o7", "2021-01-05 10:00:00", "newest")], 1)
-    table = MonthPartitionedTable(spark, f"{scratch}/orders", ["order_id"], "order_purchase_timestamp")
+    table = KeyedTable(spark, f"orders_{uuid.uuid4().hex}", f"{scratch}/orders", ["order_id"], parts=4)
     source = streams.parquet_stream(spark, f"{scratch}/in", spark.createDataFrame([], ORDER_ROW).schema)
     streams.upsert_stream(source, table, f"{scratch}/cp")
     assert table.read().count() == 500
@@ -167,17 +148,6 @@ def test_export_with_reordered_columns_stops_the_watch(spark, scratch):
     assert not [f for f in fs.list_files(f"{scratch}/raw") if f.path.endswith(".parquet")]
 
 
-def test_stable_months_skip_the_key_scan(spark, scratch):
-    table = MonthPartitionedTable(spark, f"{scratch}/t", ["order_id"], "ts", stable_months=True)
-    table.upsert(spark.createDataFrame([("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "b")],
-                                       "order_id string, ts string, status string"))
-    months = table.upsert(spark.createDataFrame([("o2", "2021-02-01 00:00:00", "paid")],
-                                                "order_id string, ts string, status string"))
-    assert months == ["2021-02"]
-    assert sorted(tuple(r) for r in table.read().collect()) == [
-        ("o1", "2021-01-05 10:00:00", "a"), ("o2", "2021-02-01 00:00:00", "paid")]
-
-
 def test_continuous_append_stream(spark, scratch, small):
     items = _raw(spark, small, schemas.RAW_ITEMS)
     _land(spark, items, f"{scratch}/landing-c", 2)
