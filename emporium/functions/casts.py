@@ -15,6 +15,9 @@ MONEY = "decimal(28,9)"
 
 _WIDE_DECIMAL = "decimal(38,9)"
 
+# A time zone offset behind the time of a timestamp's text.
+_OFFSET = r":[0-9.]+ ?(Z|[+-][0-9]{1,2}(:?[0-9]{2})?)$"
+
 
 def strict_cast(column: Column, data_type: str, label: str) -> Column:
     """Cast ``column`` to ``data_type``; a non-null value that does not
@@ -49,8 +52,13 @@ def to_money(column: Column, label: str = "value") -> Column:
 
 def to_timestamp(column: Column, label: str = "value") -> Column:
     """Wall-clock timestamp without time zone from 'YYYY-MM-DD HH:MM:SS'
-    text, independent of the session time zone."""
-    return strict_cast(column, "timestamp_ntz", label)
+    text, independent of the session time zone. Text with an offset (+03:00, Z)
+    gives the time in UTC."""
+    instant = F.unix_micros(column.cast("string").try_cast("timestamp"))
+    in_utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=instant.cast("decimal(24,6)") / 1000000)
+    text = column.cast("string")
+    zoned = (F.length(text) > 19) & text.rlike(_OFFSET)
+    return F.when(zoned & instant.isNotNull(), in_utc).otherwise(strict_cast(column, "timestamp_ntz", label))
 
 
 def to_double(column: Column, label: str = "value") -> Column:
@@ -105,7 +113,12 @@ def sql_cast(kind: str, column: str, label: str) -> str:
     if kind == "money":
         return _sql_strict(column, "DECIMAL(28,9)", label)
     if kind == "timestamp":
-        return _sql_strict(column, "TIMESTAMP_NTZ", label)
+        # Plain times have 19 characters; only longer text is searched for an offset.
+        text = f"CAST({column} AS STRING)"
+        instant = f"unix_micros(try_cast({text} AS TIMESTAMP))"
+        in_utc = f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, CAST({instant} AS DECIMAL(24,6)) / 1000000)"
+        zoned = f"length({text}) > 19 AND {text} RLIKE '{_OFFSET}' AND {instant} IS NOT NULL"
+        return f"CASE WHEN {zoned} THEN {in_utc} ELSE {_sql_strict(column, 'TIMESTAMP_NTZ', label)} END"
     if kind == "double":
         return _sql_strict(column, "DOUBLE", label)
     return f"CAST({column} AS STRING)"

@@ -78,3 +78,18 @@ def test_sql_text_and_column_casts_agree(spark):
     )
     assert by_column.schema == by_sql.schema
     assert by_column.collect() == by_sql.collect()
+
+
+def test_timestamps_with_an_offset_become_utc(spark):
+    """In views too, and whatever the session's zone."""
+    texts = {
+        "2021-03-01 10:00:00+03:00": "2021-03-01 07:00:00",
+        "2021-03-01T10:00:00Z": "2021-03-01 10:00:00",
+        "2018-11-04 00:30:00.25-02:00": "2018-11-04 02:30:00.250000",
+        "2021-03-01 10:00:00.5": "2021-03-01 10:00:00.500000",
+        "2018-11-04 00:30:00": "2018-11-04 00:30:00",
+        "2021-03-01": "2021-03-01 00:00:00",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", casts.to_timestamp(F.col("t")).alias("a"), F.expr(casts.sql_cast("timestamp", "`t`", "t")).alias("b")).collect()
+    assert {r.t: str(r.a) for r in rows} == {r.t: str(r.b) for r in rows} == texts
