@@ -14,16 +14,23 @@ Applying a batch:
    product or seller comes with the batch. Their months, before and after the
    batch, are the only ones rebuilt (a late review restates its order's month).
    Only this month list reaches the driver.
-2. Items, payments and reviews go to the month of their order. Rows that arrive
-   before their order wait in a part of their own, which every batch reads.
-3. Only changed orders go through the join; lines of unchanged orders in the
-   affected months are carried over.
-4. One commit shows all changed tables at once and records the batch id. A job
-   stopped earlier has changed nothing, and runs again from the start.
+2. All rows of the changed orders, as they are after the batch, are set down in a
+   folder of the batch. Items, payments and reviews have the month of their order;
+   those that arrive before it wait in a part of their own until it comes.
+3. Only changed orders go through the join. In each touched month of each table,
+   their rows replace the earlier ones; all other rows are carried over.
+4. Once everything is written, the partitions are pointed at the new folders and
+   the batch is noted as done. A batch that was stopped, wherever that was, is
+   finished by applying it again: step 3 starts from the folder of step 2, so it
+   gives the same tables however often it runs.
+
+One job at a time may write; between the first and the last pointed partition
+readers can see some tables after the batch and others before it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
@@ -35,8 +42,9 @@ from emporium import schemas
 from emporium.functions.casts import to_timestamp
 from emporium.operators import enrich, marts
 from emporium.operators.staging import Staged
-from emporium.session import shared_root
-from emporium.sources.monthly import MONTH, NO_MONTH, MonthTables, month_of, require_unique
+from emporium.sources.keyed import KeyedTable, require_unique
+from emporium.sources.monthly import MONTH, NO_MONTH, MonthTable, month_of
+from emporium.sources.tables import DataFrames
 
 DETAILS = (schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)
 ORDER_KEYED = (schemas.RAW_ORDERS, *DETAILS)
@@ -47,6 +55,8 @@ LOOKUP_KEYS = {
 }
 # The month of rows whose order has not arrived.
 UNPLACED = "unplaced"
+# Steps of a batch.
+STAGED, DONE = "staged", "done"
 
 
 def seller_month_partials(lines: DataFrame) -> DataFrame:
@@ -87,57 +97,50 @@ def _mean(total: str, count: str) -> F.Column:
     return F.when(n > 0, F.sum(total).cast("double") / n)
 
 
-class _Rows:
-    """Current raw tables as a table source: all rows, or those of ``changed``
-    orders, read from ``months`` only."""
-
-    def __init__(self, tables: MonthTables, changed: DataFrame | None = None, months: Collection[str] | None = None):
-        self.tables = tables
-        self.changed = changed
-        self.months = months
-
-    def read(self, name: str) -> DataFrame:
-        if self.changed is None or name not in ORDER_KEYED:
-            return self.tables.read(name).drop(MONTH)
-        return self.tables.read(name, self.months).drop(MONTH).join(self.changed, "order_id", "left_semi")
-
-
 def _order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(MONTH, month_of(to_timestamp(F.col("order_purchase_timestamp"))))
 
 
-def _placed(rows: DataFrame, order_months: DataFrame, otherwise: Column) -> DataFrame:
-    """``rows`` with the month of their order, or ``otherwise`` for an order
-    that is not in ``order_months``."""
-    month = F.coalesce(F.col("_order_month"), otherwise).alias(MONTH)
+def _placed(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """``rows`` with the month of their order, or ``UNPLACED`` if it is not in
+    ``orders``."""
+    months = orders.groupBy("order_id").agg(F.min(MONTH).alias("_order_month"))
+    month = F.coalesce("_order_month", F.lit(UNPLACED)).alias(MONTH)
     columns = [c for c in rows.columns if c != MONTH]
-    return rows.join(order_months.withColumnRenamed(MONTH, "_order_month"), "order_id", "left").select(*columns, month)
+    return rows.join(months, "order_id", "left").select(*columns, month)
 
 
-def _lines(source: _Rows) -> DataFrame:
-    lines = enrich.order_lines(Staged.from_source(source))
+def _lines(frames: Mapping[str, DataFrame]) -> DataFrame:
+    lines = enrich.order_lines(Staged.from_source(DataFrames(frames)))
     return lines.withColumn(MONTH, month_of(F.col("order_purchase_timestamp")))
 
 
 class MonthlyModels:
-    """Raw tables, order lines and marts below ``root``."""
+    """Raw tables, order lines and marts as tables of the catalog's ``database``,
+    with their files below ``root``. The catalog must outlive the job (a Hive
+    metastore) if the tables are to."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
+        self.database = database
         self.root = root.rstrip("/")
-        shared_root(spark)  # checkpoints need the shared folder
+        self.batches = f"{database}.batches"
 
     # Reading
 
-    def _tables(self) -> MonthTables:
-        return MonthTables(self.spark, self.root)
+    def _table(self, name: str) -> MonthTable:
+        return MonthTable(self.spark, f"{self.database}.{name}", f"{self.root}/{name}")
+
+    def _lookup(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.database}.{name}", f"{self.root}/{name}", [LOOKUP_KEYS[name]])
 
     def exists(self) -> bool:
-        return bool(self._tables().tables)
+        """Whether a full build has finished."""
+        return self.spark.catalog.databaseExists(self.database) and self.spark.catalog.tableExists(self.batches)
 
     def read(self, name: str) -> DataFrame:
         """Current raw table ``name``."""
-        return self._tables().read(name).drop(MONTH)
+        return self._lookup(name).read() if name in LOOKUP_KEYS else self._table(name).read().drop(MONTH)
 
     def order_lines(self) -> DataFrame:
         return self.read("order_lines").select(*schemas.ORDER_LINE_COLUMNS)
@@ -172,69 +175,78 @@ class MonthlyModels:
 
     # Writing
 
-    @staticmethod
-    def _write_models(tables: MonthTables, lines: DataFrame, months: Collection[str] | None) -> None:
-        """Write ``lines`` as all lines of ``months`` (None: of every month)
-        and the marts from the written lines, so the join runs once."""
-        tables.write("order_lines", lines, replaces=months)
-        written = tables.read("order_lines", months)
+    def _write(self, raw: Mapping[str, DataFrame], lines: DataFrame, months: Collection[str] | None) -> None:
+        """Make ``raw`` and ``lines`` all rows of ``months`` (None: of every month),
+        and build the marts from the written lines, so that the join runs once."""
+        fresh = {name: self._table(name).write(rows) for name, rows in raw.items()}
+        fresh["order_lines"] = self._table("order_lines").write(lines)
+        written = self._table("order_lines").written(fresh["order_lines"])
         daily = marts.daily_sales(written)
-        tables.write("daily_sales", daily.withColumn(MONTH, month_of(F.col("order_date"))), replaces=months)
-        tables.write("seller_months", seller_month_partials(written), replaces=months)
-        tables.write("state_months", state_month_partials(written), replaces=months)
+        fresh["daily_sales"] = self._table("daily_sales").write(daily.withColumn(MONTH, month_of(F.col("order_date"))))
+        fresh["seller_months"] = self._table("seller_months").write(seller_month_partials(written))
+        fresh["state_months"] = self._table("state_months").write(state_month_partials(written))
+        for name, rows in fresh.items():
+            waiting = {UNPLACED} if name in DETAILS else set()
+            self._table(name).show(rows, None if months is None else waiting.union(months))
 
     def full_build(self, frames: Mapping[str, DataFrame]) -> None:
         """Load ``frames`` as the raw tables (replacing them) and build every
         month."""
-        tables = self._tables()
-        tables.write(schemas.RAW_ORDERS, _order_month(frames[schemas.RAW_ORDERS]), replaces=None)
-        order_months = tables.read(schemas.RAW_ORDERS).groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.batches}")
+        orders = _order_month(frames[schemas.RAW_ORDERS])
+        raw = {schemas.RAW_ORDERS: orders}
         for name, frame in frames.items():
             if name in DETAILS:
-                tables.write(name, _placed(frame, order_months, F.lit(UNPLACED)), replaces=None)
+                raw[name] = _placed(frame, orders)
+            elif name in LOOKUP_KEYS:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
+                self._lookup(name).upsert(frame, unique=True)
             elif name != schemas.RAW_ORDERS:
-                tables.write(name, frame.withColumn(MONTH, F.lit(NO_MONTH)), replaces=None)
-        self._write_models(tables, _lines(_Rows(tables)), None)
-        tables.batches.clear()
-        tables.commit()
-
-    @staticmethod
-    def _add_lookup(tables: MonthTables, name: str, frame: DataFrame, key: str) -> None:
-        """New keys are added as they are; the table is rewritten only when
-        the batch restates a stored key, or to merge many small writes."""
-        require_unique(frame, [key])
-        stored = tables.read(name)
-        rows = frame.withColumn(MONTH, F.lit(NO_MONTH)).select(*stored.columns)
-        restated = not stored.join(frame.select(key), key, "left_semi").isEmpty()
-        if restated or tables.crowded(name):
-            kept = stored.join(frame.select(key), key, "left_anti").select(*stored.columns)
-            tables.write(name, kept.unionByName(rows), replaces=None)
-        else:
-            tables.write(name, rows)
-
-    @staticmethod
-    def _add_details(tables: MonthTables, name: str, frame: DataFrame | None, order_months: DataFrame,
-                     rewritten: set[str]) -> None:
-        """Add a batch's rows to the months of their orders. Stored rows of
-        the months in ``rewritten`` are written again, each to the month that
-        its order has now."""
-        if frame is not None:
-            rewritten = rewritten | tables.crowded(name)
-        stored = tables.read(name, rewritten)
-        rows = _placed(stored, order_months, F.col(MONTH)) if rewritten else None
-        if frame is not None:
-            added = _placed(frame, order_months, F.lit(UNPLACED)).select(*stored.columns)
-            rows = added if rows is None else rows.unionByName(added)
-        if rows is not None:
-            tables.write(name, rows, replaces=rewritten)
-
-    def apply_batch(self, batch_id: str | None, frames: Mapping[str, DataFrame], orders_unique: bool = False) -> list:
+                raw[name] = frame.withColumn(MONTH, F.lit(NO_MONTH))
+        self._write(raw, _lines(frames), None)
+        self.spark.sql(
+            f"CREATE TABLE {self.batches} (batch string, step string, folder string, months array<string>)"
+            f" USING parquet LOCATION '{self.root}/batches/{uuid.uuid4().hex}'"
+        )
+
+    def _note(self, batch_id: str, step: str, folder: str, months: Collection[str]) -> None:
+        row = self.spark.createDataFrame([(batch_id, step, folder, sorted(months))], self.spark.table(self.batches).schema)
+        row.coalesce(1).write.insertInto(self.batches)
+
+    def _stage(self, folder: str, frames: Mapping[str, DataFrame]) -> set[str]:
+        """Write the changed orders' ids and all their rows, as they are after the
+        batch, to ``folder``. Returns their months before and after it."""
+        named = [f.select(F.col("order_id").cast("string")) for name, f in frames.items() if name in ORDER_KEYED]
+        for name, key in LOOKUP_KEYS.items():
+            if name in frames:
+                users = schemas.RAW_ORDERS if name == schemas.RAW_CUSTOMERS else schemas.RAW_ITEMS
+                named.append(self.read(users).join(frames[name].select(key), key, "left_semi").select("order_id"))
+        reduce(DataFrame.unionByName, named).distinct().write.parquet(f"{folder}/changed")
+        changed = self.spark.read.parquet(f"{folder}/changed")
+
+        stored = self._table(schemas.RAW_ORDERS).read()
+        before = {r[0] for r in stored.join(changed, "order_id", "left_semi").select(MONTH).distinct().collect()}
+        for name in ORDER_KEYED:
+            stored = self._table(name).read(before if name == schemas.RAW_ORDERS else before | {UNPLACED})
+            rows = stored.join(changed, "order_id", "left_semi").select(*stored.columns)
+            if name == schemas.RAW_ORDERS and name in frames:
+                rows = rows.join(frames[name], "order_id", "left_anti").select(*stored.columns)
+                rows = rows.unionByName(_order_month(frames[name]).select(*stored.columns))
+            elif name in frames:
+                rows = rows.unionByName(frames[name].withColumn(MONTH, F.lit(UNPLACED)).select(*stored.columns))
+            if name in DETAILS:
+                rows = _placed(rows, self.spark.read.parquet(f"{folder}/{schemas.RAW_ORDERS}"))
+            rows.write.parquet(f"{folder}/{name}")
+        after = self.spark.read.parquet(f"{folder}/{schemas.RAW_ORDERS}").select(MONTH).distinct().collect()
+        return before | {r[0] for r in after}
+
+    def apply_batch(self, batch_id: str, frames: Mapping[str, DataFrame], orders_unique: bool = False) -> list:
         """Apply one batch of raw rows and rebuild the months it touches.
         Orders, customers, products and sellers replace stored rows with their
         id; items, payments and reviews are added. A batch id that has been
-        applied before changes nothing, even after later batches. ``None``
-        skips that check and is for batches that add no items, payments or
-        reviews, which may be repeated safely.
+        applied before changes nothing, even after later batches; one that was
+        stopped is finished, and until then no other batch is accepted.
 
         Returns the first days of the months rebuilt (None for orders without
         a purchase time). ``orders_unique`` skips the repeated-key check on
@@ -242,41 +254,39 @@ class MonthlyModels:
         unknown = set(frames) - set(ORDER_KEYED) - set(LOOKUP_KEYS)
         if unknown:
             raise ValueError(f"batches cannot carry {sorted(unknown)}")
-        if batch_id is None and set(frames) & set(DETAILS):
-            raise ValueError("a batch with items, payments or reviews needs an id")
-        tables = self._tables()
-        if batch_id is not None and batch_id in tables.batches:
+        noted = self.spark.table(self.batches)
+        steps = {row.step: row for row in noted.where(F.col("batch") == batch_id).collect()}
+        if DONE in steps:
             return []
-
-        named = [f.select(F.col("order_id").cast("string")) for name, f in frames.items() if name in ORDER_KEYED]
-        for name, key in LOOKUP_KEYS.items():
-            if name in frames:
-                users = schemas.RAW_ORDERS if name == schemas.RAW_CUSTOMERS else schemas.RAW_ITEMS
-                named.append(tables.read(users).join(frames[name].select(key), key, "left_semi").select("order_id"))
-                self._add_lookup(tables, name, frames[name], key)
-        changed = reduce(DataFrame.unionByName, named).distinct().checkpoint()
-
-        before = tables.read(schemas.RAW_ORDERS).join(changed, "order_id", "left_semi").select("order_id", MONTH)
-        before = before.checkpoint()
-        months = {r[0] for r in before.select(MONTH).distinct().collect()}
-        after, left = before, set()
-        if schemas.RAW_ORDERS in frames:
-            orders = _order_month(frames[schemas.RAW_ORDERS])
-            if not orders_unique:
-                require_unique(orders, ["order_id"])
-            incoming = orders.select("order_id", MONTH)
-            moved = before.join(incoming.withColumnRenamed(MONTH, "_to"), "order_id").where(F.col(MONTH) != F.col("_to"))
-            left = {r[0] for r in moved.select(MONTH).distinct().collect()}
-            after = before.join(incoming, "order_id", "left_anti").unionByName(incoming)
-            months |= set(tables.upsert(schemas.RAW_ORDERS, orders, ["order_id"], former=months))
-        order_months = after.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
-        for name in DETAILS:
-            if name in frames or left:
-                self._add_details(tables, name, frames.get(name), order_months, left)
-
-        fresh = _lines(_Rows(tables, changed, months | {UNPLACED}))
-        stored = tables.read("order_lines", months)
-        kept = stored.join(changed, "order_id", "left_anti").select(*stored.columns)
-        self._write_models(tables, kept.unionByName(fresh.select(*stored.columns)), months)
-        tables.commit(batch_id)
+        stopped = noted.join(noted.where(F.col("step") == DONE).select("batch"), "batch", "left_anti")
+        stopped = stopped.where(F.col("batch") != batch_id).first()
+        if stopped:
+            raise RuntimeError(f"batch {stopped.batch} was stopped; apply it again first")
+        if STAGED in steps:
+            folder, months = steps[STAGED].folder, set(steps[STAGED].months)
+        else:
+            for name in set(frames) & set(LOOKUP_KEYS):
+                require_unique(frames[name], [LOOKUP_KEYS[name]])
+            if schemas.RAW_ORDERS in frames and not orders_unique:
+                require_unique(frames[schemas.RAW_ORDERS], ["order_id"])
+            folder = f"{self.root}/staged/{uuid.uuid4().hex}"
+            months = self._stage(folder, frames)
+            self._note(batch_id, STAGED, folder, months)
+
+        for name in set(frames) & set(LOOKUP_KEYS):
+            self._lookup(name).upsert(frames[name], unique=True)
+        changed = self.spark.read.parquet(f"{folder}/changed")
+        staged = {name: self.spark.read.parquet(f"{folder}/{name}") for name in ORDER_KEYED}
+        others = {name: self.read(name) for name in (*LOOKUP_KEYS, schemas.RAW_CATEGORIES)}
+
+        def replaced(name: str, rows: DataFrame) -> DataFrame:
+            stored = self._table(name).read(months | {UNPLACED})
+            kept = stored.join(changed, "order_id", "left_anti").select(*stored.columns)
+            return kept.unionByName(rows.select(*stored.columns))
+
+        # Without new orders no other row changes its month.
+        rewritten = ORDER_KEYED if schemas.RAW_ORDERS in frames else set(DETAILS) & set(frames)
+        lines = _lines({name: rows.drop(MONTH) for name, rows in staged.items()} | others)
+        self._write({name: replaced(name, staged[name]) for name in rewritten}, replaced("order_lines", lines), months)
+        self._note(batch_id, DONE, folder, months)
         return [None if m == NO_MONTH else date.fromisoformat(f"{m}-01") for m in sorted(months)]

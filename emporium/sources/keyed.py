@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.sources.partitions import create_partitioned, point_partitions
+
 #: The partition column.
 PART = "part"
 
@@ -24,6 +26,11 @@ class RepeatedKeys(ValueError):
     """A batch has several rows for one key."""
 
 
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
+    if not rows.groupBy(*keys).count().where("count > 1").isEmpty():
+        raise RepeatedKeys(f"the batch repeats a value of {', '.join(keys)}")
+
+
 class KeyedTable:
     """The catalog table ``name``, whose files lie below ``folder``. ``parts``
     should leave about a gigabyte in each and is fixed once the table exists."""
@@ -49,7 +56,7 @@ class KeyedTable:
         rows = rows.persist()
         try:
             touched = sorted(row[0] for row in rows.select(part).distinct().collect())
-            if not touched:
+            if not touched and self.exists():
                 return []
             stored = None
             if self.exists():
@@ -59,28 +66,17 @@ class KeyedTable:
             merged.repartition(PART).write.partitionBy(PART).parquet(fresh)
         finally:
             rows.unpersist()
-        self._point(merged, touched, fresh)
-        return touched
-
-    def _point(self, merged: DataFrame, touched: list[int], fresh: str) -> None:
         if not self.exists():
-            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in merged.schema)
-            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY ({PART}) LOCATION '{self.folder}'")
-        places = {part: f"PARTITION ({PART} = {part})" for part in touched}
-        held = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        new = [part for part in touched if f"{PART}={part}" not in held]
-        if new:
-            added = " ".join(f"{places[part]} LOCATION '{fresh}/{PART}={part}'" for part in new)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
-        for part in set(touched).difference(new):
-            self.spark.sql(f"ALTER TABLE {self.name} {places[part]} SET LOCATION '{fresh}/{PART}={part}'")
+            create_partitioned(self.spark, self.name, merged.schema, PART, self.folder)
+        point_partitions(self.spark, self.name, PART, {part: f"{fresh}/{PART}={part}" for part in touched})
+        return touched
 
     def upsert(self, rows: DataFrame, unique: bool = False) -> list[int]:
         """Add ``rows``; a row replaces the stored one with its keys. A batch that
         repeats a key is rejected and changes nothing; ``unique`` says that the
         caller has seen to that."""
-        if not unique and not rows.groupBy(*self.keys).count().where("count > 1").isEmpty():
-            raise RepeatedKeys(f"the batch repeats a value of {', '.join(self.keys)}")
+        if not unique:
+            require_unique(rows, self.keys)
 
         def replace(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
             if stored is None:

@@ -1,33 +1,24 @@
-"""Tables stored by month and changed all at once.
+"""Tables stored by month, as partitions of ordinary Parquet tables in Spark's catalog.
 
-Upserting into a plain table rewrites all of it for every batch. Here rows are
-stored by a month, so a batch rewrites only the months it touches, whatever the
-table's size. Nothing is overwritten in place: new contents go to new folders,
-and one small commit file, put in place by an atomic rename, says which folders
-make up every table. A job stopped at any point therefore leaves the last
-committed state of all tables, and readers never see half a batch. Replaced
-folders stay on disk.
-
-    <root>/data/<table>/<write>/in_month=2021-01/part-*.parquet
-    <root>/commits/000000000007.json
+A change writes the new contents of the months it touches to a fresh folder and
+then points those partitions at it. Files of other months stay as they are, and
+whatever reads the old files goes on undisturbed. Replaced folders stay on disk.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.sources.fs import HadoopFS
+from emporium.sources.partitions import create_partitioned, partition_values, point_partitions
 
 MONTH = "load_month"
 NO_MONTH = "none"
-_FOLDER = "in_month"
 
 
 def month_of(timestamp: Column) -> Column:
@@ -37,89 +28,44 @@ def month_of(timestamp: Column) -> Column:
     return F.when(F.length(text) > 0, text).otherwise(F.lit(NO_MONTH))
 
 
-def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
-    most = batch.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if most is not None and most > 1:
-        raise ValueError(f"upsert batch repeats a key of {list(keys)}")
-
-
-class MonthTables:
-    """The tables below ``root`` as last committed, plus what this object has
-    written since. Others see its writes, all together, after ``commit``."""
+class MonthTable:
+    """The catalog table ``name``, whose files lie below ``folder``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.fs = HadoopFS(spark)
-        numbers = [int(name[:-5]) for name, _ in self.fs.list_dir(f"{self.root}/commits") if name.endswith(".json")]
-        self.number = max(numbers, default=0)
-        saved = json.loads(self.fs.read_text(self._commit_file(self.number))) if numbers else {}
-        self.tables: dict[str, dict] = saved.get("tables", {})
-        self.batches: list[str] = saved.get("batches", [])
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self.root}/commits/{number:012d}.json"
-
-    def months(self, name: str) -> list[str]:
-        return list(self.tables[name]["months"])
-
-    def crowded(self, name: str, most_folders: int = 16) -> set[str]:
-        """Months made up of so many small writes that they are worth merging."""
-        return {month for month, folders in self.tables[name]["months"].items() if len(folders) >= most_folders}
-
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """Rows of ``months`` (default all) with their ``MONTH``. Only the
-        folders of those months are listed and read."""
-        table = self.tables[name]
-        schema = T.StructType.fromJson(table["schema"])
-        folders = [
-            f"{self.root}/data/{folder}"
-            for month, written in table["months"].items()
-            if months is None or month in months
-            for folder in written
-        ]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-
-    def write(self, name: str, rows: DataFrame, replaces: Collection[str] | None = ()) -> None:
-        """Add ``rows``, each to its ``MONTH``, after dropping all earlier rows
-        of the months in ``replaces`` (None: of the whole table). The rebalance
-        gathers a month into few files and splits one that is too large for a
-        task."""
-        target = f"{name}/{uuid.uuid4().hex}"
-        laid_out = rows.withColumn(_FOLDER, F.col(MONTH)).hint("rebalance", _FOLDER)
-        laid_out.write.partitionBy(_FOLDER).parquet(f"{self.root}/data/{target}")
-        months: dict[str, list[str]] = {}
-        if replaces is not None and name in self.tables:
-            months = {m: list(f) for m, f in self.tables[name]["months"].items() if m not in replaces}
-        for entry, is_folder in self.fs.list_dir(f"{self.root}/data/{target}"):
-            if is_folder and entry.startswith(f"{_FOLDER}="):
-                months.setdefault(unquote(entry.partition("=")[2]), []).append(f"{target}/{entry}")
-        self.tables[name] = {"schema": json.loads(rows.schema.json()), "months": months}
-
-    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], former: Collection[str] | None = None) -> list[str]:
-        """Replace the rows whose key is in ``batch`` (which has a ``MONTH``)
-        and add the rest. ``former`` names the months that hold these keys
-        now, where the caller knows; otherwise the stored keys are scanned.
-        Returns the months rewritten."""
-        if name not in self.tables:
-            self.write(name, batch)
-            return self.months(name)
-        wanted = batch.select(*keys)
-        touched = batch.select(MONTH)
-        if former is None:
-            touched = touched.unionByName(self.read(name).join(wanted, list(keys), "left_semi").select(MONTH))
-        months = sorted({r[0] for r in touched.distinct().collect()} | set(former or ()))
-        stored = self.read(name, months)
-        kept = stored.join(wanted, list(keys), "left_anti").select(*stored.columns)
-        self.write(name, kept.unionByName(batch.select(*stored.columns)), replaces=months)
-        return months
-
-    def commit(self, batch_id: str | None = None) -> None:
-        """Make everything written so far the current state. Fails, changing
-        nothing, if another job has committed since this object was made."""
-        if batch_id is not None:
-            self.batches.append(batch_id)
-        pending = f"{self.root}/commits/{uuid.uuid4().hex}.pending"
-        self.fs.write_text(pending, json.dumps({"tables": self.tables, "batches": self.batches}))
-        self.fs.rename(pending, self._commit_file(self.number + 1))
-        self.number += 1
+        self.name = name
+        self.folder = folder.rstrip("/")
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """Rows of ``months`` (default all) with their ``MONTH``. Only the files
+        of those months are read."""
+        rows = self.spark.table(self.name)
+        return rows if months is None else rows.where(F.col(MONTH).isin(sorted(months)))
+
+    def write(self, rows: DataFrame) -> tuple[str, T.StructType]:
+        """Write ``rows`` to a fresh folder that no reader sees before ``show``.
+        The rebalance gathers a month into few files and splits one that is too
+        large for a task."""
+        fresh = f"{self.folder}/{uuid.uuid4().hex}"
+        rows = rows.select(*[c for c in rows.columns if c != MONTH], MONTH)
+        rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(fresh)
+        return fresh, rows.schema
+
+    def written(self, fresh: tuple[str, T.StructType]) -> DataFrame:
+        """The rows of a ``write``."""
+        folder, schema = fresh
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def show(self, fresh: tuple[str, T.StructType], months: Collection[str] | None) -> None:
+        """Make a ``write`` the contents of ``months``; None replaces the table."""
+        folder, schema = fresh
+        if months is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            create_partitioned(self.spark, self.name, schema, MONTH, self.folder)
+        names = [name for name, is_folder in HadoopFS(self.spark).list_dir(folder) if is_folder]
+        filled = {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{MONTH}=")}
+        point_partitions(self.spark, self.name, MONTH, filled)
+        emptied = partition_values(self.spark, self.name) & set(months or ()) - set(filled)
+        if emptied:
+            gone = ", ".join(f"PARTITION ({MONTH} = '{month}')" for month in sorted(emptied))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {gone}")

@@ -194,7 +194,9 @@ def stream_daily_sales(
             seen = progress.read("progress", "late_rows").where(F.col("batch_id") < batch_id)
             newest = seen.agg(F.max("max_purchase")).first()[0]
         row = count_late_rows(batch, newest).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-        models.apply_batch(None, {schemas.RAW_ORDERS: latest_per_key(batch, ["order_id"])}, orders_unique=True)
+        # Numbers start again with a new checkpoint, the stream's id does not.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        models.apply_batch(f"{stream}/{batch_id}", {schemas.RAW_ORDERS: latest_per_key(batch, ["order_id"])}, orders_unique=True)
         progress.write("progress", "late_rows", row, mode="append", segment=f"batch-{batch_id}")
 
     return run(orders.writeStream.foreachBatch(apply), checkpoint, continuous)

@@ -13,10 +13,10 @@ from emporium import schemas
 from emporium.operators import enrich, marts
 from emporium.operators.staging import Staged
 from emporium.plans import queries
-from emporium.plans.incremental import MonthlyModels
+from emporium.plans.incremental import LOOKUP_KEYS, UNPLACED, MonthlyModels
 from emporium.sources.fs import HadoopFS
 from emporium.sources.keyed import KeyedTable
-from emporium.sources.monthly import MonthTables
+from emporium.sources.monthly import MONTH, MonthTable
 from emporium.sources.tables import DataFrames
 from emporium.streaming import jobs as streams
 from tests.golden import raw_columns, raw_frames
@@ -50,7 +50,7 @@ def test_incremental_equals_full_rebuild(spark, scratch, small):
         first[name] = _raw(spark, small, name).join(ids, "order_id", "left_semi")
         batch[name] = _raw(spark, small, name).join(ids, "order_id", "left_anti")
 
-    models = MonthlyModels(spark, scratch)
+    models = MonthlyModels(spark, f"models_{uuid.uuid4().hex}", scratch)
     models.full_build(first)
     months = models.apply_batch("b1", batch)
     assert len(months) > 0
@@ -163,7 +163,7 @@ def test_continuous_append_stream(spark, scratch, small):
 
 def test_batch_that_empties_a_month(spark, scratch):
     first = raw_frames(spark)
-    models = MonthlyModels(spark, scratch)
+    models = MonthlyModels(spark, f"models_{uuid.uuid4().hex}", scratch)
     models.full_build(first)
     # Every order of January 2018 is restated into February.
     moved = first[schemas.RAW_ORDERS].withColumn(
@@ -240,7 +240,7 @@ def _assert_current(models, lines):
 def test_batches_with_new_lookups_equal_a_full_rebuild(spark, scratch):
     start = raw_frames(spark)
     first, second = _batches(spark)
-    models = MonthlyModels(spark, scratch)
+    models = MonthlyModels(spark, f"models_{uuid.uuid4().hex}", scratch)
     models.full_build(start)
     models.apply_batch("b1", first)
     _assert_current(models, _after(start, first))
@@ -250,54 +250,72 @@ def test_batches_with_new_lookups_equal_a_full_rebuild(spark, scratch):
     _assert_current(models, _after(start, first, second))
 
 
-def test_batch_stopped_at_any_write_changes_nothing_and_can_rerun(spark, scratch, monkeypatch):
+def test_stopped_batch_is_finished_by_applying_it_again(spark, scratch, monkeypatch):
     start = raw_frames(spark)
-    first, _ = _batches(spark)
-    models = MonthlyModels(spark, scratch)
+    first, second = _batches(spark)
+    models = MonthlyModels(spark, f"models_{uuid.uuid4().hex}", scratch)
     models.full_build(start)
     before = sorted(map(str, models.order_lines().collect()))
-    write, commit = MonthTables.write, MonthTables.commit
-    done = []
-
-    def counted(self, *args, **kwargs):
-        if len(done) == stop_after:
-            raise KeyboardInterrupt
-        write(self, *args, **kwargs)
-        done.append(args[0])
-
-    def stopped(self, batch_id=None):
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(MonthTables, "write", counted)
-    monkeypatch.setattr(MonthTables, "commit", stopped)
-    for stop_after in (4, 8, 99):
-        done.clear()
-        with pytest.raises(KeyboardInterrupt):
-            models.apply_batch("b1", first)
-        assert sorted(map(str, models.order_lines().collect())) == before
-    assert len(done) > 10
-    monkeypatch.setattr(MonthTables, "write", write)
-    monkeypatch.setattr(MonthTables, "commit", commit)
+    for method, stop_after in (("write", 6), ("show", 1), ("show", 5)):
+        step, done = getattr(MonthTable, method), []
+
+        def stopping(self, *args):
+            if len(done) == stop_after:
+                raise KeyboardInterrupt
+            done.append(self.name)
+            return step(self, *args)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(MonthTable, method, stopping)
+            with pytest.raises(KeyboardInterrupt):
+                models.apply_batch("b1", first)
+        if method == "write":
+            assert sorted(map(str, models.order_lines().collect())) == before
+    with pytest.raises(RuntimeError, match="b1 was stopped"):
+        models.apply_batch("b2", second)
     models.apply_batch("b1", first)
     _assert_current(models, _after(start, first))
+    for name, rows in first.items():
+        kept = start[name].join(rows, KEYS[name], "left_anti") if name in KEYS else start[name]
+        expected = kept.select(*rows.columns).union(rows)
+        assert sorted(map(str, models.read(name).select(*rows.columns).collect())) == sorted(map(str, expected.collect()))
 
 
-def test_batch_reads_only_touched_months_of_details(spark, scratch, monkeypatch):
+def test_batch_leaves_other_months_alone(spark, scratch):
     start = raw_frames(spark)
     old = {"order_id": "o0", "customer_id": "c1", "order_purchase_timestamp": "2017-05-01 00:00:00"}
     start[schemas.RAW_ORDERS] = start[schemas.RAW_ORDERS].union(_rows(spark, schemas.RAW_ORDERS, old))
-    start[schemas.RAW_ITEMS] = start[schemas.RAW_ITEMS].union(_rows(spark, schemas.RAW_ITEMS, {"order_id": "o0", "price": "1"}))
-    models = MonthlyModels(spark, scratch)
+    start[schemas.RAW_ITEMS] = start[schemas.RAW_ITEMS].union(_rows(spark, schemas.RAW_ITEMS, {"order_id": "o0", "seller_id": "s1", "price": "1"}))
+    models = MonthlyModels(spark, f"models_{uuid.uuid4().hex}", scratch)
     models.full_build(start)
-    seen = []
-    read = MonthTables.read
 
-    def noted(self, name, months=None):
-        seen.append((name, months))
-        return read(self, name, months)
+    def files(month):
+        tables = [*start, "order_lines", "daily_sales", "seller_months", "state_months"]
+        return {
+            f for name in tables if name not in LOOKUP_KEYS
+            for f in spark.table(f"{models.database}.{name}").inputFiles() if f"={month}/" in f
+        }
 
-    monkeypatch.setattr(MonthTables, "read", noted)
+    untouched, rebuilt = files("2017-05"), files("2018-02")
     _, batch = _batches(spark)
     models.apply_batch("b", batch)
-    details = [months for name, months in seen if name in (schemas.RAW_ITEMS, schemas.RAW_PAYMENTS, schemas.RAW_REVIEWS)]
-    assert details and all(months is not None and "2017-05" not in months for months in details)
+    assert len(untouched) == 6 and files("2017-05") == untouched
+    assert not files("2018-02") & rebuilt
+
+
+def test_rows_that_wait_for_their_order_join_it(spark, scratch):
+    start = raw_frames(spark)
+    early = _rows(spark, schemas.RAW_ITEMS, {"order_id": "o8", "order_item_id": "1", "seller_id": "s1", "price": "5.00"})
+    models = MonthlyModels(spark, f"models_{uuid.uuid4().hex}", scratch)
+    models.full_build(start)
+    models.apply_batch("items", {schemas.RAW_ITEMS: early})
+    items = spark.table(f"{models.database}.{schemas.RAW_ITEMS}").where("order_id = 'o8'")
+    assert [r[MONTH] for r in items.collect()] == [UNPLACED]
+    order = _rows(
+        spark, schemas.RAW_ORDERS,
+        {"order_id": "o8", "customer_id": "c1", "order_purchase_timestamp": "2018-05-02 10:00:00"},
+    )
+    models.apply_batch("orders", {schemas.RAW_ORDERS: order})
+    items = spark.table(f"{models.database}.{schemas.RAW_ITEMS}").where("order_id = 'o8'")
+    assert [r[MONTH] for r in items.collect()] == ["2018-05"]
+    _assert_current(models, _after(start, {schemas.RAW_ITEMS: early, schemas.RAW_ORDERS: order}))
