@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import schemas
-from emporium.operators import approx, enrich, geo, history, join_keys, lanes, marts, quality, reports, staging
+from emporium.operators import approx, enrich, geo, history, join_keys, lanes, marts, quality, reports, settlement, staging
 from emporium.operators.staging import Staged
 from emporium.sources.tables import ParquetFolder
 
@@ -263,6 +263,16 @@ def audit_join_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return join_keys.audit_join_keys(staged(spark, raw_dir))
 
 
+def reconcile_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return settlement.reconcile_payments(
+        stage_orders(spark, raw_dir), stage_order_items(spark, raw_dir), stage_order_payments(spark, raw_dir)
+    )
+
+
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return settlement.late_delivery_causes(stage_orders(spark, raw_dir), stage_order_items(spark, raw_dir))
+
+
 # Past states
 
 

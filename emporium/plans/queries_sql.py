@@ -426,3 +426,38 @@ SELECT CAST(bought AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS orders,
        max(arrived) AS complete_at
 FROM arrivals GROUP BY 1
 """
+
+RECONCILE_PAYMENTS_SQL = f"""WITH
+{STAGING_SQL_CTES},
+lines AS (SELECT order_id, order_item_id, any_value(price) + any_value(freight_value) AS cost
+          FROM stg_order_items GROUP BY ALL),
+due AS (SELECT order_id, CASE WHEN count(*) = count(cost) THEN sum(cost) END AS amount_due FROM lines GROUP BY 1),
+parts AS (SELECT order_id, payment_sequential, any_value(payment_value) AS value FROM stg_order_payments GROUP BY ALL),
+paid AS (SELECT order_id, CASE WHEN count(*) = count(value) THEN sum(value) END AS amount_paid FROM parts GROUP BY 1),
+ids AS (SELECT order_id FROM stg_orders UNION SELECT order_id FROM due UNION SELECT order_id FROM paid)
+SELECT order_id, order_id IN (SELECT order_id FROM stg_orders) AS in_orders,
+       CAST(amount_due AS DECIMAL(38,9)) AS amount_due, CAST(amount_paid AS DECIMAL(38,9)) AS amount_paid,
+       CAST(amount_paid - amount_due AS DECIMAL(38,9)) AS difference,
+       CASE WHEN order_id NOT IN (SELECT order_id FROM due) THEN 'no items'
+            WHEN order_id NOT IN (SELECT order_id FROM paid) THEN 'unpaid'
+            WHEN amount_paid - amount_due IS NULL THEN 'unknown'
+            WHEN amount_paid = amount_due THEN 'paid'
+            WHEN amount_paid > amount_due THEN 'overpaid' ELSE 'underpaid' END AS outcome
+FROM ids LEFT JOIN due USING (order_id) LEFT JOIN paid USING (order_id)
+"""
+LATE_DELIVERY_CAUSES_SQL = f"""WITH
+{STAGING_SQL_CTES},
+parcels AS (
+  SELECT i.order_id, i.seller_id, max(i.shipping_limit_date) AS due_by, any_value(o.order_delivered_carrier_date) AS handed,
+         bool_or(CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE)) AS late
+  FROM stg_order_items i JOIN stg_orders o USING (order_id)
+  WHERE i.seller_id IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT seller_id, count(*) AS deliveries, count(*) FILTER (late) AS late,
+       count(*) FILTER (late AND handed > due_by) AS late_by_seller,
+       count(*) FILTER (late AND handed <= due_by) AS late_by_carrier,
+       count(*) FILTER (late AND (handed IS NULL OR due_by IS NULL)) AS late_unknown
+FROM parcels GROUP BY 1
+"""

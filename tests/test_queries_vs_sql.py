@@ -51,6 +51,8 @@ CASES = {
     "payment_mix_monthly": queries_sql.PAYMENT_MIX_MONTHLY_SQL,
     "shipping_lanes": queries_sql.SHIPPING_LANES_SQL,
     "audit_join_keys": queries_sql.AUDIT_JOIN_KEYS_SQL,
+    "reconcile_payments": queries_sql.RECONCILE_PAYMENTS_SQL,
+    "late_delivery_causes": queries_sql.LATE_DELIVERY_CAUSES_SQL,
     "daily_sales_as_of": queries_sql.DAILY_SALES_AS_OF_SQL,
 }
 
