@@ -6,9 +6,10 @@ quoted field, line breaks allowed inside quoted fields, and a fixed set of
 null tokens. Every value is read as text; typing is staging's job (or, on
 request, inferred from the whole file in one distributed pass).
 
-A CSV file whose quoted fields may hold line breaks cannot be split, so it is
-parsed by one task; say which exports are free of them (``multi_line=False``)
-and they are read by many. An export may also come as a folder of part files.
+A CSV file whose quoted fields may hold line breaks cannot be split at any line,
+so a large one is read twice, first to find where records start, and then by many
+tasks. Say which exports are free of them (``multi_line=False``) to save the first
+pass. An export may also come as a folder of part files.
 Loads convert each export to Parquet once, and everything downstream reads the
 splittable Parquet.
 """
@@ -17,10 +18,11 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium import schemas
+from emporium.sources.csv_records import csv_records
 from emporium.sources.fs import HadoopFS
 
 # Cell texts that mean "no value" in the exports (the common CSV null
@@ -54,6 +57,9 @@ NULL_TOKENS: tuple[str, ...] = (
     "null",
 )
 
+#: A larger file is read by several tasks, about this much by each.
+SPLIT_BYTES = 64 << 20
+
 _BYTE_ORDER_MARK = "﻿"
 
 
@@ -169,7 +175,13 @@ def _text_table(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*[f"{null_tokens_sql(_quoted(src))} AS {_quoted(dst)}" for src, dst in zip(raw.columns, names)])
 
 
-def read_export_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+def _without_header(split: int, records: Iterator[str]) -> Iterator[str]:
+    return islice(records, 1, None) if split == 0 else records
+
+
+def read_export_csv(
+    spark: SparkSession, path: str | Sequence[str], multi_line: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One export as a table of text columns: headers normalised, null
     tokens read as null, every other value exactly as written (a CRLF inside
     a field may come back as LF). A row whose field count differs from the
@@ -178,7 +190,8 @@ def read_export_csv(spark: SparkSession, path: str | Sequence[str], multi_line:
     An export may come in parts: several paths, or a folder of files. Each part's
     own header says which columns its values belong to, so parts may order and
     spell their columns differently, but all must have the same ones. Parts with
-    equal headers are read together."""
+    equal headers are read together, those of more than ``split_bytes`` by several
+    tasks each."""
     parts = [part for one in ([path] if isinstance(path, str) else path) for part in _part_files(spark, one)]
     with ThreadPoolExecutor(max_workers=min(16, len(parts))) as pool:
         headers = list(pool.map(lambda part: _header_from_first_line(spark, part), parts))
@@ -187,13 +200,20 @@ def read_export_csv(spark: SparkSession, path: str | Sequence[str], multi_line:
         # Spark itself names the columns of an unusual header.
         usual = names is not None and len(set(names)) == len(names)
         alike.setdefault(tuple(names) if usual else part, []).append(part)
+    fs = HadoopFS(spark)
     tables = []
     for names, same in alike.items():
         reader = _csv_reader(spark, multi_line)
         if not isinstance(names, str):
             schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
             reader = reader.schema(schema).option("enforceSchema", True)
-        tables.append(_text_table(reader.csv(same)))
+            large = [part for part in same if multi_line and fs.size(part) > split_bytes]
+            for part in large:
+                rows = csv_records(spark, part, split_bytes).mapPartitionsWithIndex(_without_header)
+                tables.append(_text_table(_csv_reader(spark, multi_line).schema(schema).option("header", False).csv(rows)))
+            same = [part for part in same if part not in large]
+        if same:
+            tables.append(_text_table(reader.csv(same)))
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -303,7 +323,7 @@ def inferred_types_report(spark: SparkSession, selection: SourceSelection, multi
                           parallelism: int = 8) -> DataFrame:
     """(table_name, position, column_name, data_type) inferred for each
     column of the chosen exports from their whole contents; files are
-    scanned concurrently (each is one task)."""
+    scanned concurrently."""
 
     def infer(name: str, path: str) -> list[tuple]:
         table = read_export_csv(spark, path, multi_line)

@@ -139,3 +139,26 @@ def test_delivery_parts_map_columns_by_their_own_headers(spark, scratch):
     assert report.rows == [("sellers", 4)] and report.missing == ["lojas_c"]
     rows = warehouse.read("raw", "sellers").select("seller_id", "seller_state").collect()
     assert sorted(map(tuple, rows), key=str) == [("s1", "SP"), ("s1", "SP"), ("s2", None), ("s3", "RJ")]
+
+
+def test_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, scratch):
+    # Made up for the test: breaks, quotes and commas that could be mistaken for the end of a record.
+    notes = ['a\nb', 'say "no",\n"never"\n', '\n\n', '5" pipe', 'plain', '",\n"', None, ' x\\', '"', 'long\n' * 60, 'é\n"",']
+    rows = spark.createDataFrame([(str(i), notes[i % len(notes)], f"e{i}") for i in range(700)], "id string, note string, last string")
+    exports.write_export_csv(rows.coalesce(1), f"{scratch}/notes")
+    whole = exports.read_export_csv(spark, f"{scratch}/notes")
+    assert whole.rdd.getNumPartitions() == 1
+    for split_bytes in (97, 1000, 4096):
+        split = exports.read_export_csv(spark, f"{scratch}/notes", split_bytes=split_bytes)
+        assert split.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_large_file_keeps_bare_quotes_and_rejects_short_rows(spark, scratch):
+    fs = HadoopFS(spark)
+    fs.write_text(f"{scratch}/bare.csv", "a,b\r\n" + '5" pipe,"x\ny"\r\n' * 50)
+    rows = exports.read_export_csv(spark, f"{scratch}/bare.csv", split_bytes=64).collect()
+    assert [tuple(r) for r in rows] == [('5" pipe', "x\ny")] * 50
+    fs.write_text(f"{scratch}/short.csv", "a,b\n" + "1,2\n" * 50 + "3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        exports.read_export_csv(spark, f"{scratch}/short.csv", split_bytes=64).collect()
