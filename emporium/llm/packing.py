@@ -40,6 +40,8 @@ TOKENIZER = "byte_bpe_50k.json"
 STRETCH = 1 << 20
 #: Words whose tokens a worker remembers.
 KNOWN_WORDS = 1_000_000
+#: New words that are tokenised as one text.
+WORDS_IN_ROW = 1000
 
 # Byte-level tokenizers split a text before the white space that follows a word,
 # so a word with the white space before it always has the same tokens.
@@ -57,6 +59,12 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        # A token of a byte-level vocabulary has one character for each byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._bytes[token_id] = len(token.content.encode())
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         words = [_WORDS.findall(text) for text in texts]
@@ -72,9 +80,24 @@ class WordTokens:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, found)), "<u4") for found in words]
 
     def _learn(self, words: set[str]) -> None:
-        words = list(words)
-        tokens = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self._known.update(zip(words, [array("I", found.ids).tobytes() for found in tokens]))
+        # Words after one space have the same tokens in a row, which takes half the time.
+        spaced = [word for word in words if word[0] == " " and not (word[-1].isspace() or word[1].isspace())]
+        single = list(words.difference(spaced))
+        rows = [spaced[start : start + WORDS_IN_ROW] for start in range(0, len(spaced), WORDS_IN_ROW)]
+        for row, found in zip(rows, self._encode(["".join(row) for row in rows])):
+            ids = np.array(found.ids, "<u4")
+            token_ends = np.cumsum(self._bytes[ids])
+            word_ends = np.cumsum([len(word.encode()) for word in row])
+            cuts = np.searchsorted(token_ends, word_ends, "right")
+            if not cuts[0] or cuts[-1] != len(ids) or (token_ends[cuts - 1] != word_ends).any():
+                single += row
+                continue
+            tokens, ends = ids.tobytes(), (cuts * ids.itemsize).tolist()
+            self._known.update(zip(row, [tokens[start:end] for start, end in zip([0, *ends], ends)]))
+        self._known.update(zip(single, [array("I", found.ids).tobytes() for found in self._encode(single)]))
+
+    def _encode(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @lru_cache(maxsize=1)

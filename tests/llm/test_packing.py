@@ -93,3 +93,12 @@ def test_packed_documents(spark, tokenizer):
 
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_new_words_are_tokenised_together(tokenizer, monkeypatch):
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    given, encode = [], words._encode
+    monkeypatch.setattr(words, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    text = " ".join(f"ä{i}x'{i % 7}s," for i in range(5000)) + " <s> </s>  two\n\nlines "
+    assert words([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < 30
